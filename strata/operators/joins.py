@@ -1,0 +1,24 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup (in rows) that is shipped whole to every task.  Lookups are
+# projected to their join key and a few columns first, so this bounds the
+# broadcast at a few tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.  Reads no more than
+    ``max_rows + 1`` rows, so the check stays cheap on a large input."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after proving it has at most ``max_rows``
+    rows; otherwise return it unchanged so the join shuffles both sides (and
+    adaptive execution splits skewed keys)."""
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
