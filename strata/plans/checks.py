@@ -190,3 +190,34 @@ def orphans(sales: DataFrame, customers: DataFrame, products: DataFrame, categor
         F.col("prd_id").cast("string").alias("source_id"),
     )
     return by_customer.unionByName(by_product).unionByName(by_category)
+
+
+# -- usable and set-aside sales lines ----------------------------------------
+def sales_with_reasons(bronze_sales: DataFrame) -> DataFrame:
+    """Silver-cleansed sales lines with a sorted array of reasons to set the
+    line aside (empty when usable): customer, order_date, price, quantity,
+    sales."""
+    from strata.plans.silver import cleanse_sales_columns
+
+    clean = cleanse_sales_columns(bronze_sales)
+
+    def not_positive(c: str):
+        return F.col(c).isNull() | (F.col(c) <= 0)
+
+    codes = [
+        ("customer", F.col("sls_cust_id").isNull() | (F.col("sls_cust_id") == -1)),
+        ("order_date", F.col("sls_order_dt").isNull()),
+        ("price", not_positive("sls_price")),
+        ("quantity", not_positive("sls_quantity")),
+        ("sales", not_positive("sls_sales")),
+    ]
+    reasons = F.array_compact(F.array(*[F.when(cond, F.lit(code)) for code, cond in codes]))
+    return clean.withColumn("reasons", reasons)
+
+
+def split_usable_sales(bronze_sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(usable lines, set-aside lines with reasons)."""
+    tagged = sales_with_reasons(bronze_sales)
+    usable = tagged.where(F.size("reasons") == 0).drop("reasons")
+    aside = tagged.where(F.size("reasons") > 0)
+    return usable, aside

@@ -58,17 +58,22 @@ def customer_order() -> list:
     ]
 
 
-def cleanse_customer_columns(df: DataFrame) -> DataFrame:
-    """Trim names and spell out marital status and gender (no deduplication)."""
-    return df.select(
-        "cst_id",
-        "cst_key",
+def customer_cleansing_exprs() -> list:
+    """Names trimmed, marital status and gender spelled out, the rest as is."""
+    return [
+        F.col("cst_id"),
+        F.col("cst_key"),
         trim_spaces("cst_firstname").alias("cst_firstname"),
         trim_spaces("cst_lastname").alias("cst_lastname"),
         map_codes("cst_marital_status", MARITAL_STATUS).alias("cst_marital_status"),
         map_codes("cst_gndr", CRM_GENDER).alias("cst_gndr"),
-        "cst_create_date",
-    )
+        F.col("cst_create_date"),
+    ]
+
+
+def cleanse_customer_columns(df: DataFrame) -> DataFrame:
+    """Cleanse customer columns without deduplicating."""
+    return df.select(*customer_cleansing_exprs())
 
 
 def clean_customers(bronze: DataFrame, loaded_at: dt.datetime) -> DataFrame:
@@ -105,21 +110,25 @@ def clean_products(bronze: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     return conform(with_audit(out, loaded_at), SILVER["crm_prd_info"])
 
 
-def cleanse_sales_columns(df: DataFrame) -> DataFrame:
-    """Parse the three integer dates and repair amount and price from each
+def sales_cleansing_exprs() -> list:
+    """The three integer dates parsed; amount and price repaired from each
     other.  Both repairs read the raw values, so they share one projection."""
     s, q, p = "sls_sales", "sls_quantity", "sls_price"
-    return df.select(
-        "sls_ord_num",
-        "sls_prd_key",
-        "sls_cust_id",
+    return [
+        F.col("sls_ord_num"),
+        F.col("sls_prd_key"),
+        F.col("sls_cust_id"),
         int_to_date("sls_order_dt").alias("sls_order_dt"),
         int_to_date("sls_ship_dt").alias("sls_ship_dt"),
         int_to_date("sls_due_dt").alias("sls_due_dt"),
         repair_amount(s, q, p).alias("sls_sales"),
         F.col(q),
         repair_price(s, q, p).alias("sls_price"),
-    )
+    ]
+
+
+def cleanse_sales_columns(df: DataFrame) -> DataFrame:
+    return df.select(*sales_cleansing_exprs())
 
 
 def clean_sales(bronze: DataFrame, loaded_at: dt.datetime) -> DataFrame:

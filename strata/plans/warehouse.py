@@ -20,7 +20,6 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -170,7 +169,7 @@ class Warehouse:
             t0 = time.monotonic()
             try:
                 n = self.replace(layer, name, build(), run_id)
-            except (PySparkException, OSError, ValueError) as exc:
+            except Exception as exc:  # logged, then raised as LoadError
                 seconds = time.monotonic() - t0
                 rows = [(run_id, layer, name, "failed", None, started, seconds, str(exc)[:2000])]
                 rows += [
