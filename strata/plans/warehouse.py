@@ -126,16 +126,14 @@ class Warehouse:
             return self.spark.createDataFrame([], LOG_SCHEMA)
         return self.table("ops", "load_log")
 
-    def unfinished_run(self, layer: str) -> tuple[str, set[str]] | None:
-        """The latest run of ``layer`` if it did not finish: (run_id, tables
-        already written in it).  Reads only the small log table."""
+    def unfinished_run(self, layer: str, tables: Sequence[str]) -> tuple[str, set[str]] | None:
+        """The latest run of ``layer`` if it did not write all of ``tables``
+        (it failed or was stopped): (run_id, tables already written in it).
+        Reads only the small log table."""
         log = self.load_log().where(F.col("layer") == layer)
-        latest = log.groupBy("run_id").agg(
-            F.max("started_at").alias("t"),
-            F.count_if(F.col("status") != "ok").alias("n_bad"),
-        )
+        latest = log.groupBy("run_id").agg(F.max("started_at").alias("t"))
         row = latest.orderBy(F.col("t").desc(), F.col("run_id").desc()).limit(1).collect()
-        if not row or row[0]["n_bad"] == 0:
+        if not row:
             return None
         run_id = row[0]["run_id"]
         done = {
@@ -145,7 +143,7 @@ class Warehouse:
             .distinct()
             .collect()
         }
-        return run_id, done
+        return None if set(tables) <= done else (run_id, done)
 
     # -- ordered load steps ------------------------------------------------
     def run_steps(
