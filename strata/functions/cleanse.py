@@ -78,14 +78,17 @@ def int_to_date(c: ColumnOrName) -> Column:
     """Parse a yyyyMMdd integer date.
 
     NULL when the value is 0, NULL, its decimal text is not 8 characters long
-    (a minus sign counts), or it names no calendar day.  No range limit.
+    (a minus sign counts, so only 10000000..99999999 qualify), or it names no
+    calendar day.  No range limit.  Built from integer arithmetic, which is
+    much cheaper per row than formatting and parsing text.
     """
-    raw = _col(c)
-    text = raw.cast("string")
-    return F.when(
-        (raw != 0) & (F.length(text) == 8),
-        F.try_to_date(text, "yyyyMMdd"),
+    v = _col(c).cast("int")
+    eight_digits = (v >= 10000000) & (v <= 99999999)
+    day = F.try_make_timestamp_ntz(
+        F.floor(v / 10000).cast("int"), (F.floor(v / 100) % 100).cast("int"), (v % 100).cast("int"),
+        F.lit(0), F.lit(0), F.lit(0),
     )
+    return F.when(eight_digits, day.cast("date"))
 
 
 def repair_amount(sales: ColumnOrName, qty: ColumnOrName, price: ColumnOrName) -> Column:

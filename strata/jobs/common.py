@@ -65,4 +65,11 @@ def dim_products(spark, folder) -> DataFrame:
 
 
 def fact_sales(spark, folder) -> DataFrame:
-    return gold.fact_sales(silver_sales(spark, folder), dim_customers(spark, folder), dim_products(spark, folder))
+    # The dimensions never have more rows than their source extracts.
+    return gold.fact_sales(
+        silver_sales(spark, folder),
+        dim_customers(spark, folder),
+        dim_products(spark, folder),
+        customer_bound=bronze(spark, folder, "crm_cust_info"),
+        product_bound=bronze(spark, folder, "crm_prd_info"),
+    )

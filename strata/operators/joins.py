@@ -17,8 +17,14 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound: DataFrame | None = None
+) -> DataFrame:
     """Mark ``df`` for broadcast only after proving it has at most ``max_rows``
     rows; otherwise return it unchanged so the join shuffles both sides (and
-    adaptive execution splits skewed keys)."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+    adaptive execution splits skewed keys).
+
+    ``bound`` is an optional cheaper frame with at least as many rows as
+    ``df`` (for example the table a deduplicated lookup was built from);
+    counting it proves the bound without computing ``df`` twice."""
+    return F.broadcast(df) if row_count_at_most(bound if bound is not None else df, max_rows) else df

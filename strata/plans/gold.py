@@ -38,8 +38,9 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     """One row per silver customer, enriched with ERP birth date, gender and
     country matched on the space-trimmed customer key.  CRM gender wins
     unless it is unknown; missing country is 'N/A'."""
-    demo = broadcast_if_small(one_demographic_per_key(demographics))
-    loc = broadcast_if_small(one_location_per_key(locations))
+    # One row per key is never more rows than the ERP table itself.
+    demo = broadcast_if_small(one_demographic_per_key(demographics), bound=demographics)
+    loc = broadcast_if_small(one_location_per_key(locations), bound=locations)
     c = customers.withColumn("_key", trim_spaces("cst_key"))
     j = c.join(demo, c["_key"] == demo["demo_cid"], "left").join(loc, c["_key"] == loc["loc_cid"], "left")
     gender = (
@@ -64,7 +65,7 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions (open end date) with category attributes;
     an unknown category id gives 'N/A'."""
     cats = broadcast_if_small(
-        categories.select(F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance")
+        categories.select(F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance"), bound=categories
     )
     cur = products.where(F.col("prd_end_dt").isNull())
     j = cur.join(cats, cur["cat_id"] == cats["_cat_id"], "left")
@@ -92,14 +93,24 @@ def product_ids_by_key(dim_prod: DataFrame) -> DataFrame:
     )
 
 
-def fact_sales(sales: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame) -> DataFrame:
+def fact_sales(
+    sales: DataFrame,
+    dim_cust: DataFrame,
+    dim_prod: DataFrame,
+    customer_bound: DataFrame | None = None,
+    product_bound: DataFrame | None = None,
+) -> DataFrame:
     """One row per silver sales line with its product id and customer key.
 
     Both lookups have one row per key, so the fact keeps silver's row count
-    and revenue exactly; unmatched lines get NULL dimension keys."""
-    prod = broadcast_if_small(product_ids_by_key(dim_prod))
+    and revenue exactly; unmatched lines get NULL dimension keys.  The
+    optional bounds are frames with at least as many rows as the customer
+    and product dimensions (such as their source extracts), counted instead
+    of the dimensions to decide on broadcasting."""
+    prod = broadcast_if_small(product_ids_by_key(dim_prod), bound=product_bound)
     cust = broadcast_if_small(
-        dim_cust.select(F.col("customer_id").alias("_cid"), "customer_key").where(F.col("_cid").isNotNull())
+        dim_cust.select(F.col("customer_id").alias("_cid"), "customer_key").where(F.col("_cid").isNotNull()),
+        bound=customer_bound,
     )
     s = sales.withColumn("_cust_text", F.col("sls_cust_id").cast("string"))
     j = s.join(prod, s["sls_prd_key"] == prod["_pkey"], "left").join(

@@ -28,18 +28,18 @@ def _as_text(c, dtype):
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per (table, column): rows, NULLs, exact distinct non-NULL values,
     min and max in the column's own type order (as text) and the longest
-    text.  One aggregation per table computes every column at once."""
+    text.
+
+    Per table, one aggregation computes rows, NULLs, min, max and widths of
+    every column; distinct values are counted from (column, value-as-text)
+    pairs (the text forms are one-to-one with the values), deduplicated
+    inside each map task before the shuffle."""
     parts = []
     for name, df in tables.items():
         aggs = [F.count(F.lit(1)).alias("__rows")]
         for f in df.schema:
             c = F.col(f.name)
-            aggs += [
-                F.count(c).alias(f"{f.name}__nn"),
-                F.count_distinct(c).alias(f"{f.name}__nd"),
-                F.min(c).alias(f"{f.name}__min"),
-                F.max(c).alias(f"{f.name}__max"),
-            ]
+            aggs += [F.count(c).alias(f"{f.name}__nn"), F.min(c).alias(f"{f.name}__min"), F.max(c).alias(f"{f.name}__max")]
             if isinstance(f.dataType, StringType):
                 aggs.append(F.max(F.char_length(c)).alias(f"{f.name}__len"))
         row = df.agg(*aggs)
@@ -47,7 +47,6 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.struct(
                 F.lit(f.name).alias("column_name"),
                 (F.col("__rows") - F.col(f"{f.name}__nn")).alias("n_null"),
-                F.col(f"{f.name}__nd").alias("n_distinct"),
                 _as_text(F.col(f"{f.name}__min"), f.dataType).alias("min_value"),
                 _as_text(F.col(f"{f.name}__max"), f.dataType).alias("max_value"),
                 (F.col(f"{f.name}__len") if isinstance(f.dataType, StringType) else F.lit(None))
@@ -55,16 +54,27 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             )
             for f in df.schema
         ]
+        stats = row.select(F.col("__rows").alias("n_rows"), F.explode(F.array(*stacked)).alias("p")).select(
+            "n_rows", "p.*"
+        )
+        values = df.select(
+            F.explode(
+                F.array(*[F.struct(F.lit(f.name).alias("column_name"), _as_text(F.col(f.name), f.dataType).alias("v")) for f in df.schema])
+            ).alias("cv")
+        ).select("cv.*")
+        distinct = (
+            values.where(F.col("v").isNotNull()).distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
+        )
         parts.append(
-            row.select(F.col("__rows").alias("n_rows"), F.explode(F.array(*stacked)).alias("p")).select(
+            stats.join(F.broadcast(distinct), "column_name", "left").select(
                 F.lit(name).alias("table_name"),
-                "p.column_name",
+                "column_name",
                 F.col("n_rows").cast("bigint").alias("n_rows"),
-                F.col("p.n_null").cast("bigint").alias("n_null"),
-                F.col("p.n_distinct").cast("bigint").alias("n_distinct"),
-                "p.min_value",
-                "p.max_value",
-                "p.max_len",
+                F.col("n_null").cast("bigint").alias("n_null"),
+                F.coalesce(F.col("n_distinct"), F.lit(0)).cast("bigint").alias("n_distinct"),
+                "min_value",
+                "max_value",
+                "max_len",
             )
         )
     out = parts[0]

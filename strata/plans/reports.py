@@ -41,37 +41,45 @@ def month_start(c: Column) -> Column:
 
 
 # -- per customer ----------------------------------------------------------
+def per_order(fact: DataFrame, key: str) -> DataFrame:
+    """Lines rolled up to (key, order): units, revenue, first and last date.
+
+    Distinct orders per key are then a plain count, so no distinct-aggregate
+    expansion is needed, and a key with many lines is spread over tasks by
+    order number in this first aggregation."""
+    return fact.groupBy(key, "order_number").agg(
+        F.sum("quantity").alias("units"),
+        F.sum("sales_amount").alias("revenue"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+    )
+
+
+def _order_rollup(orders: DataFrame, key: str) -> DataFrame:
+    return orders.groupBy(key).agg(
+        F.count("order_number").alias("orders"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("revenue").cast("bigint").alias("revenue"),
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
+    )
+
+
 def customer_behavior(fact: DataFrame, as_of: dt.date) -> DataFrame:
     """Per customer id: distinct orders, units, revenue, first and last order
     date, and days from the last order to ``as_of``."""
-    return (
-        fact.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(
-            F.count_distinct("order_number").alias("orders"),
-            F.sum("quantity").cast("bigint").alias("units"),
-            F.sum("sales_amount").cast("bigint").alias("revenue"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-        )
-        .withColumn("days_since_last_order", F.datediff(F.lit(as_of), F.col("last_order_date")))
+    orders = per_order(fact.where(F.col("customer_id").isNotNull()), "customer_id")
+    return _order_rollup(orders, "customer_id").withColumn(
+        "days_since_last_order", F.datediff(F.lit(as_of), F.col("last_order_date"))
     )
 
 
 def customer_report(dim_cust: DataFrame, fact: DataFrame, as_of: dt.date) -> DataFrame:
     """One row per customer of the dimension, buyers or not, with profile,
     age and purchase metrics.  Lines belong to customers by customer key."""
-    per_key = (
-        fact.where(F.col("customer_key").isNotNull())
-        .groupBy(F.col("customer_key").alias("_key"))
-        .agg(
-            F.count_distinct("order_number").alias("orders"),
-            F.sum("quantity").alias("units"),
-            F.sum("sales_amount").alias("revenue"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-        )
-    )
+    per_key = _order_rollup(
+        per_order(fact.where(F.col("customer_key").isNotNull()), "customer_key"), "customer_key"
+    ).withColumnRenamed("customer_key", "_key")
     j = dim_cust.join(per_key, dim_cust["customer_key"] == per_key["_key"], "left")
     orders = F.coalesce(F.col("orders"), F.lit(0)).cast("bigint")
     revenue = F.coalesce(F.col("revenue"), F.lit(0)).cast("bigint")
