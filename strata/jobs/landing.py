@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.jobs import common
+from strata.jobs.silver import _INT_DATE
 from strata.plans import deltas
 from strata.plans.incremental import LandingLoader
 from strata.session import new_work_dir
@@ -110,3 +111,159 @@ SELECT file_name, count(*) AS deliveries, min(arrived_at) AS first_arrived_at, m
        count(DISTINCT s) = 1 AS identical
 FROM sets GROUP BY file_name HAVING count(*) >= 2
 """
+
+_INT_FIELD = "TRY_CAST(nullif(f[{i}], '') AS {t})"
+_LANDED = _KEPT_LINES + f"""
+, raw_sales AS (
+  SELECT file_name, line_no, arrived_at,
+         nullif(f[1], '') AS sls_ord_num, nullif(f[2], '') AS sls_prd_key,
+         {_INT_FIELD.format(i=3, t='BIGINT')} AS sls_cust_id,
+         {_INT_FIELD.format(i=4, t='INTEGER')} AS sls_order_dt,
+         {_INT_FIELD.format(i=5, t='INTEGER')} AS sls_ship_dt,
+         {_INT_FIELD.format(i=6, t='INTEGER')} AS sls_due_dt,
+         {_INT_FIELD.format(i=7, t='INTEGER')} AS sls_sales,
+         {_INT_FIELD.format(i=8, t='INTEGER')} AS sls_quantity,
+         {_INT_FIELD.format(i=9, t='INTEGER')} AS sls_price
+  FROM c WHERE status = 'good' AND kind = 'sales')
+, landed_sales AS (
+  SELECT file_name, line_no, arrived_at, sls_ord_num, sls_prd_key, sls_cust_id,
+         {_INT_DATE.format(c='sls_order_dt')} AS sls_order_dt,
+         {_INT_DATE.format(c='sls_ship_dt')} AS sls_ship_dt,
+         {_INT_DATE.format(c='sls_due_dt')} AS sls_due_dt,
+         CAST(CASE WHEN sls_sales IS NULL OR sls_sales <= 0
+                     OR CAST(sls_sales AS BIGINT) <> CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT))
+                   THEN CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT)) ELSE sls_sales END AS INTEGER) AS sls_sales,
+         sls_quantity,
+         CAST(CASE WHEN sls_price IS NULL OR sls_price <= 0
+                   THEN CAST(sls_sales AS BIGINT) // nullif(CAST(sls_quantity AS BIGINT), 0)
+                   ELSE sls_price END AS INTEGER) AS sls_price
+  FROM raw_sales)
+, landed_customers AS (
+  SELECT file_name, line_no, arrived_at, nullif(f[1], '') AS cst_id, nullif(f[2], '') AS cst_key,
+         trim(nullif(f[3], ''), ' ') AS cst_firstname, trim(nullif(f[4], ''), ' ') AS cst_lastname,
+         CASE upper(trim(nullif(f[5], ''), ' ')) WHEN 'S' THEN 'SINGLE' WHEN 'M' THEN 'MARRIED' ELSE 'N/A' END AS cst_marital_status,
+         CASE upper(trim(nullif(f[6], ''), ' ')) WHEN 'F' THEN 'FEMALE' WHEN 'M' THEN 'MALE' ELSE 'N/A' END AS cst_gndr,
+         CAST(try_strptime(nullif(f[7], ''), '%Y-%m-%d') AS DATE) AS cst_create_date
+  FROM c WHERE status = 'good' AND kind = 'customer' AND nullif(f[1], '') IS NOT NULL)
+"""
+
+READ_EXTRACT_CSV_SQL = _LANDED + """
+SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales, sls_quantity, sls_price
+FROM raw_sales
+"""
+
+STREAM_SALES_INGEST_SQL = _LANDED + """
+SELECT file_name, line_no, sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt,
+       sls_sales, sls_quantity, sls_price
+FROM landed_sales
+"""
+
+STREAM_CUSTOMER_UPSERT_SQL = _LANDED + """
+SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_create_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY cst_id ORDER BY cst_create_date DESC NULLS LAST,
+         arrived_at DESC, file_name DESC, line_no DESC) AS rn
+  FROM landed_customers) WHERE rn = 1
+"""
+
+LATE_ARRIVAL_SQL = _LANDED + """
+SELECT file_name, arrived_at, count(*) AS lines,
+       count(*) FILTER (WHERE CAST(arrived_at AS DATE) - sls_order_dt > 30) AS late_lines,
+       CAST(max(CAST(arrived_at AS DATE) - sls_order_dt) AS INTEGER) AS max_lag_days
+FROM landed_sales GROUP BY file_name, arrived_at
+"""
+
+STREAM_DAILY_REVENUE_SQL = _LANDED + """
+, dated AS (SELECT * FROM landed_sales WHERE sls_order_dt IS NOT NULL)
+, dmax AS (SELECT arrived_at, file_name, max(sls_order_dt) AS m FROM dated GROUP BY 1, 2)
+, marks AS (
+  SELECT arrived_at, file_name,
+         max(m) OVER (ORDER BY arrived_at, file_name ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 7 DAY AS mark
+  FROM dmax)
+, tagged AS (
+  SELECT d.sls_order_dt, d.sls_sales, coalesce(d.sls_order_dt < CAST(mk.mark AS DATE), false) AS late
+  FROM dated d JOIN marks mk ON mk.arrived_at = d.arrived_at AND mk.file_name = d.file_name)
+SELECT sls_order_dt AS order_day, count(*) FILTER (WHERE NOT late) AS lines,
+       CAST(coalesce(sum(sls_sales) FILTER (WHERE NOT late), 0) AS BIGINT) AS revenue,
+       count(*) FILTER (WHERE late) AS dropped_late
+FROM tagged GROUP BY 1
+"""
+
+STREAM_ARRIVAL_MONITOR_SQL = _KEPT_LINES + """
+, deliveries AS (
+  SELECT file_name, arrived_at, arrived_at > min(arrived_at) OVER (PARTITION BY file_name) AS redelivery
+  FROM (SELECT DISTINCT file_name, arrived_at FROM landing_lines))
+, all_lines AS (
+  SELECT DISTINCT file_name, arrived_at, line_no, line FROM landing_lines)
+, data AS (
+  SELECT date_trunc('hour', arrived_at) AS h, count(*) AS n FROM (
+    SELECT DISTINCT ON (file_name, arrived_at, line_no) * FROM all_lines) x
+  WHERE line_no <> 1 AND trim(regexp_replace(line, '\\r$', ''), ' ') <> '' GROUP BY 1)
+, bad AS (SELECT date_trunc('hour', arrived_at) AS h, count(*) AS n FROM c WHERE status <> 'good' GROUP BY 1)
+, dl AS (SELECT date_trunc('hour', arrived_at) AS h, count(*) AS n, count(*) FILTER (WHERE redelivery) AS r FROM deliveries GROUP BY 1)
+SELECT dl.h AS arrival_hour, dl.n AS deliveries, coalesce(data.n, 0) AS data_lines, coalesce(bad.n, 0) AS bad_lines,
+       dl.r AS redeliveries
+FROM dl LEFT JOIN data ON data.h = dl.h LEFT JOIN bad ON bad.h = dl.h
+"""
+
+_WITH_SILVER = """
+, s_sales AS (""" + "{sales}" + """)
+, s_customers AS (""" + "{customers}" + """)
+"""
+
+
+def _with_silver() -> str:
+    from strata.jobs.silver import SILVER_CUSTOMERS_SQL, SILVER_SALES_SQL
+
+    return _LANDED + _WITH_SILVER.format(sales=SILVER_SALES_SQL, customers=SILVER_CUSTOMERS_SQL)
+
+
+MERGE_SALES_DELTA_SQL = _with_silver() + """
+, latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY sls_ord_num, sls_prd_key ORDER BY arrived_at DESC, file_name DESC, line_no DESC) AS rn
+    FROM landed_sales) WHERE rn = 1)
+SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales, sls_quantity, sls_price
+FROM s_sales b
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.sls_ord_num IS NOT DISTINCT FROM b.sls_ord_num
+                                           AND l.sls_prd_key IS NOT DISTINCT FROM b.sls_prd_key)
+UNION ALL
+SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales, sls_quantity, sls_price
+FROM latest
+"""
+
+UPSERT_CUSTOMER_DELTA_SQL = _with_silver() + """
+, candidates AS (
+  SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_create_date,
+         0 AS src, NULL::TIMESTAMP AS arrived_at, NULL::VARCHAR AS file_name, NULL::INTEGER AS line_no
+  FROM s_customers
+  UNION ALL
+  SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_create_date,
+         1, arrived_at, file_name, line_no
+  FROM landed_customers)
+SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_create_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY cst_id ORDER BY cst_create_date DESC NULLS LAST, src DESC,
+         arrived_at DESC NULLS LAST, file_name DESC NULLS LAST, line_no DESC NULLS LAST) AS rn
+  FROM candidates) WHERE rn = 1
+"""
+
+CUSTOMER_CHANGE_HISTORY_SQL = _with_silver() + """
+, seq AS (
+  SELECT cst_id, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_create_date,
+         0 AS src, NULL::TIMESTAMP AS arrived_at, NULL::VARCHAR AS file_name, NULL::INTEGER AS line_no
+  FROM s_customers
+  UNION ALL
+  SELECT cst_id, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_create_date, 1, arrived_at, file_name, line_no
+  FROM landed_customers)
+, marked AS (
+  SELECT *, lag(cst_id) OVER w IS NULL
+            OR cst_firstname IS DISTINCT FROM lag(cst_firstname) OVER w
+            OR cst_lastname IS DISTINCT FROM lag(cst_lastname) OVER w
+            OR cst_marital_status IS DISTINCT FROM lag(cst_marital_status) OVER w
+            OR cst_gndr IS DISTINCT FROM lag(cst_gndr) OVER w AS is_new
+  FROM seq
+  WINDOW w AS (PARTITION BY cst_id ORDER BY src, arrived_at NULLS FIRST, file_name NULLS FIRST, line_no NULLS FIRST))
+SELECT cst_id, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_create_date AS valid_from,
+       lead(cst_create_date) OVER v AS valid_to, lead(1) OVER v IS NULL AS is_current
+FROM marked WHERE is_new
+WINDOW v AS (PARTITION BY cst_id ORDER BY src, arrived_at NULLS FIRST, file_name NULLS FIRST, line_no NULLS FIRST)
+"""

@@ -87,10 +87,23 @@ def approx_cardinality(tables: Mapping[str, DataFrame], lg_k: int = 14) -> DataF
     """Estimated distinct non-NULL values per (table, column), from one pass
     of mergeable HLL sketches per table (about 1% relative error at
     ``lg_k=14``; small counts are exact because the sketch keeps individual
-    hashes until it fills)."""
+    hashes until it fills).
+
+    Values are hashed as text with a one-character prefix: the sketch skips
+    empty strings, and the prefix keeps '' countable as a value."""
+
+    def token(c, dtype):
+        text = c if isinstance(dtype, StringType) else _as_text(c, dtype)
+        return F.concat(F.lit("\u0001"), text)
+
     parts = []
     for name, df in tables.items():
-        row = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(F.col(f.name).cast("string") if not isinstance(f.dataType, StringType) else F.col(f.name), lg_k)).alias(f.name) for f in df.schema])
+        row = df.agg(
+            *[
+                F.hll_sketch_estimate(F.hll_sketch_agg(token(F.col(f.name), f.dataType), lg_k)).alias(f.name)
+                for f in df.schema
+            ]
+        )
         parts.append(
             row.unpivot([], [f.name for f in df.schema], "column_name", "n_distinct").select(
                 F.lit(name).alias("table_name"), "column_name", F.col("n_distinct").cast("bigint")
