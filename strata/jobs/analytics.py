@@ -51,3 +51,20 @@ def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue forecast for the twelve months after the last month with sales."""
     return forecast.monthly_revenue_forecast(common.fact_sales(spark, folder))
+
+
+# Reference SQL (DuckDB dialect) for the product pairs, by explicit self-join.
+MARKET_BASKET_PAIRS_SQL = """
+WITH s AS (SELECT DISTINCT sls_ord_num AS basket, sls_prd_key AS item FROM crm_sales_details
+           WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL),
+n AS (SELECT count(DISTINCT sls_ord_num) AS n FROM crm_sales_details WHERE sls_ord_num IS NOT NULL),
+c AS (SELECT item, count(*) AS k FROM s GROUP BY item),
+p AS (SELECT a.item AS product_a, b.item AS product_b, count(*) AS orders
+      FROM s a JOIN s b ON a.basket = b.basket AND a.item < b.item GROUP BY 1, 2)
+SELECT p.product_a, p.product_b, p.orders, p.orders / n.n AS support,
+       p.orders / ca.k AS conf_ab, p.orders / cb.k AS conf_ba,
+       (p.orders / n.n) / ((ca.k / n.n) * (cb.k / n.n)) AS lift
+FROM p, n, c ca, c cb
+WHERE ca.item = p.product_a AND cb.item = p.product_b
+  AND p.orders >= greatest(2, ceil(0.001 * n.n))
+"""

@@ -6,7 +6,7 @@ pass and a shuffle of small sketch buffers, whatever the skew of the group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.plans.reports import _with_category, month_start
@@ -44,16 +44,13 @@ def heavy_hitters(sales: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     Per-product counts are combined inside each map task before the shuffle,
     so the shuffle carries one row per product per task and the counts are
-    exact; the share threshold is taken against the total line count."""
-    counts = (
-        sales.groupBy("sls_prd_key")
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
-    # The total is a window over the per-product counts (one row per
-    # product), not over the lines.
-    total = F.sum("lines").over(Window.partitionBy())
+    exact; the threshold is taken against the total line count, a single
+    number computed by its own distributed count."""
+    total = sales.count()
     return (
-        counts.withColumn("_total", total)
-        .where(F.col("sls_prd_key").isNotNull() & (F.col("lines") >= F.lit(min_share) * F.col("_total")))
+        sales.where(F.col("sls_prd_key").isNotNull())
+        .groupBy("sls_prd_key")
+        .agg(F.count(F.lit(1)).alias("lines"))
+        .where(F.col("lines") >= F.lit(min_share * total))
         .select("sls_prd_key", F.col("lines").cast("bigint"))
     )
