@@ -7,6 +7,7 @@ readers declare the schema up front; nothing is inferred.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, StringType
@@ -91,8 +92,9 @@ def read_extract_csv_with_rejects(
         .csv(path)
     )
     # Spark refuses queries that reference only the corrupt-record column of a
-    # raw CSV scan, so project the whole row before splitting.
-    parsed = parsed.select(*[F.col(f.name) for f in full])
+    # raw CSV scan, and column pruning would hide malformed fields; the full
+    # parse is persisted (memory, spilling to disk) and both parts read it.
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     good = parsed.where(F.col(corrupt).isNull()).drop(corrupt)
     rejects = parsed.where(F.col(corrupt).isNotNull()).select(F.col(corrupt).alias("line"))
     return good, rejects
