@@ -50,6 +50,7 @@ def monthly_revenue_forecast(fact: DataFrame, horizon: int = 12) -> DataFrame:
         F.add_months(F.lit(coef["last_month"]), F.col("id").cast("int")).alias("forecast_month")
     )
     out = future.withColumn("trend", trend_at(F.col("forecast_month")))
+    # At most twelve calendar months.
     out = out.join(F.broadcast(seasonal), F.month("forecast_month") == seasonal["cal_month"], "left")
     return out.select(
         "forecast_month", "trend", F.coalesce("seasonal", F.lit(0.0)).alias("seasonal"),

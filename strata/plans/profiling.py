@@ -66,7 +66,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             values.where(F.col("v").isNotNull()).distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
         )
         parts.append(
-            stats.join(F.broadcast(distinct), "column_name", "left").select(
+            stats.join(F.broadcast(distinct), "column_name", "left")  # one row per column.select(
                 F.lit(name).alias("table_name"),
                 "column_name",
                 F.col("n_rows").cast("bigint").alias("n_rows"),

@@ -70,8 +70,15 @@ class Warehouse:
     def qualified(self, layer: str, name: str) -> str:
         return f"`{self.database(layer)}`.`{name}`"
 
-    def create_layers(self) -> list[str]:
-        """Create the layer databases if missing; return their names."""
+    def create_layers(self, reset: bool = False) -> list[str]:
+        """Create the layer databases if missing; return their names.
+
+        ``reset=True`` first drops the layer databases and their catalog
+        entries.  Table files stay on storage: they were written by earlier
+        runs, and removing them is left to the storage's retention rules."""
+        if reset:
+            for layer in LAYERS:
+                self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database(layer)}` CASCADE")
         for layer in LAYERS:
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` "

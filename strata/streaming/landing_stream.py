@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 from strata.operators.history import latest_per_key
+from strata.operators.joins import broadcast_if_small
 from strata.plans.deltas import ARRIVAL, CUSTOMER_OUT, SALES_OUT, landed_customers, landed_sales
 from strata.sources import landing as ld
 
@@ -114,7 +115,7 @@ class LandingStreamSink:
         earlier = seen.groupBy("file_name").agg(F.min("arrived_at").alias("seen_first"))
         first_here = new.groupBy("file_name").agg(F.min("arrived_at").alias("batch_first"))
         deliveries = (
-            new.join(F.broadcast(earlier), "file_name", "left")
+            new.join(broadcast_if_small(earlier), "file_name", "left")
             .join(first_here, "file_name")
             .select(
                 "file_name", "arrived_at",
@@ -125,7 +126,7 @@ class LandingStreamSink:
         deliveries = spark.read.parquet(f"{self.state_dir}/deliveries/batch={batch_id}")
 
         # Lines of kept deliveries, without copies already handled.
-        kept = F.broadcast(deliveries.where("kept").select("file_name", "arrived_at"))
+        kept = broadcast_if_small(deliveries.where("kept").select("file_name", "arrived_at"), bound=deliveries)
         parsed = ld.classify(lines.join(kept, ["file_name", "arrived_at"], "left_semi")).persist()
 
         sales = landed_sales(parsed)
@@ -147,7 +148,7 @@ class LandingStreamSink:
         )
         prev = F.greatest(F.col("batch_prev"), F.lit(prior)) if prior is not None else F.col("batch_prev")
         marks = marks.select("arrived_at", "file_name", "d_max", F.date_sub(prev, self.lateness_days).alias("mark"))
-        j = dated.join(F.broadcast(marks.select("arrived_at", "file_name", "mark")), ["arrived_at", "file_name"])
+        j = dated.join(broadcast_if_small(marks.select("arrived_at", "file_name", "mark")), ["arrived_at", "file_name"])
         late = F.coalesce(F.col("sls_order_dt") < F.col("mark"), F.lit(False))
         daily = j.groupBy(F.col("sls_order_dt").alias("order_day")).agg(
             F.count_if(~late).alias("lines"),
