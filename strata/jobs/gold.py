@@ -370,3 +370,24 @@ SELECT d.product_id, d.product_key, d.product_name, d.category, d.subcategory, d
        CASE WHEN coalesce(p.units, 0) <> 0 THEN CAST(coalesce(p.revenue, 0) AS DOUBLE) / p.units END AS avg_selling_price
 FROM dim_products d LEFT JOIN per p ON p.product_id = d.product_id
 """
+
+
+def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category and order month: orders, units, revenue and share of the month."""
+    return reports.category_monthly_revenue(common.fact_sales(spark, folder), common.dim_products(spark, folder))
+
+
+CATEGORY_MONTHLY_REVENUE_SQL = _GOLD_CTES + _PRODUCT_ATTRS + """
+, l AS (
+  SELECT CASE WHEN a.product_id IS NULL THEN 'N/A' ELSE a.category END AS category,
+         date_trunc('month', f.order_date)::DATE AS order_month, f.order_number, f.quantity, f.sales_amount
+  FROM fact_sales f LEFT JOIN attrs a ON a.product_id = f.product_id AND a.product_key = f.product_key
+  WHERE f.order_date IS NOT NULL)
+, m AS (
+  SELECT category, order_month, count(DISTINCT order_number) AS orders, CAST(sum(quantity) AS BIGINT) AS units,
+         CAST(sum(sales_amount) AS BIGINT) AS revenue
+  FROM l GROUP BY 1, 2)
+SELECT category, order_month, orders, units, revenue,
+       CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY order_month) AS DOUBLE) AS share
+FROM m
+"""

@@ -480,3 +480,22 @@ def customer_source_coverage(customers: DataFrame, demographics: DataFrame, loca
         "n_demographics",
         "n_locations",
     )
+
+
+def category_monthly_revenue(fact: DataFrame, dim_prod: DataFrame) -> DataFrame:
+    """Per category and order month: distinct orders, units and revenue, and
+    the category's share of that month's revenue.  Lines without an order
+    date are left out."""
+    lines = _with_category(fact, dim_prod).where(F.col("order_date").isNotNull())
+    monthly = (
+        lines.groupBy("category", month_start(F.col("order_date")).alias("order_month"), "order_number")
+        .agg(F.sum("quantity").alias("units"), F.sum("sales_amount").alias("revenue"))
+        .groupBy("category", "order_month")
+        .agg(
+            F.count("order_number").alias("orders"),
+            F.sum("units").cast("bigint").alias("units"),
+            F.sum("revenue").cast("bigint").alias("revenue"),
+        )
+    )
+    month_total = F.sum("revenue").over(Window.partitionBy("order_month"))
+    return monthly.withColumn("share", F.col("revenue").cast("double") / month_total.cast("double"))

@@ -27,6 +27,7 @@ CASES = [
     (gold.hot_product_daily, gold.HOT_PRODUCT_DAILY_SQL),
     (gold.customer_report, gold.CUSTOMER_REPORT_SQL),
     (gold.product_report, gold.PRODUCT_REPORT_SQL),
+    (gold.category_monthly_revenue, gold.CATEGORY_MONTHLY_REVENUE_SQL),
 ]
 
 
