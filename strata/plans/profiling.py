@@ -65,8 +65,9 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         distinct = (
             values.where(F.col("v").isNotNull()).distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
         )
+        # ``distinct`` has one row per column of the table.
         parts.append(
-            stats.join(F.broadcast(distinct), "column_name", "left")  # one row per column.select(
+            stats.join(F.broadcast(distinct), "column_name", "left").select(
                 F.lit(name).alias("table_name"),
                 "column_name",
                 F.col("n_rows").cast("bigint").alias("n_rows"),
