@@ -42,8 +42,9 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def with_audit(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
-    """Stamp every row with the run's load time."""
-    return df.withColumn(AUDIT_COLUMN, F.lit(loaded_at).cast("timestamp_ntz"))
+    """Stamp every row with the run's load time (a wall-clock time, so it is
+    passed as text and never shifted by the session time zone)."""
+    return df.withColumn(AUDIT_COLUMN, F.lit(loaded_at.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
 def customer_order() -> list:
