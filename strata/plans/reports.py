@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.cleanse import trim_spaces
 from strata.operators.history import latest_per_key, previous_value
-from strata.operators.joins import broadcast_if_small
+from strata.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, row_count_at_most
 
 NA = "N/A"
 
@@ -271,29 +271,44 @@ def product_cost_at_sale(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each sales line with the cost of the product version valid on its order
     date (latest start, then largest id, among matching versions) and margin.
 
-    Versions are joined on the product key (broadcast when the version table
-    is proven small) and the winner is picked per line with ``max_by`` keyed
-    by a per-line id, which spreads evenly however skewed the product is."""
-    lines = sales.select(
-        F.monotonically_increasing_id().alias("_line"),
-        "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity",
-    )
-    versions = broadcast_if_small(
-        products.where(F.col("prd_key").isNotNull()).select(
-            F.col("prd_key").alias("_vkey"), F.col("prd_start_dt").alias("_start"),
-            F.col("prd_end_dt").alias("_end"), F.col("prd_id").alias("_vid"), F.col("prd_cost").alias("_cost"),
-        )
+    When the version table is proven small, each product key's versions are
+    shipped to every task as one array and the valid version is picked per
+    line with array functions, so sales lines are never shuffled.  Otherwise
+    versions are joined on the product key and the winner is picked per line
+    with ``max_by`` keyed by a per-line id, which spreads evenly however
+    skewed the product is."""
+    versions = products.where(F.col("prd_key").isNotNull()).select(
+        F.col("prd_key").alias("_vkey"),
+        F.struct(
+            F.col("prd_start_dt").alias("start"), F.col("prd_id").alias("id"),
+            F.col("prd_end_dt").alias("end"), F.col("prd_cost").alias("cost"),
+        ).alias("v"),
     )
     d = F.col("sls_order_dt")
-    cond = (
-        (F.col("sls_prd_key") == F.col("_vkey"))
-        & (F.col("_start") <= d)
-        & (F.col("_end").isNull() | (F.col("_end") >= d))
-    )
-    j = lines.join(versions, cond, "left")
-    picked = j.groupBy("_line", "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity").agg(
-        F.max_by("_cost", F.when(F.col("_vkey").isNotNull(), F.struct("_start", "_vid"))).alias("unit_cost")
-    )
+    if row_count_at_most(products, MAX_BROADCAST_ROWS):
+        per_key = versions.groupBy("_vkey").agg(F.collect_list("v").alias("versions"))
+        j = sales.join(F.broadcast(per_key), sales["sls_prd_key"] == per_key["_vkey"], "left")
+        valid = F.filter(
+            F.coalesce(F.col("versions"), F.array().cast("array<struct<start:date,id:bigint,end:date,cost:int>>")),
+            lambda v: (v["start"] <= d) & (v["end"].isNull() | (v["end"] >= d)),
+        )
+        # Structs compare field by field: latest start, then largest id.
+        unit_cost = F.array_max(valid)["cost"]
+        picked = j.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity", unit_cost.alias("unit_cost"))
+    else:
+        lines = sales.select(
+            F.monotonically_increasing_id().alias("_line"),
+            "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity",
+        )
+        cond = (
+            (F.col("sls_prd_key") == F.col("_vkey"))
+            & (F.col("v.start") <= d)
+            & (F.col("v.end").isNull() | (F.col("v.end") >= d))
+        )
+        j = lines.join(versions, cond, "left")
+        picked = j.groupBy("_line", "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity").agg(
+            F.max_by(F.col("v.cost"), F.when(F.col("_vkey").isNotNull(), F.struct("v.start", "v.id"))).alias("unit_cost")
+        )
     return picked.select(
         "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity",
         F.col("unit_cost").cast("int").alias("unit_cost"),
