@@ -1,8 +1,9 @@
 """Incremental, restartable loading of landed delta files.
 
 Each run loads only deliveries it has not seen before.  A run writes its
-good records to ``records/run=<id>`` and then commits by writing the
-deliveries it handled to ``ledger/run=<id>``.  Records of runs without a
+good records to ``records/run=<id>``, its typed bronze delta rows to
+``sales/run=<id>`` and ``customers/run=<id>``, and then commits by writing
+the deliveries it handled to ``ledger/run=<id>``.  Records of runs without a
 ledger entry (a run stopped between the two writes) are ignored and their
 deliveries are loaded again by the next run, so the committed output holds
 every good line exactly once, however the runs were split or interrupted.
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,11 @@ class LandingLoader:
         for sub, schema in (("ledger", LEDGER_SCHEMA), ("records", RECORD_SCHEMA)):
             empty = spark.createDataFrame([], schema).drop("run")
             empty.write.mode("ignore").parquet(f"{self.state_dir}/{sub}/run=init")
+        arrival = "file_name string, line_no int, arrived_at timestamp_ntz, "
+        for sub, kind in (("sales", ld.SALES), ("customers", ld.CUSTOMER)):
+            cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ld.KIND_SCHEMAS[kind])
+            empty = spark.createDataFrame([], arrival + cols)
+            empty.write.mode("ignore").parquet(f"{self.state_dir}/{sub}/run=init")
 
     def _read(self, sub: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.state_dir}/{sub}")
@@ -50,6 +57,17 @@ class LandingLoader:
             .select("kind", "file_name", "line_no", "arrived_at", "record")
         )
 
+    def bronze_delta(self, kind: str) -> DataFrame:
+        """Typed bronze delta rows of ``kind`` ('sales' or 'customer') loaded
+        by committed runs, with their file, line number and arrival time."""
+        sub = "sales" if kind == ld.SALES else "customers"
+        committed = broadcast_if_small(self.ledger().select("run").distinct())
+        return (
+            self.spark.read.parquet(f"{self.state_dir}/{sub}")
+            .join(committed, "run", "left_semi")
+            .drop("run")
+        )
+
     def plan_run(self, landing: DataFrame) -> DataFrame:
         """New deliveries of ``landing`` with a flag: kept (the earliest
         delivery of a file never loaded before) or skipped (a redelivery)."""
@@ -75,8 +93,12 @@ class LandingLoader:
         plan = self.spark.read.parquet(plan_path)
         kept = broadcast_if_small(plan.where("kept").select("file_name", "arrived_at"))
         lines = ld.unique_lines(landing.join(kept, ["file_name", "arrived_at"], "left_semi"))
-        good = ld.good_records(ld.classify(lines))
-        good.write.mode("overwrite").parquet(f"{self.state_dir}/records/run={run}")
+        parsed = ld.classify(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        ld.good_records(parsed).write.mode("overwrite").parquet(f"{self.state_dir}/records/run={run}")
+        for kind, sub in ((ld.SALES, "sales"), (ld.CUSTOMER, "customers")):
+            typed = ld.typed_fields(parsed, kind, keep=["file_name", "line_no", "arrived_at"])
+            typed.write.mode("overwrite").parquet(f"{self.state_dir}/{sub}/run={run}")
+        parsed.unpersist()
         if stop_before_commit:
             return run
         plan.select("file_name", "arrived_at", "kept").write.mode("overwrite").parquet(

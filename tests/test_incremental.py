@@ -24,3 +24,5 @@ def test_growing_runs_with_a_stop_equal_one_full_load(spark, odd):
     loader.run(landing)
     want = sorted(rows_of_spark(ld.good_records(ld.parsed_lines(landing))), key=repr)
     assert sorted(rows_of_spark(loader.records()), key=repr) == want
+    typed = ld.typed_fields(ld.parsed_lines(landing), ld.SALES, keep=["file_name", "line_no", "arrived_at"])
+    assert sorted(rows_of_spark(loader.bronze_delta(ld.SALES)), key=repr) == sorted(rows_of_spark(typed), key=repr)
