@@ -68,3 +68,11 @@ FROM p, n, c ca, c cb
 WHERE ca.item = p.product_a AND cb.item = p.product_b
   AND p.orders >= greatest(2, ceil(0.001 * n.n))
 """
+
+# Products with at least 1% of all lines, with exact line counts (the job's
+# counts are exact, so this states its result precisely).
+APPROX_TOP_PRODUCTS_SQL = """
+SELECT sls_prd_key, count(*) AS lines FROM crm_sales_details
+WHERE sls_prd_key IS NOT NULL GROUP BY sls_prd_key
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM crm_sales_details)
+"""
