@@ -89,7 +89,7 @@ def signatures(documents: DataFrame, size: int) -> DataFrame:
                 [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()),
                  pa.array(keys, pa.list_(pa.int64())), pa.array(marks, pa.binary())],
                 ["doc_id", "n_shingles", "set_a", "set_b", "keys", "marks"],
-            )
+            )
 
     schema = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, marks binary"
     return documents.select("doc_id", "text").mapInArrow(run, schema)
