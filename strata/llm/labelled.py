@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.words import slices
+
 
 def held_out(folds: int, fold: int) -> Column:
     """Whether a document is kept back from training: by the checksum of its id."""
@@ -36,3 +40,28 @@ def rising_rates(value: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.n
             pools[-1][1] += ones
             pools[-1][2] += rows
     return np.array([p[0] for p in pools]), np.array([(p[1] + 0.5 * label.mean()) / (p[2] + 0.5) for p in pools])
+
+
+Score = Callable[[pa.RecordBatch], np.ndarray]
+
+
+def scored(documents: DataFrame, score: Score, folds: int, fold: int) -> DataFrame:
+    """``doc_id``, ``held_out``, ``score`` and ``predicted`` (1 from a score of 0.3 on)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(score(batch))], ["doc_id", "score"])
+
+    rows = documents.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+    out = F.coalesce(held_out(folds, fold), F.lit(False)).alias("held_out")
+    return rows.select("doc_id", out, "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def passing(documents: DataFrame, keep: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """The rows, with all their columns, for which ``keep`` is true; nothing is shuffled."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array(keep(batch), pa.bool_()))
+
+    return documents.mapInArrow(run, documents.schema)

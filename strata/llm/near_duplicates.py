@@ -242,6 +242,13 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     )
 
 
+def without_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """One document, with all its columns, of each near-duplicate group: the one
+    with the smallest doc_id.  Of rows that repeat a doc_id, one stays."""
+    kept = near_duplicates(documents, size, percent).where("kept").select("doc_id")
+    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(documents.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word shingles, 85 percent."""
     return near_duplicates(read(spark, folder, "documents"), size=3, percent=85)

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from strata.llm.labelled import held_out, labelled_texts
+from strata.llm.labelled import Score, labelled_texts, passing, scored
 from strata.llm.tables import read
 from strata.llm.words import hash_words, mix, slices
 
@@ -116,26 +114,28 @@ def fit_trees(x: np.ndarray, label: np.ndarray) -> Trees:
     return trees
 
 
-def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from 0.3 on).
-
-    Learns from at most about ``SAMPLE_ROWS`` rows of ``labels(doc_id, quality)``
-    outside the held-out fold; a score depends on nothing but the whole text.  A
-    NULL, empty or blank text has statistics of zero and is scored like any
-    other; without labels all scores are 0.5.  Repeated rows are scored each."""
+def quality_scorer(documents: DataFrame, labels: DataFrame) -> Score:
+    """Learn from about ``SAMPLE_ROWS`` labelled texts at most, outside the held-out fold."""
     sample = labelled_texts(documents, labels, "quality", FOLDS, FOLD, SAMPLE_ROWS)
     parts = [statistics(part["text"]) for part in slices(iter(sample.to_batches()))]
     x = np.concatenate(parts) if parts else np.zeros((0, len(CLASSES) + 9))
     trees = fit_trees(x, sample["label"].to_numpy().astype(float))
+    return lambda batch: trees.score(statistics(batch["text"]))
+
+
+def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from 0.3 on).
+
+    Nothing but the whole ``text`` decides a score.  A NULL, empty or blank text
+    has statistics of zero and is scored like any other; without labels all
+    scores are 0.5.  Repeated rows are scored each."""
+    return scored(documents, quality_scorer(documents, labels), FOLDS, FOLD)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            score = trees.score(statistics(batch["text"]))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(score)], ["doc_id", "score"])
 
-    scored = documents.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
-    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
-    return scored.select("doc_id", F.coalesce(held_out(FOLDS, FOLD), F.lit(False)).alias("held_out"), "score", predicted)
+def without_poor(documents: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
+    """The documents, with all their columns, that score ``least`` or more."""
+    score = quality_scorer(documents, labels)
+    return passing(documents, lambda batch: score(batch) >= least)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,18 +12,15 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from strata.llm.labelled import held_out, labelled_texts, rising_rates
+from strata.llm.labelled import Score, labelled_texts, passing, rising_rates, scored
 from strata.llm.tables import read
-from strata.llm.words import slices
 
 FOLDS, FOLD = 4, 2
 WORD = re.compile(r"[^\W\d_]+")
@@ -120,24 +117,30 @@ def fit(sample: pa.Table) -> tuple[CompressionDistance, np.ndarray, np.ndarray]:
     return model, ends, rates
 
 
+def toxicity_scorer(documents: DataFrame, labels: DataFrame) -> Score:
+    """Learn from about ``SAMPLE_ROWS`` labelled texts at most, outside the held-out fold."""
+    model, ends, rates = fit(labelled_texts(documents, labels, "toxic", FOLDS, FOLD, SAMPLE_ROWS))
+
+    def score(batch: pa.RecordBatch) -> np.ndarray:
+        saved = np.array([model.savings(t) for t in batch["text"].to_pylist()], dtype=float)
+        return rates[np.maximum(np.searchsorted(ends, saved, side="right") - 1, 0)]
+
+    return score
+
+
 def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from 0.3 on).
 
-    Learns from at most about ``SAMPLE_ROWS`` rows of ``labels(doc_id, toxic)``
-    outside the held-out fold and reads nothing but ``text`` to score.  A NULL
-    or empty text gets the score of a text without any telling window; without
-    labels all scores are 0.  Repeated rows are scored each."""
-    model, ends, rates = fit(labelled_texts(documents, labels, "toxic", FOLDS, FOLD, SAMPLE_ROWS))
+    Nothing but the whole ``text`` decides a score.  A NULL or empty text gets
+    the score of a text without any telling window; without labels all scores
+    are 0.  Repeated rows are scored each."""
+    return scored(documents, toxicity_scorer(documents, labels), FOLDS, FOLD)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            saved = np.array([model.savings(t) for t in batch["text"].to_pylist()])
-            score = rates[np.maximum(np.searchsorted(ends, saved, side="right") - 1, 0)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(score)], ["doc_id", "score"])
 
-    scored = documents.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
-    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
-    return scored.select("doc_id", F.coalesce(held_out(FOLDS, FOLD), F.lit(False)).alias("held_out"), "score", predicted)
+def without_toxic(documents: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:
+    """The documents, with all their columns, that score less than ``limit``."""
+    score = toxicity_scorer(documents, labels)
+    return passing(documents, lambda batch: score(batch) < limit)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
