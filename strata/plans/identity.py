@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.cleanse import trim_spaces
-from strata.operators.iterate import cut_lineage
+from strata.operators.components import connected_components
 
 
 def identity_edges(customers: DataFrame, birthdates: DataFrame) -> DataFrame:
@@ -30,24 +30,16 @@ def identity_edges(customers: DataFrame, birthdates: DataFrame) -> DataFrame:
     return edges.where(F.col("key").isNotNull())
 
 
-def connected_labels(records: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(cst_id, cluster_id): the smallest id in each connected group."""
-    edges = cut_lineage(edges.repartition("key"))
-    labels = cut_lineage(records.select("cst_id", F.col("cst_id").alias("label")))
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "cst_id").groupBy("key").agg(F.min("label").alias("klabel"))
-        offered = edges.join(key_label, "key").groupBy("cst_id").agg(F.min("klabel").alias("offer"))
-        new = labels.join(offered, "cst_id", "left").select(
-            "cst_id",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("moved"),
-        )
-        new = cut_lineage(new)
-        moved = new.where("moved").limit(1).count()
-        labels = new.drop("moved")
-        if moved == 0:
-            break
-    return labels.select("cst_id", F.col("label").alias("cluster_id"))
+def connected_labels(records: DataFrame, edges: DataFrame) -> DataFrame:
+    """(cst_id, cluster_id): the smallest id in each connected group.
+
+    The records of a key are linked to its smallest one, so a key shared by
+    many records gives as many links, not all their pairs."""
+    edges = edges.where(F.col("cst_id").isNotNull())
+    least = edges.groupBy("key").agg(F.min("cst_id").alias("least"))
+    links = edges.join(least, "key").select(F.col("cst_id").alias("a"), F.col("least").alias("b"))
+    groups = connected_components(links).toDF("cst_id", "group")
+    return records.join(groups, "cst_id", "left").select("cst_id", F.coalesce("group", "cst_id").alias("cluster_id"))
 
 
 def identity_clusters(customers: DataFrame, dim_cust: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ def market_basket_pairs(sales: DataFrame, min_share: float = 0.001) -> DataFrame
 
 
 def copurchase_rank(
-    sales: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_rounds: int = 300
+    sales: DataFrame, damping: float = 0.85, tol: float = 1e-8
 ) -> DataFrame:
     """PageRank over the co-purchase graph, edge weight = baskets holding
     both products.
@@ -117,8 +117,8 @@ def copurchase_rank(
         return spark.createDataFrame([], "product_key string, score double, product_rank int")
     ship_scores = row_count_at_most(nodes, MAX_BROADCAST_ROWS)
     ranks = nodes.select("item", "deg", "w_total", F.lit(1.0 / n).alias("r"))
-    everything = Window.partitionBy()
-    for i in range(max_rounds):
+    dangling = nodes.where("w_total = 0").count() / n
+    while True:
         x = ranks.select("item", F.when(F.col("w_total") > 0, F.col("r") / F.col("w_total")).otherwise(0.0).alias("x"))
         inflow = (
             bi.join(F.broadcast(x) if ship_scores else x, "item")
@@ -127,7 +127,6 @@ def copurchase_rank(
             .agg(F.sum("s").alias("s_sum"))
         )
         x_own = F.when(F.col("w_total") > 0, F.col("r") / F.col("w_total")).otherwise(0.0)
-        dangling = F.sum(F.when(F.col("w_total") == 0, F.col("r")).otherwise(0.0)).over(everything)
         new = ranks.join(inflow, "item", "left").select(
             "item", "deg", "w_total", F.col("r").alias("r_old"),
             (
@@ -137,13 +136,16 @@ def copurchase_rank(
         )
         # The round's largest relative change is observed while the round is
         # written, so each round is a single job.
-        watch = Observation(f"pagerank_round_{i}_{uuid.uuid4().hex[:6]}")
-        new = cut_lineage(new.observe(watch, F.max(F.abs(F.col("r") - F.col("r_old")) / F.col("r_old")).alias("m")))
-        delta = watch.get["m"]
+        watch = Observation(f"pagerank_{uuid.uuid4().hex[:6]}")
+        moved = F.max(F.abs(F.col("r") - F.col("r_old")) / F.col("r_old")).alias("moved")
+        held = F.coalesce(F.sum(F.when(F.col("w_total") == 0, F.col("r"))), F.lit(0.0)).alias("dangling")
+        new = cut_lineage(new.observe(watch, moved, held))
+        delta, dangling = watch.get["moved"], watch.get["dangling"]
         ranks = new.drop("r_old")
         if delta is not None and delta < tol:
             break
-    order = Window.orderBy(F.round("r", 12).desc())
+    # Scores that differ by less than a billionth of their size are ties.
+    order = Window.orderBy(F.round(F.log("r"), 9).desc())
     return ranks.select(
         F.col("item").alias("product_key"), F.col("r").alias("score"),
         F.rank().over(order).cast("int").alias("product_rank"),

@@ -211,7 +211,7 @@ def category_revenue_share(fact: DataFrame, dim_prod: DataFrame) -> DataFrame:
         .agg(F.sum("sales_amount").cast("bigint").alias("revenue"))
     )
     total = F.sum("revenue").over(Window.partitionBy())
-    return per_cat.withColumn("share", F.col("revenue").cast("double") / total.cast("double"))
+    return per_cat.withColumn("share", F.try_divide(F.col("revenue").cast("double"), total.cast("double")))
 
 
 def product_report(dim_prod: DataFrame, fact: DataFrame) -> DataFrame:
@@ -513,4 +513,4 @@ def category_monthly_revenue(fact: DataFrame, dim_prod: DataFrame) -> DataFrame:
         )
     )
     month_total = F.sum("revenue").over(Window.partitionBy("order_month"))
-    return monthly.withColumn("share", F.col("revenue").cast("double") / month_total.cast("double"))
+    return monthly.withColumn("share", F.try_divide(F.col("revenue").cast("double"), month_total.cast("double")))

@@ -74,8 +74,8 @@ class Warehouse:
         """Create the layer databases if missing; return their names.
 
         ``reset=True`` first drops the layer databases and their catalog
-        entries.  Table files stay on storage: they were written by earlier
-        runs, and removing them is left to the storage's retention rules."""
+        entries.  Spark deletes what lies below a dropped database's location,
+        so this removes the tables' files and the load log as well."""
         if reset:
             for layer in LAYERS:
                 self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database(layer)}` CASCADE")
@@ -95,9 +95,12 @@ class Warehouse:
     def replace(self, layer: str, name: str, df: DataFrame, version: str) -> int:
         """Atomically replace ``layer.name`` with ``df``; return rows written.
 
+        Every attempt writes a folder of its own, so a run that is resumed never
+        writes over files that the catalog already points to.
+
         The row count is observed during the write, so the data is computed
         once."""
-        path = f"{self.root}/{layer}/{name}/v={version}"
+        path = f"{self.root}/{layer}/{name}/v={version}-{uuid.uuid4().hex[:8]}"
         obs = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:6]}")
         df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
         n = int(obs.get["n"])
@@ -176,7 +179,7 @@ class Warehouse:
                 n = self.replace(layer, name, build(), run_id)
             except Exception as exc:  # logged, then raised as LoadError
                 seconds = time.monotonic() - t0
-                rows = [(run_id, layer, name, "failed", None, started, seconds, str(exc)[:2000])]
+                rows = [(run_id, layer, name, "failed", None, started, seconds, str(exc))]
                 rows += [
                     (run_id, layer, later, "skipped", None, dt.datetime.now(), 0.0, None)
                     for later, _ in steps[i + 1:]

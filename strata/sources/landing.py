@@ -41,7 +41,7 @@ def kind_of(file_name: Column) -> Column:
 
 
 def without_trailing_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, "\r\\z", "")
 
 
 def unique_lines(landing: DataFrame) -> DataFrame:

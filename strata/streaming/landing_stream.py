@@ -57,7 +57,10 @@ DAILY_SCHEMA = "order_day date, lines bigint, revenue bigint, dropped_late bigin
 WATERMARK_SCHEMA = "max_order_dt date"
 ARRIVALS_SCHEMA = "arrival_hour timestamp_ntz, deliveries bigint, data_lines bigint, bad_lines bigint, redeliveries bigint"
 
+LINE_KEYS = ["file_name", "arrived_at", "line_no"]
+
 TABLES = {
+    "lines": "file_name string, arrived_at timestamp_ntz, line_no int",
     "deliveries": DELIVERY_SCHEMA,
     "sales": SALES_SCHEMA,
     "customers": CUSTOMER_SCHEMA,
@@ -71,13 +74,12 @@ TABLES = {
 def landing_stream(
     spark: SparkSession, folder: str, pattern: str = "landing_lines*", files_per_batch: int = 1
 ) -> DataFrame:
-    """Stream of landed lines from the Parquet files in ``folder`` whose
-    names match ``pattern``, oldest files first."""
+    """Stream of landed lines from what matches ``pattern`` in ``folder``, oldest
+    files first: Parquet files, or tables stored as folders of part files."""
     return (
         spark.readStream.schema(LANDING_SCHEMA)
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder}/{pattern}")
     )
 
 
@@ -105,7 +107,11 @@ class LandingStreamSink:
     # -- one micro-batch ---------------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        lines = batch.select(*ld.LINE_COLUMNS).dropDuplicates(["file_name", "arrived_at", "line_no"])
+        # A delivery may be spread over several stream files, so what counts as
+        # handled is the line, not its delivery.
+        handled = self.table("lines", before=batch_id)
+        lines = batch.select(*ld.LINE_COLUMNS).dropDuplicates(LINE_KEYS).join(handled, LINE_KEYS, "left_anti")
+        self._write("lines", lines.select(*LINE_KEYS), batch_id)
         seen = self.table("deliveries", before=batch_id)
         new = lines.select("file_name", "arrived_at").distinct().join(
             seen.select("file_name", "arrived_at"), ["file_name", "arrived_at"], "left_anti"
@@ -126,7 +132,7 @@ class LandingStreamSink:
         deliveries = spark.read.parquet(f"{self.state_dir}/deliveries/batch={batch_id}")
 
         # Lines of kept deliveries, without copies already handled.
-        kept = broadcast_if_small(deliveries.where("kept").select("file_name", "arrived_at"), bound=deliveries)
+        kept = deliveries.union(seen.select(*deliveries.columns)).where("kept").select("file_name", "arrived_at")
         parsed = ld.classify(lines.join(kept, ["file_name", "arrived_at"], "left_semi")).persist()
 
         sales = landed_sales(parsed)

@@ -7,6 +7,8 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from strata.plans.identity import connected_labels
 from strata.plans.mining import copurchase_rank, frequent_itemsets, market_basket_pairs
 
@@ -106,3 +108,11 @@ def test_connected_labels_union_find(spark):
     e = spark.createDataFrame(edges, "cst_id string, key string")
     got = {r["cst_id"]: r["cluster_id"] for r in connected_labels(records, e).collect()}
     assert got == {"1": "1", "2": "1", "3": "1", "4": "4", "5": "5", "6": "5", "7": "7"}
+
+
+def test_connected_labels_follow_a_long_chain(spark):
+    records = spark.range(1000).select(F.format_string("%04d", "id").alias("cst_id"))
+    edges = spark.range(1000).select(
+        F.format_string("%04d", "id").alias("cst_id"), F.explode(F.expr("array(string(id), string(id + 1))")).alias("key")
+    )
+    assert {r["cluster_id"] for r in connected_labels(records, edges).collect()} == {"0000"}

@@ -76,3 +76,13 @@ def test_stream_restart_adds_nothing(spark, sf001):
     first = sorted(rows_of_spark(run_landing_stream(spark, split, state, pattern="landing_lines_*.parquet").silver_sales()), key=repr)
     again = sorted(rows_of_spark(run_landing_stream(spark, split, state, pattern="landing_lines_*.parquet").silver_sales()), key=repr)
     assert first == again
+
+
+def test_table_of_part_files_with_split_deliveries(spark, sf0001, tmp_path):
+    """Part files cut deliveries at any line; nothing is lost or doubled."""
+    lines = spark.read.parquet(f"{sf0001}/landing_lines.parquet")
+    lines.repartition(3, "line_no").write.parquet(str(tmp_path / "parts" / "landing_lines.parquet"))
+    whole = run_landing_stream(spark, sf0001, str(tmp_path / "a"), pattern="landing_lines*.parquet")
+    parts = run_landing_stream(spark, str(tmp_path / "parts"), str(tmp_path / "b"), pattern="landing_lines*.parquet")
+    expected = sorted(rows_of_spark(whole.silver_sales()), key=repr)
+    assert expected and sorted(rows_of_spark(parts.silver_sales()), key=repr) == expected
