@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -25,7 +26,7 @@ from strata.llm.tables import read
 FOLDS, FOLD = 4, 2
 WORD = re.compile(r"[^\W\d_]+")
 CARRIER = "|q#7Zk~x9@Vw|"
-SAMPLE_ROWS = 12_000
+SAMPLE_ROWS = 10_000
 ORDINARY_WORDS = 2000
 #: A word or stem is telling if its share of ordinary texts is this many times
 #: smaller, if the likelihood ratio of the two shares is so large, and if this
@@ -83,38 +84,51 @@ class CompressionDistance:
         return best
 
 
-def _document_counts(texts: list[set[str]]) -> tuple[Counter, int]:
-    """In how many texts each word and each stem is; of texts that are likely
-    copies, one counts.  A stem ends in ``*``."""
-    kept = {min(crc32(w.encode()) for w in words): words for words in texts if words}
-    counts = Counter(w for words in kept.values() for w in words)
-    for words in kept.values():
-        counts.update({w[:n] + "*" for w in words for n in STEM if len(w) > n})
-    return counts, max(1, len(kept))
+def _distinct(texts: Iterable[str | None]) -> Iterator[set[str]]:
+    """The words of each text; of texts that are likely copies, one counts."""
+    seen = set()
+    for text in texts:
+        words = set(WORD.findall((text or "").lower()))
+        key = min((crc32(w.encode()) for w in words), default=None)
+        if words and key not in seen:
+            seen.add(key)
+            yield words
 
 
-def _telling(toxic: Counter, n_toxic: int, plain: Counter, n_plain: int) -> list[str]:
-    """Words and stems that toxic texts share and ordinary ones lack."""
-    found = []
-    for unit, n in sorted(toxic.items()):
-        contrast = (n / n_toxic) / ((plain[unit] + 0.5) / n_plain)
-        if contrast > CONTRAST and n > SUPPORT * n_toxic and 2 * n * np.log(contrast) > EVIDENCE:
-            found.append(unit.rstrip("*"))
-    return found
+def _stems(words: set[str]) -> set[str]:
+    """Beginnings of words, marked with ``*``."""
+    return {w[:n] + "*" for w in words for n in STEM if len(w) > n}
 
 
 def fit(sample: pa.Table) -> tuple[CompressionDistance, np.ndarray, np.ndarray]:
-    """Dictionaries, and the rate of toxic texts by bytes saved."""
-    label = sample["label"].to_numpy().astype(int)
-    words = [set(WORD.findall((t or "").lower())) for t in sample["text"].to_pylist()]
-    toxic, n_toxic = _document_counts([w for w, y in zip(words, label, strict=True) if y])
-    plain, n_plain = _document_counts([w for w, y in zip(words, label, strict=True) if not y])
-    common = sorted((w for w in plain if w[-1] != "*"), key=lambda w: (-plain[w], w))[:ORDINARY_WORDS]
-    model = CompressionDistance("".join(map(_window, common)), "".join(map(_window, _telling(toxic, n_toxic, plain, n_plain))))
+    """Dictionaries, and the rate of toxic texts by what a text saves."""
+    label, texts = sample["label"].to_numpy().astype(int), sample["text"]
+    toxic: Counter[str] = Counter()
+    n_toxic = n_plain = 0
+    for words in _distinct(texts.filter(pa.array(label == 1, pa.bool_())).to_pylist()):
+        n_toxic += 1
+        toxic.update(words | _stems(words))
+    # Only what toxic texts share is looked up in ordinary ones, which keeps the counts small.
+    shared = {unit: n for unit, n in toxic.items() if n > max(2, SUPPORT * n_toxic)}
+    del toxic
+    plain: Counter[str] = Counter()
+    common: Counter[str] = Counter()
+    for words in _distinct(texts.filter(pa.array(label == 0, pa.bool_())).to_pylist()):
+        n_plain += 1
+        common.update(words)
+        plain.update((words | _stems(words)) & shared.keys())
+    telling = []
+    for unit, n in sorted(shared.items()):
+        contrast = (n / n_toxic) / ((plain[unit] + 0.5) / max(1, n_plain))
+        if contrast > CONTRAST and 2 * n * np.log(contrast) > EVIDENCE:
+            telling.append(unit.rstrip("*"))
+    ordinary = sorted(common, key=lambda w: (-common[w], w))[:ORDINARY_WORDS]
+    del common
+    model = CompressionDistance("".join(map(_window, ordinary)), "".join(map(_window, telling)))
     if not len(label):
         return model, np.zeros(1), np.zeros(1)
-    ends, rates = rising_rates(np.array([model.savings(t) for t in sample["text"].to_pylist()]), label)
-    return model, ends, rates
+    ends, rates = rising_rates(np.array([model.savings(t.as_py()) for t in texts]), label)
+    return CompressionDistance(*model.contents), ends, rates
 
 
 def toxicity_scorer(documents: DataFrame, labels: DataFrame) -> Score:
