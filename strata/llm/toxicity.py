@@ -26,12 +26,12 @@ from strata.llm.tables import read
 FOLDS, FOLD = 4, 2
 WORD = re.compile(r"[^\W\d_]+")
 CARRIER = "|q#7Zk~x9@Vw|"
-SAMPLE_ROWS = 10_000
+SAMPLE_ROWS = 12_000
 ORDINARY_WORDS = 2000
 #: A word or stem is telling if its share of ordinary texts is this many times
 #: smaller, if the likelihood ratio of the two shares is so large, and if this
 #: share of toxic texts has it.
-CONTRAST, EVIDENCE, SUPPORT = 20, 32, 0.02
+CONTRAST, EVIDENCE, SUPPORT = 20, 32, 0.012
 STEM = range(4, 9)
 CACHE_WORDS = 400_000
 
