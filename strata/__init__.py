@@ -9,7 +9,7 @@ Sub-packages:
 
 * ``functions``  Column-level cleansing rules (``Column -> Column``).
 * ``operators``  Reusable DataFrame operators: history windows, quality checks,
-  profiles, sketches, size-checked joins, graph iterations.
+  profiles, sketches, graph iterations.
 * ``sources``    Readers for extracts (Parquet or CSV) and landed delta lines.
 * ``plans``      The warehouse model: silver and gold tables, reports, merges,
   mining, and the layer loads with atomic table replacement.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.jobs import common
 from strata.plans import forecast, identity, mining, segments, sketches
+from strata.plans.warehouse import Warehouse
 
 
 def approx_distinct_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,6 +44,14 @@ def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return identity.identity_clusters(common.silver_customers(spark, folder), common.dim_customers(spark, folder))
 
 
+def customer_golden_records(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
+    """Write one record per real person, with their combined purchases."""
+    result = identity.golden_customers(
+        customer_identity_clusters(spark, folder), common.dim_customers(spark, folder), common.fact_sales(spark, folder)
+    )
+    return common.stored(spark, wh, "gold", "golden_customers", result)
+
+
 def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
     """K-means segments of buyers by recency, frequency and monetary value."""
     return segments.kmeans_segments(common.fact_sales(spark, folder), common.RUN_DATE)
@@ -50,7 +59,7 @@ def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue forecast for the twelve months after the last month with sales."""
-    return forecast.monthly_revenue_forecast(common.fact_sales(spark, folder))
+    return forecast.monthly_revenue_forecast(common.fact_sales(spark, folder), common.RUN_DATE)
 
 
 # Reference SQL (DuckDB dialect) for the product pairs, by explicit self-join.

@@ -8,16 +8,28 @@ that results are reproducible; library functions take them as arguments.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import gold, silver
+from strata.plans.warehouse import Warehouse
+from strata.session import new_work_dir
 from strata.sources.extracts import read_extract_parquet, read_table
 
 RUN_DATE = dt.date(2025, 1, 1)
 LOADED_AT = dt.datetime(2025, 1, 1, 0, 0, 0)
 
 
+def new_warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, new_work_dir(spark, "warehouse"), prefix=f"w{uuid.uuid4().hex[:10]}_")
+
+
+def stored(spark: SparkSession, wh: Warehouse | None, layer: str, name: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as a table of ``wh`` (a new warehouse if None) and read it back."""
+    return (wh or new_warehouse(spark)).store(layer, {name: df})[name]
+
+
 def bronze(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_extract_parquet(spark, folder, name)
 
@@ -65,11 +77,4 @@ def dim_products(spark, folder) -> DataFrame:
 
 
 def fact_sales(spark, folder) -> DataFrame:
-    # The dimensions never have more rows than their source extracts.
-    return gold.fact_sales(
-        silver_sales(spark, folder),
-        dim_customers(spark, folder),
-        dim_products(spark, folder),
-        customer_bound=bronze(spark, folder, "crm_cust_info"),
-        product_bound=bronze(spark, folder, "crm_prd_info"),
-    )
+    return gold.fact_sales(silver_sales(spark, folder), dim_customers(spark, folder), dim_products(spark, folder))

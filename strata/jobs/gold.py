@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.jobs import common
+from strata.jobs.landing import _LANDED
 from strata.jobs.quality import _SILVER_CTES
-from strata.plans import reports
+from strata.jobs.silver import SILVER_SALES_SQL
+from strata.plans import deltas, reconciliation, reports
+from strata.sources.extracts import read_table
+from strata.sources.landing import parsed_lines
 
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,6 +124,24 @@ def product_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.product_report(common.dim_products(spark, folder), common.fact_sales(spark, folder))
 
 
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue to expect from each known buyer over the next year."""
+    return reports.customer_lifetime_value(
+        common.fact_sales(spark, folder), common.dim_customers(spark, folder), common.RUN_DATE
+    )
+
+
+def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw against reported revenue per order month, by kind of repair."""
+    return reconciliation.revenue_by_repair(common.bronze(spark, folder, "crm_sales_details"))
+
+
+def product_return_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of sales lines later corrected to a lower quantity, per product and month."""
+    landed = common.landing(spark, folder).unionByName(read_table(spark, folder, "landing_returns"))
+    return reconciliation.return_rates(common.silver_sales(spark, folder), deltas.landed_sales(parsed_lines(landed)))
+
+
 # Reference SQL (DuckDB dialect) for the gold tables and reports.
 _GOLD_CTES = _SILVER_CTES + """
 , demo1 AS (
@@ -217,12 +239,10 @@ FROM lines l LEFT JOIN m ON m.line_id = l.line_id AND m.rn = 1
 """
 
 SALES_BY_COUNTRY_YEAR_SQL = _GOLD_CTES + """
-, kc AS (SELECT DISTINCT customer_key, country FROM dim_customers WHERE customer_key IS NOT NULL)
-SELECT CASE WHEN f.customer_key IS NULL THEN 'N/A' ELSE coalesce(kc.country, 'N/A') END AS country,
-       CAST(year(f.order_date) AS INTEGER) AS order_year,
+SELECT coalesce(d.country, 'N/A') AS country, CAST(year(f.order_date) AS INTEGER) AS order_year,
        CAST(sum(f.sales_amount) AS BIGINT) AS revenue, CAST(sum(f.quantity) AS BIGINT) AS units,
        count(DISTINCT f.customer_id) AS customers
-FROM fact_sales f LEFT JOIN kc ON kc.customer_key = f.customer_key
+FROM fact_sales f LEFT JOIN dim_customers d ON d.customer_id = CAST(f.customer_id AS VARCHAR)
 WHERE f.order_date IS NOT NULL GROUP BY 1, 2
 """
 
@@ -253,12 +273,11 @@ _BAND = """CASE WHEN {a} IS NULL THEN 'unknown' WHEN {a} < 20 THEN 'under 20' WH
      WHEN {a} < 40 THEN '30-39' WHEN {a} < 50 THEN '40-49' WHEN {a} < 60 THEN '50-59' ELSE '60+' END"""
 
 AGE_BAND_REVENUE_SQL = _GOLD_CTES + f"""
-, banded AS (SELECT customer_key, {_BAND.format(a=_AGE.format(b='birthdate'))} AS band FROM dim_customers)
+, banded AS (SELECT customer_id, {_BAND.format(a=_AGE.format(b='birthdate'))} AS band FROM dim_customers)
 , cust AS (SELECT band, count(*) AS customers FROM banded GROUP BY band)
-, kb AS (SELECT DISTINCT customer_key, band FROM banded WHERE customer_key IS NOT NULL)
 , rev AS (
-  SELECT coalesce(kb.band, 'unknown') AS band, sum(f.sales_amount) AS revenue
-  FROM fact_sales f LEFT JOIN kb ON kb.customer_key = f.customer_key GROUP BY 1)
+  SELECT coalesce(b.band, 'unknown') AS band, sum(f.sales_amount) AS revenue
+  FROM fact_sales f LEFT JOIN banded b ON b.customer_id = CAST(f.customer_id AS VARCHAR) GROUP BY 1)
 SELECT coalesce(cust.band, rev.band) AS band, CAST(coalesce(customers, 0) AS BIGINT) AS customers,
        CAST(coalesce(revenue, 0) AS BIGINT) AS revenue
 FROM cust FULL OUTER JOIN rev ON cust.band = rev.band
@@ -391,3 +410,66 @@ SELECT category, order_month, orders, units, revenue,
        CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY order_month) AS DOUBLE) AS share
 FROM m
 """
+
+CUSTOMER_LIFETIME_VALUE_SQL = _GOLD_CTES + """
+, c AS (
+  SELECT d.customer_id, count(DISTINCT f.order_number) AS orders, CAST(coalesce(sum(f.sales_amount), 0) AS BIGINT) AS revenue,
+         greatest(DATE '2025-01-01' - min(f.order_date), 365) AS days
+  FROM fact_sales f JOIN dim_customers d ON d.customer_id = CAST(f.customer_id AS VARCHAR)
+  WHERE f.order_number IS NOT NULL AND f.order_date <= DATE '2025-01-01' GROUP BY 1)
+SELECT customer_id, orders, revenue, revenue / orders AS avg_order_value, 365.0::DOUBLE * orders / days AS orders_per_year,
+       (365.0::DOUBLE * orders / days) * (revenue / orders) AS expected_revenue
+FROM c
+"""
+
+GOLD_SUMMARY_SQL = _GOLD_CTES + """
+, k AS (
+  SELECT 'customer_id' AS check_name, CAST(customer_id AS VARCHAR) AS v FROM dim_customers
+  UNION ALL SELECT 'customer_key', customer_key FROM dim_customers
+  UNION ALL SELECT 'product_id', CAST(product_id AS VARCHAR) FROM dim_products
+  UNION ALL SELECT 'product_key', product_key FROM dim_products)
+, g AS (SELECT check_name, v, count(*) AS rows_with FROM k GROUP BY 1, 2)
+, n AS (
+  SELECT check_name, count(*) FILTER (WHERE v IS NULL OR rows_with > 1) AS n FROM g GROUP BY 1
+  UNION ALL SELECT 'sales_without_customer', count(*) FROM fact_sales f WHERE NOT EXISTS (
+    SELECT 1 FROM dim_customers d WHERE d.customer_id = CAST(f.customer_id AS VARCHAR))
+  UNION ALL SELECT 'sales_without_product', count(*) FROM fact_sales f WHERE NOT EXISTS (
+    SELECT 1 FROM dim_products d WHERE d.product_key = f.product_key)
+  UNION ALL SELECT 'row_difference', abs((SELECT count(*) FROM fact_sales) - (SELECT count(*) FROM s_sales))
+  UNION ALL SELECT 'revenue_difference', abs((SELECT coalesce(sum(sales_amount), 0) FROM fact_sales)
+                                             - (SELECT coalesce(sum(sls_sales), 0) FROM s_sales)))
+SELECT check_name, CAST(n AS BIGINT) AS n, n = 0 AS passed FROM n
+"""
+
+REVENUE_RECONCILIATION_SQL = f"""
+WITH raw AS (
+  SELECT *, row_number() OVER (PARTITION BY sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt,
+                               sls_sales, sls_quantity, sls_price) AS copy
+  FROM crm_sales_details)
+, s AS ({SILVER_SALES_SQL.replace("TIMESTAMP '2025-01-01 00:00:00' AS dwh_create_date", "sls_sales AS raw_sales, copy")
+         .replace("FROM crm_sales_details", "FROM raw")})
+, d AS (SELECT *, coalesce(sls_sales, 0) - coalesce(raw_sales, 0) AS diff FROM s)
+SELECT date_trunc('month', sls_order_dt)::DATE AS order_month,
+       CAST(coalesce(sum(raw_sales), 0) AS BIGINT) AS raw_revenue,
+       CAST(coalesce(sum(diff) FILTER (WHERE raw_sales IS NULL), 0) AS BIGINT) AS missing_filled,
+       CAST(coalesce(sum(diff) FILTER (WHERE raw_sales <= 0), 0) AS BIGINT) AS nonpositive_replaced,
+       CAST(coalesce(sum(diff) FILTER (WHERE raw_sales > 0), 0) AS BIGINT) AS mismatch_corrected,
+       CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS revenue,
+       CAST(coalesce(sum(sls_sales) FILTER (WHERE copy > 1), 0) AS BIGINT) AS repeated_revenue
+FROM d GROUP BY 1
+"""
+
+PRODUCT_RETURN_RATES_SQL = _LANDED.replace(
+    "landing_lines", "(SELECT * FROM landing_lines UNION ALL BY NAME SELECT * FROM landing_returns)"
+) + f"""
+, s_sales AS ({SILVER_SALES_SQL})
+, last AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY sls_ord_num, sls_prd_key ORDER BY arrived_at DESC, file_name DESC, line_no DESC) AS rn
+    FROM landed_sales) WHERE rn = 1)
+SELECT s.sls_prd_key AS product_key, date_trunc('month', s.sls_order_dt)::DATE AS order_month, count(*) AS lines,
+       count(*) FILTER (WHERE l.sls_quantity < s.sls_quantity) AS returned_lines,
+       count(*) FILTER (WHERE l.sls_quantity < s.sls_quantity) / count(*) AS return_rate
+FROM s_sales s LEFT JOIN last l ON l.sls_ord_num = s.sls_ord_num AND l.sls_prd_key = s.sls_prd_key
+WHERE s.sls_order_dt IS NOT NULL GROUP BY 1, 2
+"""

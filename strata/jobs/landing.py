@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.jobs import common
 from strata.jobs.silver import _INT_DATE
+from strata.plans.warehouse import Warehouse
 from strata.plans import deltas
 from strata.plans.incremental import LandingLoader
 from strata.session import new_work_dir
@@ -16,14 +18,23 @@ def _parsed(spark: SparkSession, folder: str) -> DataFrame:
     return ld.parsed_lines(common.landing(spark, folder))
 
 
-def ingest_landing_extracts(spark: SparkSession, folder: str) -> DataFrame:
-    """Good landed lines as (kind, file_name, line_no, arrived_at, record)."""
-    return ld.good_records(_parsed(spark, folder))
+def ingest_landing_extracts(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
+    """Write landed lines as typed bronze delta tables, malformed lines apart;
+    the good lines as (kind, file_name, line_no, arrived_at, record)."""
+    parsed = _parsed(spark, folder).withColumn("record", ld.record())
+    keep = ["file_name", "line_no", "arrived_at", "record"]
+    wh = wh or common.new_warehouse(spark)
+    kinds = {"landed_sales": ld.SALES, "landed_customers": ld.CUSTOMER}
+    tables = wh.store("bronze", {name: ld.typed_fields(parsed, kind, keep) for name, kind in kinds.items()})
+    wh.store("ops", {"malformed_lines": ld.malformed_lines(parsed)})
+    good = [tables[name].select(F.lit(kind).alias("kind"), *keep) for name, kind in kinds.items()]
+    return good[0].unionByName(good[1])
 
 
-def quarantine_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_malformed_lines(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
     """Landed lines that do not parse, with the reason."""
-    return ld.malformed_lines(_parsed(spark, folder))
+    result = ld.malformed_lines(_parsed(spark, folder))
+    return common.stored(spark, wh, "ops", "malformed_lines", result)
 
 
 def dedupe_redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,14 +52,16 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     return deltas.late_arrivals(_parsed(spark, folder))
 
 
-def merge_sales_delta(spark: SparkSession, folder: str) -> DataFrame:
+def merge_sales_delta(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
     """Silver sales with landed corrections and new lines merged in."""
-    return deltas.merge_sales(common.silver_sales(spark, folder), deltas.landed_sales(_parsed(spark, folder)))
+    result = deltas.merge_sales(common.silver_sales(spark, folder), deltas.landed_sales(_parsed(spark, folder)))
+    return common.stored(spark, wh, "silver", "merged_sales", result)
 
 
-def upsert_customer_delta(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_customer_delta(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
     """Silver customers with landed profile changes merged in."""
-    return deltas.upsert_customers(common.silver_customers(spark, folder), deltas.landed_customers(_parsed(spark, folder)))
+    result = deltas.upsert_customers(common.silver_customers(spark, folder), deltas.landed_customers(_parsed(spark, folder)))
+    return common.stored(spark, wh, "silver", "merged_customers", result)
 
 
 def customer_change_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,9 +69,10 @@ def customer_change_history(spark: SparkSession, folder: str) -> DataFrame:
     return deltas.customer_history(common.silver_customers(spark, folder), deltas.landed_customers(_parsed(spark, folder)))
 
 
-def incremental_landing_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load new deliveries into a fresh state folder and return the loaded rows."""
-    loader = LandingLoader(spark, new_work_dir(spark, "landing-load"))
+def incremental_landing_load(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Load what earlier runs on ``state_dir`` (a new folder if None) have not
+    loaded yet; all rows loaded so far."""
+    loader = LandingLoader(spark, state_dir or new_work_dir(spark, "landing-load"))
     loader.run(common.landing(spark, folder))
     return loader.records()
 

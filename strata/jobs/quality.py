@@ -13,6 +13,7 @@ from strata.jobs.silver import (
     SILVER_PRODUCTS_SQL,
     SILVER_SALES_SQL,
 )
+from strata.plans.warehouse import Warehouse
 from strata.plans import checks
 
 
@@ -96,9 +97,9 @@ def dq_maintenance_domain(spark: SparkSession, folder: str) -> DataFrame:
     return checks.maintenance_domain(common.silver_categories(spark, folder))
 
 
-def dq_summary(spark: SparkSession, folder: str) -> DataFrame:
+def dq_summary(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
     """Row count and pass flag of each of the eleven violation checks."""
-    return checks.summary(
+    result = checks.summary(
         common.silver_customers(spark, folder),
         common.silver_products(spark, folder),
         common.bronze(spark, folder, "crm_sales_details"),
@@ -107,6 +108,7 @@ def dq_summary(spark: SparkSession, folder: str) -> DataFrame:
         common.silver_categories(spark, folder),
         common.RUN_DATE,
     )
+    return common.stored(spark, wh, "ops", "dq_summary", result)
 
 
 def dq_orphans(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,6 +121,15 @@ def dq_orphans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def dq_gold_summary(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
+    """Keys, links and totals of the star schema: violations and pass flag per check."""
+    result = checks.gold_summary(
+        common.dim_customers(spark, folder), common.dim_products(spark, folder),
+        common.fact_sales(spark, folder), common.silver_sales(spark, folder),
+    )
+    return common.stored(spark, wh, "ops", "dq_gold_summary", result)
+
+
 # Reference SQL (DuckDB dialect) for the checks, over the bronze tables.
 _SILVER_CTES = f"""
 WITH s_customers AS ({SILVER_CUSTOMERS_SQL}),

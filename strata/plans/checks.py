@@ -2,7 +2,7 @@
 
 Violation checks pass when they return no rows; profile checks list values.
 ``summary`` fuses the row-level checks of each table into one aggregate, so
-each table is scanned once however many checks it has.
+checks do not add scans; a repeated-key check adds one for its grouping.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators import quality as q
-from strata.operators.joins import broadcast_if_small
 
 OLDEST_BIRTHDATE = dt.date(1924, 1, 1)
 
@@ -117,6 +116,21 @@ def _count_check(df: DataFrame, name: str, table: str) -> DataFrame:
     )
 
 
+def _sales_checks(sales: DataFrame) -> DataFrame:
+    """Both silver sales checks in one pass: lines are grouped by their
+    inconsistent triple (one group for all consistent lines)."""
+    triple = ["sls_sales", "sls_quantity", "sls_price"]
+    per_triple = sales.groupBy(F.when(q.inconsistent_sales_condition(*triple), F.struct(*triple)).alias("triple")).agg(
+        F.count_if(q.after_any("sls_order_dt", "sls_ship_dt", "sls_due_dt")).alias("late")
+    )
+    totals = per_triple.agg(
+        F.coalesce(F.sum("late"), F.lit(0)).alias("dq_sales_date_order"), F.count("triple").alias("dq_sales_consistency")
+    )
+    return totals.unpivot([], totals.columns, "check_name", "n").select(
+        "check_name", F.lit("crm_sales_details").alias("table_name"), "n"
+    )
+
+
 CHECK_ORDER = [
     "dq_customer_key", "dq_customer_spaces", "dq_product_key", "dq_product_spaces",
     "dq_product_cost", "dq_product_date_order", "dq_raw_due_date", "dq_sales_date_order",
@@ -148,14 +162,7 @@ def summary(
             },
         ),
         _row_checks(bronze_sales, "crm_sales_details", {"dq_raw_due_date": q.invalid_int_date_condition("sls_due_dt")}),
-        _row_checks(sales, "crm_sales_details", {
-            "dq_sales_date_order": q.after_any("sls_order_dt", "sls_ship_dt", "sls_due_dt"),
-        }),
-        _count_check(
-            sales.where(q.inconsistent_sales_condition("sls_sales", "sls_quantity", "sls_price"))
-            .select("sls_sales", "sls_quantity", "sls_price").distinct(),
-            "dq_sales_consistency", "crm_sales_details",
-        ),
+        _sales_checks(sales),
         _count_check(birthdate_range(demographics, as_of), "dq_birthdate_range", "erp_cust_az12"),
         _row_checks(categories, "erp_px_cat_g1v2", {
             "dq_category_spaces": q.untrimmed_condition("cat") | q.untrimmed_condition("subcat")
@@ -172,9 +179,9 @@ def summary(
 def orphans(sales: DataFrame, customers: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Sales lines with an unknown customer or product, and products with an
     unknown category: (kind, ref, source_id).  Each lookup is one row per key."""
-    cust_ids = broadcast_if_small(customers.select(F.col("cst_id").alias("_k")).where(F.col("_k").isNotNull()).distinct())
-    prd_keys = broadcast_if_small(products.select(F.col("prd_key").alias("_k")).where(F.col("_k").isNotNull()).distinct())
-    cat_ids = broadcast_if_small(categories.select(F.col("id").alias("_k")).where(F.col("_k").isNotNull()).distinct())
+    cust_ids = customers.select(F.col("cst_id").alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    prd_keys = products.select(F.col("prd_key").alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    cat_ids = categories.select(F.col("id").alias("_k")).where(F.col("_k").isNotNull()).distinct()
     s = sales.select(
         F.col("sls_cust_id").cast("string").alias("cust_ref"), "sls_prd_key", "sls_ord_num"
     )
@@ -221,3 +228,35 @@ def split_usable_sales(bronze_sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     usable = tagged.where(F.size("reasons") == 0).drop("reasons")
     aside = tagged.where(F.size("reasons") > 0)
     return usable, aside
+
+
+# -- gold -----------------------------------------------------------------------
+def gold_summary(dim_cust: DataFrame, dim_prod: DataFrame, fact: DataFrame, sales: DataFrame) -> DataFrame:
+    """(check_name, n, passed) for the star schema: NULL and repeated dimension
+    keys, sales without a dimension row, and rows or revenue that the fact has
+    lost or gained against silver sales."""
+    keys = [(dim_cust, "customer_id"), (dim_cust, "customer_key"), (dim_prod, "product_id"), (dim_prod, "product_key")]
+    parts = [_count_check(q.key_violations(dim, [key]), key, "").select("check_name", "n") for dim, key in keys]
+
+    # Lines are counted per key first, so a hot key is one row in the join.
+    for name, key, dim, ref in [
+        ("sales_without_customer", F.col("customer_id").cast("string"), dim_cust, "customer_id"),
+        ("sales_without_product", F.col("product_key"), dim_prod, "product_key"),
+    ]:
+        lines = fact.groupBy(key.alias("_ref")).agg(F.count(F.lit(1)).alias("n"))
+        unlinked = lines.join(dim.select(F.col(ref).alias("_ref")), "_ref", "left_anti")
+        parts.append(unlinked.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).select(F.lit(name).alias("check_name"), "n"))
+
+    def totals(df: DataFrame, amount: str, sign: int) -> DataFrame:
+        return df.agg(
+            (sign * F.count(F.lit(1))).alias("row_difference"),
+            (sign * F.coalesce(F.sum(amount), F.lit(0))).alias("revenue_difference"),
+        )
+
+    both = totals(fact, "sales_amount", 1).unionByName(totals(sales, "sls_sales", -1))
+    names = both.columns
+    parts.append(both.agg(*[F.abs(F.sum(c)).alias(c) for c in names]).unpivot([], names, "check_name", "n"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("check_name", F.col("n").cast("bigint").alias("n"), (F.col("n") == 0).alias("passed"))

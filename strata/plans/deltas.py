@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.history import latest_per_key
-from strata.operators.joins import broadcast_if_small
 from strata.plans.silver import customer_cleansing_exprs, sales_cleansing_exprs
 from strata.sources import landing as ld
 
@@ -26,7 +25,7 @@ CUSTOMER_OUT = [
 ARRIVAL = ["arrived_at", "file_name", "line_no"]
 
 
-def _latest_arrival_first() -> list[Column]:
+def latest_arrival_first() -> list[Column]:
     return [F.col("arrived_at").desc_nulls_last(), F.col("file_name").desc_nulls_last(), F.col("line_no").desc_nulls_last()]
 
 
@@ -51,8 +50,8 @@ def merge_sales(base: DataFrame, delta: DataFrame) -> DataFrame:
     latest line for that key (latest arrival, then file name, then line
     number); other base rows stay, repeats included.  Re-applying the same
     delta gives the same table."""
-    latest = latest_per_key(delta, SALES_KEY, _latest_arrival_first()).select(*SALES_OUT)
-    keys = broadcast_if_small(latest.select(*[F.col(k).alias(f"_{k}") for k in SALES_KEY]))
+    latest = latest_per_key(delta, SALES_KEY, latest_arrival_first()).select(*SALES_OUT)
+    keys = latest.select(*[F.col(k).alias(f"_{k}") for k in SALES_KEY])
     cond = None
     for k in SALES_KEY:
         c = base[k].eqNullSafe(keys[f"_{k}"])
@@ -72,7 +71,7 @@ def upsert_customers(base: DataFrame, delta: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("int").alias("line_no"),
     )
     d = delta.select(*CUSTOMER_OUT, F.lit(1).alias("_src"), *ARRIVAL)
-    order = [F.col("cst_create_date").desc_nulls_last(), F.col("_src").desc(), *_latest_arrival_first()]
+    order = [F.col("cst_create_date").desc_nulls_last(), F.col("_src").desc(), *latest_arrival_first()]
     return latest_per_key(b.unionByName(d), ["cst_id"], order).select(*CUSTOMER_OUT)
 
 
@@ -136,7 +135,7 @@ def redelivered_files(landing: DataFrame) -> DataFrame:
         F.min("arrived_at").alias("first_arrived_at"),
         F.max("arrived_at").alias("last_arrived_at"),
     ).where(F.col("deliveries") >= 2)
-    multi = broadcast_if_small(files.select("file_name", "first_arrived_at"))
+    multi = files.select("file_name", "first_arrived_at")
     p = pairs.join(multi, "file_name")
     first_pairs = p.where(F.col("arrived_at") == F.col("first_arrived_at")).select(
         "file_name", "line_no", "line"

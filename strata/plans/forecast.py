@@ -7,6 +7,8 @@ aggregations whatever the size of the underlying fact.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +19,11 @@ def _month_index(c):
     return F.year(c) * 12 + F.month(c)
 
 
-def monthly_revenue_forecast(fact: DataFrame, horizon: int = 12) -> DataFrame:
+def monthly_revenue_forecast(fact: DataFrame, as_of: dt.date, horizon: int = 12) -> DataFrame:
     """Forecast revenue of the ``horizon`` months after the last month with
-    sales: (forecast_month, trend, seasonal, revenue_forecast)."""
-    monthly = sales_trends(fact).select(
+    sales up to ``as_of``: (forecast_month, trend, seasonal, revenue_forecast).
+    Later order dates are typing errors and take no part."""
+    monthly = sales_trends(fact.where(F.col("order_date") <= F.lit(as_of))).select(
         "order_month", F.coalesce(F.col("revenue"), F.lit(0)).cast("double").alias("y")
     ).withColumn("t", _month_index(F.col("order_month")).cast("double"))
     fit = monthly.agg(

@@ -1,9 +1,11 @@
 """Gold star schema: customer and product dimensions and the sales fact.
 
 Joins use natural keys (no global row numbering, which would run in a single
-task).  Lookups are reduced to one row per join key first, so no join can
-multiply fact rows, and are broadcast only after a size check; otherwise the
-join shuffles and adaptive execution splits skewed keys.
+task).  Lookups are grouped to one row per join key first, so no join can
+multiply fact rows, and Spark, which then knows the keys to be unique, drops
+the join from every report that reads none of the lookup's columns.  Spark
+broadcasts lookups by their size in bytes; otherwise the join shuffles and
+adaptive execution splits skewed keys.
 """
 
 from __future__ import annotations
@@ -12,35 +14,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.cleanse import trim_spaces
-from strata.operators.history import latest_per_key
-from strata.operators.joins import broadcast_if_small
 
 NA = "N/A"
 
 
+def _least(*columns: str):
+    """The smallest of a group's rows by ``columns``, NULLs last."""
+    return F.min(F.struct(*[c for name in columns for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]))
+
+
 def one_demographic_per_key(demographics: DataFrame) -> DataFrame:
     """One demographic row per cleansed cid: smallest birth date, then gender."""
-    return latest_per_key(
-        demographics.where(F.col("cid").isNotNull()),
-        ["cid"],
-        [F.col("bdate").asc_nulls_last(), F.col("gen").asc_nulls_last()],
-    ).select(F.col("cid").alias("demo_cid"), "bdate", "gen")
+    keyed = demographics.where(F.col("cid").isNotNull()).groupBy(F.col("cid").alias("demo_cid"))
+    return keyed.agg(_least("bdate", "gen").alias("r")).select("demo_cid", "r.bdate", "r.gen")
 
 
 def one_location_per_key(locations: DataFrame) -> DataFrame:
     """One location row per cleansed cid: smallest country."""
-    return latest_per_key(
-        locations.where(F.col("cid").isNotNull()), ["cid"], [F.col("cntry").asc_nulls_last()]
-    ).select(F.col("cid").alias("loc_cid"), "cntry")
+    keyed = locations.where(F.col("cid").isNotNull()).groupBy(F.col("cid").alias("loc_cid"))
+    return keyed.agg(F.min("cntry").alias("cntry"))
 
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per silver customer, enriched with ERP birth date, gender and
     country matched on the space-trimmed customer key.  CRM gender wins
     unless it is unknown; missing country is 'N/A'."""
-    # One row per key is never more rows than the ERP table itself.
-    demo = broadcast_if_small(one_demographic_per_key(demographics), bound=demographics)
-    loc = broadcast_if_small(one_location_per_key(locations), bound=locations)
+    demo = one_demographic_per_key(demographics)
+    loc = one_location_per_key(locations)
     c = customers.withColumn("_key", trim_spaces("cst_key"))
     j = c.join(demo, c["_key"] == demo["demo_cid"], "left").join(loc, c["_key"] == loc["loc_cid"], "left")
     gender = (
@@ -64,9 +64,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions (open end date) with category attributes;
     an unknown category id gives 'N/A'."""
-    cats = broadcast_if_small(
-        categories.select(F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance"), bound=categories
-    )
+    cats = categories.select(F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance")
     cur = products.where(F.col("prd_end_dt").isNull())
     j = cur.join(cats, cur["cat_id"] == cats["_cat_id"], "left")
     matched = F.col("_cat_id").isNotNull()
@@ -93,25 +91,19 @@ def product_ids_by_key(dim_prod: DataFrame) -> DataFrame:
     )
 
 
-def fact_sales(
-    sales: DataFrame,
-    dim_cust: DataFrame,
-    dim_prod: DataFrame,
-    customer_bound: DataFrame | None = None,
-    product_bound: DataFrame | None = None,
-) -> DataFrame:
+def by_customer_id(dim_cust: DataFrame, column: str) -> DataFrame:
+    """``column`` of the customer dimension per customer id (as ``_cid``)."""
+    keyed = dim_cust.where(F.col("customer_id").isNotNull()).groupBy(F.col("customer_id").alias("_cid"))
+    return keyed.agg(F.min(column).alias(column))
+
+
+def fact_sales(sales: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame) -> DataFrame:
     """One row per silver sales line with its product id and customer key.
 
     Both lookups have one row per key, so the fact keeps silver's row count
-    and revenue exactly; unmatched lines get NULL dimension keys.  The
-    optional bounds are frames with at least as many rows as the customer
-    and product dimensions (such as their source extracts), counted instead
-    of the dimensions to decide on broadcasting."""
-    prod = broadcast_if_small(product_ids_by_key(dim_prod), bound=product_bound)
-    cust = broadcast_if_small(
-        dim_cust.select(F.col("customer_id").alias("_cid"), "customer_key").where(F.col("_cid").isNotNull()),
-        bound=customer_bound,
-    )
+    and revenue exactly; unmatched lines get NULL dimension keys."""
+    prod = product_ids_by_key(dim_prod)
+    cust = by_customer_id(dim_cust, "customer_key")
     s = sales.withColumn("_cust_text", F.col("sls_cust_id").cast("string"))
     j = s.join(prod, s["sls_prd_key"] == prod["_pkey"], "left").join(
         cust, s["_cust_text"] == cust["_cid"], "left"

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.cleanse import trim_spaces
 from strata.operators.components import connected_components
+from strata.plans.gold import NA
 
 
 def identity_edges(customers: DataFrame, birthdates: DataFrame) -> DataFrame:
@@ -45,3 +46,38 @@ def connected_labels(records: DataFrame, edges: DataFrame) -> DataFrame:
 def identity_clusters(customers: DataFrame, dim_cust: DataFrame) -> DataFrame:
     birthdates = dim_cust.select(F.col("customer_id").alias("cst_id"), "birthdate")
     return connected_labels(customers.select("cst_id"), identity_edges(customers, birthdates))
+
+
+def golden_customers(clusters: DataFrame, dim_cust: DataFrame, fact: DataFrame) -> DataFrame:
+    """One record per person: every attribute from the newest profile that knows
+    it (ties: smallest customer id), and the purchases of all their records."""
+    members = dim_cust.join(clusters.withColumnRenamed("cst_id", "customer_id"), "customer_id")
+    newest_first = F.struct(F.col("create_date").isNull(), -F.unix_date("create_date"), F.col("customer_id"))
+
+    def best(column: str):
+        known = F.col(column).isNotNull() & ~F.col(column).cast("string").isin("", NA)
+        return F.min_by(column, F.when(known, newest_first))
+
+    names = ["first_name", "last_name"]
+    codes = ["marital_status", "gender"]
+    people = members.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("members"),
+        *[best(c).alias(c) for c in names],
+        *[F.coalesce(best(c), F.lit(NA)).alias(c) for c in codes],
+        best("birthdate").alias("birthdate"),
+        F.coalesce(best("country"), F.lit(NA)).alias("country"),
+    )
+    # Lines are summed per customer and order first, then per person and order.
+    bought = (
+        fact.groupBy(F.col("customer_id").cast("string").alias("customer_id"), "order_number")
+        .agg(F.sum("sales_amount").alias("revenue"))
+        .join(members.select("customer_id", "cluster_id"), "customer_id")
+        .groupBy("cluster_id", "order_number")
+        .agg(F.sum("revenue").alias("revenue"))
+        .groupBy("cluster_id")
+        .agg(F.count("order_number").alias("orders"), F.sum("revenue").alias("revenue"))
+    )
+    zero = F.lit(0).cast("bigint")
+    return people.join(bought, "cluster_id", "left").select(
+        *people.columns, F.coalesce("orders", zero).alias("orders"), F.coalesce("revenue", zero).alias("revenue")
+    )

@@ -1,7 +1,8 @@
 """Incremental, restartable loading of landed delta files.
 
-Each run loads only deliveries it has not seen before.  A run writes its
-good records to ``records/run=<id>``, its typed bronze delta rows to
+Each run loads only lines it has not seen before, so a delivery that a run
+saw in part is completed by later ones.  A run writes the keys of its lines to
+``lines/run=<id>``, its good records to ``records/run=<id>``, its typed bronze delta rows to
 ``sales/run=<id>`` and ``customers/run=<id>``, and then commits by writing
 the deliveries it handled to ``ledger/run=<id>``.  Records of runs without a
 ledger entry (a run stopped between the two writes) are ignored and their
@@ -17,9 +18,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.joins import broadcast_if_small
 from strata.sources import landing as ld
 
+LINE_KEYS = ["file_name", "arrived_at", "line_no"]
+LINE_SCHEMA = "file_name string, arrived_at timestamp_ntz, line_no int, run string"
 LEDGER_SCHEMA = "file_name string, arrived_at timestamp_ntz, kept boolean, run string"
 RECORD_SCHEMA = "kind string, file_name string, line_no int, arrived_at timestamp_ntz, record string, run string"
 
@@ -32,7 +34,7 @@ class LandingLoader:
         self.state_dir = state_dir.rstrip("/")
         # An empty first entry (written only if missing) lets every later
         # read find the ledger and records folders.
-        for sub, schema in (("ledger", LEDGER_SCHEMA), ("records", RECORD_SCHEMA)):
+        for sub, schema in (("ledger", LEDGER_SCHEMA), ("lines", LINE_SCHEMA), ("records", RECORD_SCHEMA)):
             empty = spark.createDataFrame([], schema).drop("run")
             empty.write.mode("ignore").parquet(f"{self.state_dir}/{sub}/run=init")
         arrival = "file_name string, line_no int, arrived_at timestamp_ntz, "
@@ -50,7 +52,7 @@ class LandingLoader:
 
     def records(self) -> DataFrame:
         """Good records of committed runs: the loaded bronze delta rows."""
-        committed = broadcast_if_small(self.ledger().select("run").distinct())
+        committed = self.ledger().select("run").distinct()
         return (
             self._read("records", RECORD_SCHEMA)
             .join(committed, "run", "left_semi")
@@ -61,38 +63,49 @@ class LandingLoader:
         """Typed bronze delta rows of ``kind`` ('sales' or 'customer') loaded
         by committed runs, with their file, line number and arrival time."""
         sub = "sales" if kind == ld.SALES else "customers"
-        committed = broadcast_if_small(self.ledger().select("run").distinct())
+        committed = self.ledger().select("run").distinct()
         return (
             self.spark.read.parquet(f"{self.state_dir}/{sub}")
             .join(committed, "run", "left_semi")
             .drop("run")
         )
 
-    def plan_run(self, landing: DataFrame) -> DataFrame:
-        """New deliveries of ``landing`` with a flag: kept (the earliest
-        delivery of a file never loaded before) or skipped (a redelivery)."""
-        seen = self.ledger()
-        deliveries = landing.select("file_name", "arrived_at").distinct()
-        new = deliveries.join(broadcast_if_small(seen.select("file_name", "arrived_at")), ["file_name", "arrived_at"], "left_anti")
-        loaded_files = broadcast_if_small(seen.where("kept").select("file_name").distinct())
-        fresh = new.join(loaded_files, "file_name", "left_anti")
-        first = fresh.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at")).withColumn("kept", F.lit(True))
-        return new.join(first, ["file_name", "arrived_at"], "left").select(
-            "file_name", "arrived_at", F.coalesce("kept", F.lit(False)).alias("kept")
+    def new_lines(self, landing: DataFrame) -> DataFrame:
+        """Lines of ``landing`` that no committed run has handled, copies removed."""
+        committed = self.ledger().select("run").distinct()
+        handled = self._read("lines", LINE_SCHEMA).join(committed, "run", "left_semi")
+        return ld.unique_lines(landing).join(handled.select(*LINE_KEYS), LINE_KEYS, "left_anti")
+
+    def plan_run(self, lines: DataFrame) -> DataFrame:
+        """Deliveries of new ``lines`` with a flag: kept (decided by an earlier
+        run, or the earliest delivery of a file never loaded before) or skipped
+        (a redelivery)."""
+        seen = self.ledger().select("file_name", "arrived_at", F.col("kept").alias("was_kept")).distinct()
+        deliveries = lines.select("file_name", "arrived_at").distinct()
+        loaded_files = seen.where("was_kept").select("file_name").distinct()
+        first = (
+            deliveries.join(loaded_files, "file_name", "left_anti")
+            .groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
+            .withColumn("first", F.lit(True))
+        )
+        keys = ["file_name", "arrived_at"]
+        return deliveries.join(seen, keys, "left").join(first, keys, "left").select(
+            *keys, F.coalesce("was_kept", "first", F.lit(False)).alias("kept")
         )
 
     def run(self, landing: DataFrame, stop_before_commit: bool = False) -> str:
-        """Load the new deliveries of ``landing``; return the run id.
+        """Load the new lines of ``landing``; return the run id.
 
         ``stop_before_commit`` ends the run after its records are written and
         before the commit, as a crash at that point would."""
         run = uuid.uuid4().hex[:12]
-        plan = self.plan_run(landing).withColumn("run", F.lit(run))
+        new = self.new_lines(landing)
         plan_path = f"{self.state_dir}/plans/run={run}"
-        plan.write.mode("overwrite").parquet(plan_path)
-        plan = self.spark.read.parquet(plan_path)
-        kept = broadcast_if_small(plan.where("kept").select("file_name", "arrived_at"))
-        lines = ld.unique_lines(landing.join(kept, ["file_name", "arrived_at"], "left_semi"))
+        self.plan_run(new).write.mode("overwrite").parquet(plan_path)
+        plan = self.spark.read.parquet(plan_path).select("file_name", "arrived_at", "kept")
+        new.select(*LINE_KEYS).write.mode("overwrite").parquet(f"{self.state_dir}/lines/run={run}")
+        kept = plan.where("kept").select("file_name", "arrived_at")
+        lines = new.join(kept, ["file_name", "arrived_at"], "left_semi")
         parsed = ld.classify(lines).persist(StorageLevel.MEMORY_AND_DISK)
         ld.good_records(parsed).write.mode("overwrite").parquet(f"{self.state_dir}/records/run={run}")
         for kind, sub in ((ld.SALES, "sales"), (ld.CUSTOMER, "customers")):

@@ -18,46 +18,53 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from strata.operators.iterate import cut_lineage
-from strata.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, row_count_at_most
 
 
 def basket_items(sales: DataFrame) -> DataFrame:
     """Distinct (basket, item) pairs: order number and product code."""
+    return order_items(sales).where(F.col("item").isNotNull())
+
+
+def order_items(sales: DataFrame) -> DataFrame:
+    """As ``basket_items``, with a NULL item for orders that have lines without
+    a product code, so that every order appears."""
     return (
-        sales.where(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
+        sales.where(F.col("sls_ord_num").isNotNull())
         .select(F.col("sls_ord_num").alias("basket"), F.col("sls_prd_key").alias("item"))
         .distinct()
     )
 
 
-def basket_count(sales: DataFrame) -> int:
-    return sales.where(F.col("sls_ord_num").isNotNull()).select("sls_ord_num").distinct().count()
-
-
 def min_basket_count(n_baskets: int, min_share: float) -> int:
     """Smallest basket count a set needs: max(2, ceil(min_share * N))."""
     return max(2, math.ceil(min_share * n_baskets - 1e-9))
 
 
 def frequent_sets(sales: DataFrame, min_share: float) -> tuple[DataFrame, DataFrame, int]:
-    """(frequent itemsets as (items, freq), item basket counts, N).
+    """(frequent itemsets as (items, freq), counts of the frequent items, N).
 
-    Only items in at least the minimum number of baskets enter FP-growth."""
-    pairs = basket_items(sales)
-    n = basket_count(sales)
+    The order items are written once to the shared folder and everything else
+    is derived from them.  Only items in at least the minimum number of
+    baskets enter FP-growth."""
+    items = cut_lineage(order_items(sales))
+    n = items.select("basket").distinct().count()
     min_count = min_basket_count(n, min_share)
-    item_counts = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("n_item"))
-    frequent = broadcast_if_small(item_counts.where(F.col("n_item") >= min_count).select("item"))
-    baskets = pairs.join(frequent, "item", "left_semi").groupBy("basket").agg(F.collect_set("item").alias("items"))
+    pairs = items.where(F.col("item").isNotNull())
+    frequent = cut_lineage(
+        pairs.groupBy("item").agg(F.count(F.lit(1)).alias("n_item")).where(F.col("n_item") >= min_count)
+    )
+    baskets = cut_lineage(
+        pairs.join(frequent.select("item"), "item", "left_semi").groupBy("basket").agg(F.collect_set("item").alias("items"))
+    )
     n_tx = baskets.count()
     if n_tx == 0:
         empty = sales.sparkSession.createDataFrame([], "items array<string>, freq bigint")
-        return empty, item_counts, n
+        return empty, frequent, n
     # FP-growth keeps sets with freq >= ceil(minSupport * n_tx); this support
     # makes that bound exactly min_count.
     support = (min_count - 0.5) / n_tx
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(baskets)
-    return model.freqItemsets, item_counts, n
+    return model.freqItemsets, frequent, n
 
 
 def frequent_itemsets(sales: DataFrame, min_share: float = 0.0005) -> DataFrame:
@@ -76,8 +83,8 @@ def market_basket_pairs(sales: DataFrame, min_share: float = 0.001) -> DataFrame
     pairs = sets.where(F.size("items") == 2).select(
         F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"), F.col("freq").alias("orders")
     )
-    ca = broadcast_if_small(item_counts.select(F.col("item").alias("product_a"), F.col("n_item").alias("n_a")))
-    cb = broadcast_if_small(item_counts.select(F.col("item").alias("product_b"), F.col("n_item").alias("n_b")))
+    ca = item_counts.select(F.col("item").alias("product_a"), F.col("n_item").alias("n_a"))
+    cb = item_counts.select(F.col("item").alias("product_b"), F.col("n_item").alias("n_b"))
     j = pairs.join(ca, "product_a").join(cb, "product_b")
     nn = float(n)
     return j.select(
@@ -115,13 +122,12 @@ def copurchase_rank(
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "product_key string, score double, product_rank int")
-    ship_scores = row_count_at_most(nodes, MAX_BROADCAST_ROWS)
     ranks = nodes.select("item", "deg", "w_total", F.lit(1.0 / n).alias("r"))
     dangling = nodes.where("w_total = 0").count() / n
     while True:
         x = ranks.select("item", F.when(F.col("w_total") > 0, F.col("r") / F.col("w_total")).otherwise(0.0).alias("x"))
         inflow = (
-            bi.join(F.broadcast(x) if ship_scores else x, "item")
+            bi.join(x, "item")
             .withColumn("s", F.sum("x").over(size))
             .groupBy("item")
             .agg(F.sum("s").alias("s_sum"))
@@ -144,9 +150,24 @@ def copurchase_rank(
         ranks = new.drop("r_old")
         if delta is not None and delta < tol:
             break
-    # Scores that differ by less than a billionth of their size are ties.
-    order = Window.orderBy(F.round(F.log("r"), 9).desc())
-    return ranks.select(
-        F.col("item").alias("product_key"), F.col("r").alias("score"),
-        F.rank().over(order).cast("int").alias("product_rank"),
+    return _ranked(ranks.select(F.col("item").alias("product_key"), F.col("r").alias("score")))
+
+
+def _ranked(scores: DataFrame) -> DataFrame:
+    """Add ``product_rank``: one more than the number of products with a higher
+    score.  Scores that differ by less than a billionth of their size are ties.
+
+    Products are counted per score, then per coarse step of the score; only the
+    steps, a few thousand however many products there are, are ordered in one
+    task."""
+    level = F.round(F.log("score"), 9)
+    levels = scores.groupBy(level.alias("level"), F.floor(level * 100).alias("step")).agg(F.count(F.lit(1)).alias("n"))
+    above = Window.rowsBetween(Window.unboundedPreceding, -1)
+    steps = levels.groupBy("step").agg(F.sum("n").alias("n")).select(
+        "step", F.coalesce(F.sum("n").over(above.orderBy(F.col("step").desc())), F.lit(0)).alias("before")
+    )
+    within = F.coalesce(F.sum("n").over(above.partitionBy("step").orderBy(F.col("level").desc())), F.lit(0))
+    starts = levels.select("step", "level", within.alias("within")).join(steps, "step").select(
+        "level", (F.col("before") + F.col("within") + 1).cast("int").alias("product_rank")
     )
+    return scores.withColumn("level", level).join(starts, "level").select("product_key", "score", "product_rank")

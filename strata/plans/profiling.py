@@ -191,13 +191,13 @@ def repair_counts(bronze: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
         F.count_if(changed(normalize_country("cntry"), F.col("cntry"))).alias("loc_country_changed")
     )
 
-    rules = [
-        (c1, "cust_null_id"), (superseded, "cust_superseded"), (c2, "cust_name_trimmed"),
-        (p2, "prd_cost_defaulted"), (p2, "prd_end_changed"),
-        (s2, "sales_date_nulled"), (s2, "sales_amount_repaired"), (s2, "sales_price_repaired"),
-        (d2, "demo_prefix_stripped"), (d2, "demo_bdate_nulled"), (l2, "loc_country_changed"),
+    parts = [
+        df.select(*rules).unpivot([], rules, "rule_name", "n").select("rule_name", F.col("n").cast("bigint").alias("n"))
+        for df, rules in [
+            (c1, ["cust_null_id"]), (superseded, ["cust_superseded"]), (c2, ["cust_name_trimmed"]),
+            (p2, p2.columns), (s2, s2.columns), (d2, d2.columns), (l2, l2.columns),
+        ]
     ]
-    parts = [df.select(F.lit(r).alias("rule_name"), F.col(r).cast("bigint").alias("n")) for df, r in rules]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.cleanse import trim_spaces
 from strata.operators.history import latest_per_key, previous_value
-from strata.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, row_count_at_most
+from strata.plans.gold import by_customer_id
 
 NA = "N/A"
 
@@ -113,18 +113,20 @@ def age_band(age: Column) -> Column:
 
 
 def age_band_revenue(fact: DataFrame, dim_cust: DataFrame, as_of: dt.date) -> DataFrame:
-    """Customers and revenue per age band on ``as_of``.  Revenue is
-    pre-aggregated per customer key before it meets the dimension."""
-    banded = dim_cust.select("customer_key", age_band(completed_years(F.col("birthdate"), as_of)).alias("band"))
+    """Customers and revenue per age band on ``as_of``.  A line belongs to the
+    band of its customer id; lines are summed per customer before they meet
+    the dimension, so a heavy buyer is one row in the join."""
+    banded = dim_cust.withColumn("band", age_band(completed_years(F.col("birthdate"), as_of)))
     customers = banded.groupBy("band").agg(F.count(F.lit(1)).alias("customers"))
-    key_band = banded.where(F.col("customer_key").isNotNull()).select(F.col("customer_key").alias("_key"), "band").distinct()
-    per_key = fact.groupBy("customer_key").agg(F.sum("sales_amount").alias("revenue"))
-    j = per_key.join(broadcast_if_small(key_band), per_key["customer_key"] == key_band["_key"], "left")
-    revenue = j.select(F.coalesce(F.col("band"), F.lit(UNKNOWN_BAND)).alias("band"), "revenue").groupBy("band").agg(
-        F.sum("revenue").alias("revenue")
+    per_customer = fact.groupBy(F.col("customer_id").cast("string").alias("_cid")).agg(
+        F.sum("sales_amount").alias("revenue")
     )
-    out = customers.join(revenue, "band", "full")
-    return out.select(
+    revenue = (
+        per_customer.join(by_customer_id(banded, "band"), "_cid", "left")
+        .groupBy(F.coalesce("band", F.lit(UNKNOWN_BAND)).alias("band"))
+        .agg(F.sum("revenue").alias("revenue"))
+    )
+    return customers.join(revenue, "band", "full").select(
         "band",
         F.coalesce(F.col("customers"), F.lit(0)).cast("bigint").alias("customers"),
         F.coalesce(F.col("revenue"), F.lit(0)).cast("bigint").alias("revenue"),
@@ -132,27 +134,53 @@ def age_band_revenue(fact: DataFrame, dim_cust: DataFrame, as_of: dt.date) -> Da
 
 
 def sales_by_country_year(fact: DataFrame, dim_cust: DataFrame) -> DataFrame:
-    """Revenue, units and distinct buyers per customer country and order year."""
-    key_country = broadcast_if_small(
-        dim_cust.where(F.col("customer_key").isNotNull())
-        .select(F.col("customer_key").alias("_key"), "country")
-        .distinct()
-    )
-    f = fact.where(F.col("order_date").isNotNull()).select(
-        "customer_key", "customer_id", F.year("order_date").alias("order_year"), "sales_amount", "quantity"
+    """Revenue, units and distinct buyers per customer country and order year.
+
+    Lines are summed per (customer, year) before they meet the dimension, so
+    distinct buyers are a plain count and a heavy buyer is one row a year."""
+    per_buyer = (
+        fact.where(F.col("order_date").isNotNull())
+        .groupBy(F.col("customer_id").cast("string").alias("_cid"), F.year("order_date").alias("order_year"))
+        .agg(F.sum("sales_amount").alias("revenue"), F.sum("quantity").alias("units"))
     )
-    j = f.join(key_country, f["customer_key"] == key_country["_key"], "left")
     return (
-        j.withColumn("country", F.when(F.col("customer_key").isNull(), F.lit(NA)).otherwise(F.coalesce("country", F.lit(NA))))
-        .groupBy("country", "order_year")
+        per_buyer.join(by_customer_id(dim_cust, "country"), "_cid", "left")
+        .groupBy(F.coalesce("country", F.lit(NA)).alias("country"), "order_year")
         .agg(
-            F.sum("sales_amount").cast("bigint").alias("revenue"),
-            F.sum("quantity").cast("bigint").alias("units"),
-            F.count_distinct("customer_id").alias("customers"),
+            F.sum("revenue").cast("bigint").alias("revenue"),
+            F.sum("units").cast("bigint").alias("units"),
+            F.count("_cid").alias("customers"),
         )
     )
 
 
+def customer_lifetime_value(fact: DataFrame, dim_cust: DataFrame, as_of: dt.date) -> DataFrame:
+    """Revenue to expect from each known buyer in the year after ``as_of``:
+    orders a year since the first order (counted over at least one year) times
+    the average order value."""
+    known = by_customer_id(dim_cust, "customer_key").select(F.col("_cid").alias("customer_id"))
+    orders = (
+        fact.where(F.col("order_number").isNotNull() & (F.col("order_date") <= F.lit(as_of)))
+        .groupBy(F.col("customer_id").cast("string").alias("customer_id"), "order_number")
+        .agg(_sum0("sales_amount").alias("revenue"), F.min("order_date").alias("first_date"))
+    )
+    per_customer = (
+        orders.groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("revenue").cast("bigint").alias("revenue"),
+            F.greatest(F.datediff(F.lit(as_of), F.min("first_date")), F.lit(365)).alias("days"),
+        )
+        .join(known, "customer_id", "left_semi")
+    )
+    value = F.col("revenue").cast("double") / F.col("orders")
+    rate = 365.0 * F.col("orders") / F.col("days")
+    return per_customer.select(
+        "customer_id", "orders", "revenue", value.alias("avg_order_value"),
+        rate.alias("orders_per_year"), (rate * value).alias("expected_revenue"),
+    )
+
+
 # -- per product -------------------------------------------------------------
 def product_attributes(dim_prod: DataFrame) -> DataFrame:
     """One dimension row per (product id, product key): the pair a fact line
@@ -167,7 +195,7 @@ def product_attributes(dim_prod: DataFrame) -> DataFrame:
 
 
 def _with_category(fact: DataFrame, dim_prod: DataFrame) -> DataFrame:
-    attrs = broadcast_if_small(product_attributes(dim_prod))
+    attrs = product_attributes(dim_prod)
     j = fact.join(
         attrs, (fact["product_id"] == attrs["_pid"]) & (fact["product_key"] == attrs["_pkey"]), "left"
     )
@@ -183,7 +211,7 @@ def product_performance(fact: DataFrame, dim_prod: DataFrame) -> DataFrame:
         F.sum("sales_amount").cast("bigint").alias("revenue"),
         F.count_distinct("customer_id").alias("customers"),
     )
-    attrs = broadcast_if_small(product_attributes(dim_prod))
+    attrs = product_attributes(dim_prod)
     j = per_product.join(
         attrs, (per_product["product_id"] == attrs["_pid"]) & (per_product["product_key"] == attrs["_pkey"]), "left"
     )
@@ -216,18 +244,22 @@ def category_revenue_share(fact: DataFrame, dim_prod: DataFrame) -> DataFrame:
 
 def product_report(dim_prod: DataFrame, fact: DataFrame) -> DataFrame:
     """One row per current product with volume, buyers and average price.
-    Lines belong to products by product id."""
-    per_id = (
-        fact.where(F.col("product_id").isNotNull())
-        .groupBy(F.col("product_id").alias("_pid"))
-        .agg(
-            F.count_distinct("order_number").alias("orders"),
-            F.sum("quantity").alias("units"),
-            F.sum("sales_amount").alias("revenue"),
-            F.count_distinct(F.when(F.col("customer_id") != -1, F.col("customer_id"))).alias("customers"),
-            F.min("order_date").alias("first_sale_date"),
-            F.max("order_date").alias("last_sale_date"),
-        )
+    Lines belong to products by product id.
+
+    Orders and buyers are counted from one rollup each, so no line is copied
+    for a second distinct count."""
+    lines = fact.where(F.col("product_id").isNotNull())
+    volume = _order_rollup(per_order(lines, "product_id"), "product_id")
+    buyers = (
+        lines.where(F.col("customer_id") != -1)
+        .select("product_id", "customer_id")
+        .distinct()
+        .groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+    per_id = volume.join(buyers, "product_id", "left").select(
+        F.col("product_id").alias("_pid"), "orders", "units", "revenue", "customers",
+        F.col("first_order_date").alias("first_sale_date"), F.col("last_order_date").alias("last_sale_date"),
     )
     j = dim_prod.join(per_id, dim_prod["product_id"] == per_id["_pid"], "left")
     units = F.coalesce(F.col("units"), F.lit(0)).cast("bigint")
@@ -269,46 +301,30 @@ def product_yoy_change(fact: DataFrame) -> DataFrame:
 
 def product_cost_at_sale(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each sales line with the cost of the product version valid on its order
-    date (latest start, then largest id, among matching versions) and margin.
-
-    When the version table is proven small, each product key's versions are
-    shipped to every task as one array and the valid version is picked per
-    line with array functions, so sales lines are never shuffled.  Otherwise
-    versions are joined on the product key and the winner is picked per line
-    with ``max_by`` keyed by a per-line id, which spreads evenly however
-    skewed the product is."""
-    versions = products.where(F.col("prd_key").isNotNull()).select(
-        F.col("prd_key").alias("_vkey"),
-        F.struct(
-            F.col("prd_start_dt").alias("start"), F.col("prd_id").alias("id"),
-            F.col("prd_end_dt").alias("end"), F.col("prd_cost").alias("cost"),
-        ).alias("v"),
+    date (latest start, then largest id, then cost, among matching versions)
+    and margin.
+
+    The versions of a product code travel as one array, and the valid one is
+    picked per line with array functions: a line meets its product once,
+    however many versions there are."""
+    versions = (
+        products.where(F.col("prd_key").isNotNull())
+        .groupBy(F.col("prd_key").alias("_vkey"))
+        .agg(
+            F.collect_set(
+                F.struct(
+                    F.col("prd_start_dt").alias("start"), F.col("prd_id").alias("id"),
+                    F.col("prd_end_dt").alias("end"), F.col("prd_cost").alias("cost"),
+                )
+            ).alias("versions")
+        )
     )
     d = F.col("sls_order_dt")
-    if row_count_at_most(products, MAX_BROADCAST_ROWS):
-        per_key = versions.groupBy("_vkey").agg(F.collect_list("v").alias("versions"))
-        j = sales.join(F.broadcast(per_key), sales["sls_prd_key"] == per_key["_vkey"], "left")
-        valid = F.filter(
-            F.coalesce(F.col("versions"), F.array().cast("array<struct<start:date,id:bigint,end:date,cost:int>>")),
-            lambda v: (v["start"] <= d) & (v["end"].isNull() | (v["end"] >= d)),
-        )
-        # Structs compare field by field: latest start, then largest id.
-        unit_cost = F.array_max(valid)["cost"]
-        picked = j.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity", unit_cost.alias("unit_cost"))
-    else:
-        lines = sales.select(
-            F.monotonically_increasing_id().alias("_line"),
-            "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity",
-        )
-        cond = (
-            (F.col("sls_prd_key") == F.col("_vkey"))
-            & (F.col("v.start") <= d)
-            & (F.col("v.end").isNull() | (F.col("v.end") >= d))
-        )
-        j = lines.join(versions, cond, "left")
-        picked = j.groupBy("_line", "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity").agg(
-            F.max_by(F.col("v.cost"), F.when(F.col("_vkey").isNotNull(), F.struct("v.start", "v.id"))).alias("unit_cost")
-        )
+    j = sales.join(versions, sales["sls_prd_key"] == versions["_vkey"], "left")
+    valid = F.filter("versions", lambda v: (v["start"] <= d) & (v["end"].isNull() | (v["end"] >= d)))
+    # Structs compare field by field: latest start, then largest id.
+    unit_cost = F.array_max(valid)["cost"]
+    picked = j.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity", unit_cost.alias("unit_cost"))
     return picked.select(
         "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity",
         F.col("unit_cost").cast("int").alias("unit_cost"),

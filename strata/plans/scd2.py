@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.iterate import cut_lineage
-from strata.operators.joins import broadcast_if_small
 
 
 def _same(cols: Sequence[str], left: str, right: str):
@@ -46,13 +45,10 @@ def scd2_merge(
         return opened
     history = dim.where(~F.col("is_current"))
     current = dim.where(F.col("is_current")).alias("c")
-    s = broadcast_if_small(snap).alias("s")
+    s = snap.withColumn("_sent", F.lit(True)).alias("s")
     key_match = _same(keys, "c", "s")
     j = current.join(s, key_match, "left")
-    matched = F.col(f"s.{keys[0]}").isNotNull() if len(keys) == 1 else F.lit(True)
-    for k in keys:
-        matched = matched & F.col(f"s.{k}").isNotNull()
-    unchanged = matched & _same(attrs, "c", "s")
+    unchanged = F.col("s._sent").isNotNull() & _same(attrs, "c", "s")
     kept = j.where(unchanged).select("c.*")
     closed = j.where(~unchanged).select(
         *[F.col(f"c.{c}") for c in [sk, *keys, *attrs, "valid_from"]],
@@ -65,7 +61,7 @@ def scd2_merge(
 
 
 def _anti(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    r = broadcast_if_small(right.select(*[F.col(k).alias(f"_r_{k}") for k in keys]))
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys])
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(r[f"_r_{k}"])

@@ -114,6 +114,12 @@ class Warehouse:
             )
         return n
 
+    def store(self, layer: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace ``tables`` as one logged run; return them as written."""
+        self.create_layers()
+        self.run_steps(layer, [(name, lambda df=df: df) for name, df in tables.items()], new_run_id())
+        return {name: self.table(layer, name) for name in tables}
+
     # -- load log ----------------------------------------------------------
     def _log_path(self) -> str:
         return f"{self.root}/ops/load_log"
@@ -136,16 +142,20 @@ class Warehouse:
             return self.spark.createDataFrame([], LOG_SCHEMA)
         return self.table("ops", "load_log")
 
-    def unfinished_run(self, layer: str, tables: Sequence[str]) -> tuple[str, set[str]] | None:
+    def unfinished_run(self, layer: str, tables: Sequence[str], source: str) -> tuple[str, set[str]] | None:
         """The latest run of ``layer`` if it did not write all of ``tables``
-        (it failed or was stopped): (run_id, tables already written in it).
+        (it failed or was stopped) and no load of the layer ``source`` came after
+        it began: (run_id, tables already written in it).
         Reads only the small log table."""
         log = self.load_log().where(F.col("layer") == layer)
-        latest = log.groupBy("run_id").agg(F.max("started_at").alias("t"))
+        latest = log.groupBy("run_id").agg(F.max("started_at").alias("t"), F.min("started_at").alias("began"))
         row = latest.orderBy(F.col("t").desc(), F.col("run_id").desc()).limit(1).collect()
         if not row:
             return None
         run_id = row[0]["run_id"]
+        newer = (F.col("layer") == source) & (F.col("started_at") > F.lit(str(row[0]["began"])).cast("timestamp_ntz"))
+        if self.load_log().where(newer).limit(1).count():
+            return None
         done = {
             r["table_name"]
             for r in log.where((F.col("run_id") == run_id) & (F.col("status") == "ok"))

@@ -7,6 +7,8 @@ readers declare the schema up front; nothing is inferred.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +47,7 @@ def read_extract_csv(
     Columns bind by position (the header line is skipped, whatever its text);
     fields split on commas with no quoting, so quotes stay as data; padding is
     kept; empty fields become NULL.  With ``max_errors == 0`` the first
-    malformed line fails the read.  Otherwise malformed lines are read
+    malformed line fails the read, whatever columns the caller uses.  Otherwise malformed lines are read
     permissively and the read fails only when more than ``max_errors`` occur;
     callers that need the rejected lines use ``read_extract_csv_with_rejects``.
     """
@@ -62,7 +64,9 @@ def read_extract_csv(
         .option("timestampFormat", "yyyy-MM-dd[ HH:mm:ss[.SSS]]")
     )
     if max_errors == 0:
-        return reader.option("mode", "FAILFAST").csv(path)
+        # Spark parses only the columns it needs; observing all makes it need all.
+        every_column = F.count(F.struct(*schema.names)).alias("lines")
+        return reader.option("mode", "FAILFAST").csv(path).observe(f"read-{uuid.uuid4().hex}", every_column)
     good, rejects = read_extract_csv_with_rejects(spark, path, schema)
     n_bad = rejects.count()
     if n_bad > max_errors:

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType
 
-from strata.operators.joins import broadcast_if_small
 from strata.schemas import BRONZE
 
 SALES = "sales"
@@ -55,11 +54,8 @@ def first_deliveries(landing: DataFrame) -> DataFrame:
 
 
 def kept_lines(landing: DataFrame) -> DataFrame:
-    """Lines of each file's earliest delivery, copies removed.
-
-    The per-file earliest arrival is one row per file, so it is broadcast
-    after a size check; lines of a large file are never gathered by key."""
-    first = broadcast_if_small(first_deliveries(landing))
+    """Lines of each file's earliest delivery, copies removed."""
+    first = first_deliveries(landing)
     return unique_lines(landing.join(first, ["file_name", "arrived_at"], "left_semi"))
 
 
@@ -114,12 +110,17 @@ def parsed_lines(landing: DataFrame) -> DataFrame:
     return classify(kept_lines(landing))
 
 
+def record() -> Column:
+    """The fields of a parsed line joined by '|', NULL shown empty."""
+    return F.array_join(F.col("fields"), "|")
+
+
 def good_records(parsed: DataFrame) -> DataFrame:
     """Good lines as (kind, file_name, line_no, arrived_at, record); ``record``
     is the fields joined by '|' with NULL shown empty."""
     return parsed.where(F.col("status") == "good").select(
         "kind", "file_name", "line_no", "arrived_at",
-        F.array_join(F.col("fields"), "|").alias("record"),
+        record().alias("record"),
     )
 
 

@@ -9,8 +9,7 @@ State read by a batch is only what earlier batches committed:
 * ``deliveries``  every (file_name, arrived_at) seen, flagged kept when it was
   its file's earliest delivery; redeliveries add nothing.
 * ``sales``       good sales lines cleansed by the silver rules.
-* ``customers``   changelog of good customer lines; the live table is its
-  latest profile per id.
+* ``customers``   the live table: latest profile per id up to each batch.
 * ``quarantine``  malformed lines of kept deliveries.
 * ``daily``       per-batch partial (order_day, lines, revenue, dropped_late)
   with a lateness limit; ``watermark`` holds the latest order date seen.
@@ -29,7 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 from strata.operators.history import latest_per_key
-from strata.operators.joins import broadcast_if_small
 from strata.plans.deltas import ARRIVAL, CUSTOMER_OUT, SALES_OUT, landed_customers, landed_sales
 from strata.sources import landing as ld
 
@@ -57,6 +55,8 @@ DAILY_SCHEMA = "order_day date, lines bigint, revenue bigint, dropped_late bigin
 WATERMARK_SCHEMA = "max_order_dt date"
 ARRIVALS_SCHEMA = "arrival_hour timestamp_ntz, deliveries bigint, data_lines bigint, bad_lines bigint, redeliveries bigint"
 
+NEWEST_PROFILE = ["cst_create_date", "arrived_at", "file_name", "line_no"]
+
 LINE_KEYS = ["file_name", "arrived_at", "line_no"]
 
 TABLES = {
@@ -101,6 +101,14 @@ class LandingStreamSink:
             df = df.where(F.col("batch") < before)
         return df.drop("batch")
 
+    def _live(self, before: int | None = None) -> DataFrame:
+        """The live customers as the last batch (before ``before``) left them."""
+        batches = self.spark.read.schema(CUSTOMER_SCHEMA + ", batch long").parquet(f"{self.state_dir}/customers")
+        if before is not None:
+            batches = batches.where(F.col("batch") < before)
+        last = batches.agg(F.max("batch")).first()[0]
+        return batches.where(F.col("batch") == F.lit(last)).drop("batch")
+
     def _write(self, name: str, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.state_dir}/{name}/batch={batch_id}")
 
@@ -121,7 +129,7 @@ class LandingStreamSink:
         earlier = seen.groupBy("file_name").agg(F.min("arrived_at").alias("seen_first"))
         first_here = new.groupBy("file_name").agg(F.min("arrived_at").alias("batch_first"))
         deliveries = (
-            new.join(broadcast_if_small(earlier), "file_name", "left")
+            new.join(earlier, "file_name", "left")
             .join(first_here, "file_name")
             .select(
                 "file_name", "arrived_at",
@@ -137,7 +145,9 @@ class LandingStreamSink:
 
         sales = landed_sales(parsed)
         self._write("sales", sales.select(*ARRIVAL, *SALES_OUT), batch_id)
-        self._write("customers", landed_customers(parsed).select(*ARRIVAL, *CUSTOMER_OUT), batch_id)
+        changes = landed_customers(parsed).select(*ARRIVAL, *CUSTOMER_OUT)
+        live = self._live(before=batch_id).select(*changes.columns).unionByName(changes)
+        self._write("customers", latest_per_key(live, ["cst_id"], [F.col(c).desc_nulls_last() for c in NEWEST_PROFILE]), batch_id)
         self._write("quarantine", ld.malformed_lines(parsed), batch_id)
         self._daily(sales, batch_id)
         self._arrivals(lines, deliveries, parsed, batch_id)
@@ -154,7 +164,7 @@ class LandingStreamSink:
         )
         prev = F.greatest(F.col("batch_prev"), F.lit(prior)) if prior is not None else F.col("batch_prev")
         marks = marks.select("arrived_at", "file_name", "d_max", F.date_sub(prev, self.lateness_days).alias("mark"))
-        j = dated.join(broadcast_if_small(marks.select("arrived_at", "file_name", "mark")), ["arrived_at", "file_name"])
+        j = dated.join(marks.select("arrived_at", "file_name", "mark"), ["arrived_at", "file_name"])
         late = F.coalesce(F.col("sls_order_dt") < F.col("mark"), F.lit(False))
         daily = j.groupBy(F.col("sls_order_dt").alias("order_day")).agg(
             F.count_if(~late).alias("lines"),
@@ -189,11 +199,7 @@ class LandingStreamSink:
         return self.table("sales").select("file_name", "line_no", *SALES_OUT)
 
     def live_customers(self) -> DataFrame:
-        order = [
-            F.col("cst_create_date").desc_nulls_last(), F.col("arrived_at").desc_nulls_last(),
-            F.col("file_name").desc_nulls_last(), F.col("line_no").desc_nulls_last(),
-        ]
-        return latest_per_key(self.table("customers"), ["cst_id"], order).select(*CUSTOMER_OUT)
+        return self._live().select(*CUSTOMER_OUT)
 
     def daily_revenue(self) -> DataFrame:
         return self.table("daily").groupBy("order_day").agg(

@@ -24,7 +24,7 @@ def spark():
     # Work files of the library go below spark.checkpoint.dir; tests use a
     # fresh scratch folder when the session does not name one.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="strata-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="strata-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_rows, duck
-from strata.jobs import gold
+from strata.jobs import gold, quality
 
 CASES = [
     (gold.dim_customers, gold.DIM_CUSTOMERS_SQL),
@@ -28,6 +28,10 @@ CASES = [
     (gold.customer_report, gold.CUSTOMER_REPORT_SQL),
     (gold.product_report, gold.PRODUCT_REPORT_SQL),
     (gold.category_monthly_revenue, gold.CATEGORY_MONTHLY_REVENUE_SQL),
+    (gold.customer_lifetime_value, gold.CUSTOMER_LIFETIME_VALUE_SQL),
+    (gold.product_return_rates, gold.PRODUCT_RETURN_RATES_SQL),
+    (gold.revenue_reconciliation, gold.REVENUE_RECONCILIATION_SQL),
+    (quality.dq_gold_summary, gold.GOLD_SUMMARY_SQL),
 ]
 
 

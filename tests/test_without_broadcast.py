@@ -4,8 +4,6 @@ import pytest
 
 from compare import assert_same_rows, duck
 from strata.jobs import gold, quality
-from strata.operators import joins
-from strata.plans import mining, reports
 
 CASES = [
     (gold.dim_customers, gold.DIM_CUSTOMERS_SQL),
@@ -18,9 +16,7 @@ CASES = [
 
 
 @pytest.fixture
-def no_broadcast(spark, monkeypatch):
-    for module in (joins, reports, mining):
-        monkeypatch.setattr(module, "row_count_at_most", lambda df, max_rows: False, raising=False)
+def no_broadcast(spark):
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
