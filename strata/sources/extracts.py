@@ -65,8 +65,8 @@ def read_extract_csv(
     )
     if max_errors == 0:
         # Spark parses only the columns it needs; observing all makes it need all.
-        every_column = F.count(F.struct(*schema.names)).alias("lines")
-        return reader.option("mode", "FAILFAST").csv(path).observe(f"read-{uuid.uuid4().hex}", every_column)
+        every_column = [F.count(name).alias(name) for name in schema.names]
+        return reader.option("mode", "FAILFAST").csv(path).observe(f"read-{uuid.uuid4().hex}", *every_column)
     good, rejects = read_extract_csv_with_rejects(spark, path, schema)
     n_bad = rejects.count()
     if n_bad > max_errors:
