@@ -1,10 +1,11 @@
 """Benchmark passages in documents, found by latent semantic retrieval.
 
-Benchmark items become TF-IDF vectors, weighted by how many of all documents
-have a term.  A randomised singular value decomposition gives the space that
+Benchmark items are cut into passages as long as those of documents, so that a long
+item is found as well as a short one.  The passages become TF-IDF vectors, weighted by
+how many of all documents have a term.  A randomised singular value decomposition gives the space that
 these vectors span.  Every passage of every document is projected into it and
-compared with all items by cosine.  What comes close is read word by word: the
-longest common subsequence tells how much of an item is there, also if words were
+compared with all of these by cosine.  What comes close is read word by word: the
+longest common subsequence tells how much of the whole item is there, also if words were
 changed or left out, and a weaker overlap counts if the item's last words, its
 answer, are there as they stand.
 """
@@ -29,13 +30,15 @@ RANK, SPARE = 128, 16
 #: Half a passage, in words; passages overlap by half.
 HALF = 16
 COSINE = 0.45
-#: A passage also has this share of the item's weight: one shared rare word is not enough.
+#: A passage also has this share of the weight of the item's passage: one shared rare word is not enough.
 WEIGHT = 0.3
 OVERLAP, WITH_ANSWER, ANSWER_WORDS = 0.8, 0.6, 6
-#: The rarest terms of an item stand for it: half of them, this many at least.
+#: The rarest terms of an item's passage stand for it: half of them, this many at least.
 TERMS = 8
-#: Items that one pass over the documents compares; bounds what tasks are sent to some 50 MB.
-ITEMS = 2000
+#: Passages of items that one pass over the documents compares; bounds what tasks are sent to some 50 MB.
+ITEM_PASSAGES = 2000
+#: A run of letters and digits, as the separators ``MARKS`` leave it.
+ITEM_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 PLACES = 1 << 18
 
 
@@ -62,6 +65,12 @@ def _item_words(items: pa.Table) -> list[np.ndarray]:
     return [words.hashes[a:b] for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
 
 
+def _item_passages(length: int) -> list[int]:
+    """First words of an item's passages, which overlap by half; the last ends with the item."""
+    last = max(0, length - 2 * HALF)
+    return [*range(0, last, HALF), last]
+
+
 def document_frequencies(documents: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, int]:
     """How many of all documents have each term, and how many documents there are."""
 
@@ -138,11 +147,14 @@ class Retriever:
     items: list[np.ndarray]
     vocabulary: Vocabulary
     latent: np.ndarray
+    #: For each passage of an item, the item's position in ``items``, and the passage's vector.
+    item_of: np.ndarray
     vectors: np.ndarray
 
     def __post_init__(self) -> None:
-        self.terms = [self.vocabulary.find(item) for item in self.items]
-        own = [self.latent[term].sum(axis=0) @ vector for (_, term), vector in zip(self.terms, self.vectors, strict=True)]
+        self.rare = [self.vocabulary.find(item)[0] for item in self.items]
+        parts = [item[k : k + 2 * HALF] for item in self.items for k in _item_passages(len(item))]
+        own = [self.latent[self.vocabulary.find(part)[1]].sum(axis=0) @ vector for part, vector in zip(parts, self.vectors, strict=True)]
         self.least = WEIGHT * np.array(own, dtype=np.float32)
 
     def passages(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -162,32 +174,42 @@ class Retriever:
             length = np.linalg.norm(sums, axis=1, keepdims=True)
             along = sums[: 1 << 14] @ self.vectors.T
             close = (along > COSINE * length[: 1 << 14]) & (along > self.least)
-            for row, item in zip(*np.nonzero(close), strict=True):
+            for row, part in zip(*np.nonzero(close), strict=True):
                 document = int(owner[first[k + row]])
-                yield document, int(bounds[document] + (numbers[k + row] - begins[document]) * HALF), int(item)
-
-    def confirm(self, words: np.ndarray, start: int, number: int) -> tuple[float, bool]:
-        """Share of the item around a passage, and whether its answer is there."""
-        item, rare = self.items[number], self.terms[number][0]
-        low = max(0, start - len(item))
-        text = words[low : start + 2 * HALF + len(item)]
-        same = np.nonzero(text[:, None] == item[rare])
+                yield document, int(bounds[document] + (numbers[k + row] - begins[document]) * HALF), int(self.item_of[part])
+
+    def place(self, words: np.ndarray, start: int, number: int) -> int | None:
+        """Where the item would begin, by the rare words that it shares with the text around a passage."""
+        item, rare = self.items[number], self.rare[number]
+        around = min(len(item), 4 * HALF)
+        low = max(0, start - around)
+        same = np.nonzero(words[low : start + 2 * HALF + around, None] == item[rare])
         if not len(same[0]):
-            return 0.0, False
+            return None
         shifts, votes = np.unique(same[0] - rare[same[1]], return_counts=True)
-        shift, slack = int(shifts[votes.argmax()]), len(item) // 8 + 1
-        text = text[max(0, shift - slack) : shift + len(item) + slack]
+        return low + int(shifts[votes.argmax()])
+
+    def confirm(self, words: np.ndarray, begin: int, number: int) -> tuple[float, bool]:
+        """Share of the item that is there from about ``begin`` on, and whether its answer is."""
+        item = self.items[number]
+        slack = len(item) // 8 + 1
+        text = words[max(0, begin - slack) : max(0, begin + len(item) + slack)]
         return common_subsequence(item, text) / len(item), _has(text, item[-ANSWER_WORDS:])
 
     def find(self, batch: pa.RecordBatch) -> dict[tuple[int, int], tuple[float, bool]]:
         """Overlap and answer by row of the batch and item, for what is confirmed."""
         words = hash_words(batch["text"], MARKS)
         best: dict[tuple[int, int], tuple[float, bool]] = {}
+        tried: set[tuple[int, int, int]] = set()
         for document, start, item in self.passages(words.hashes, words.bounds):
             known = best.get((document, item), (0.0, False))
             if known[0] < 1:
                 a, b = words.bounds[document : document + 2]
-                overlap, answer = self.confirm(words.hashes[a:b], start - a, item)
+                begin = self.place(words.hashes[a:b], start - a, item)
+                if begin is None or (document, item, begin) in tried:
+                    continue
+                tried.add((document, item, begin))
+                overlap, answer = self.confirm(words.hashes[a:b], begin, item)
                 if overlap >= (WITH_ANSWER if answer else OVERLAP):
                     best[document, item] = max(known, (overlap, answer))
         return best
@@ -202,28 +224,31 @@ def _retriever(documents: DataFrame, items: pa.Table) -> Retriever | None:
     everything = Vocabulary(np.concatenate(words))
     frequency, rows = document_frequencies(documents, everything)
     weight = np.log((rows + 1) / (frequency + 0.5))
+    parts = [(n, item[k : k + 2 * HALF]) for n, item in enumerate(words) for k in _item_passages(len(item))]
     chosen = []
-    for item in words:
-        terms = np.unique(everything.find(item)[1])
+    for _, part in parts:
+        terms = np.unique(everything.find(part)[1])
         chosen.append(terms[np.argsort(-weight[terms], kind="stable")][: max(TERMS, len(terms) // 2)])
     kept = np.unique(np.concatenate(chosen))
     vocabulary, weight = Vocabulary(everything.hashes[kept]), weight[kept].astype(np.float32)
     rows_of = []
-    for item in words:
-        terms, n = np.unique(vocabulary.find(item)[1], return_counts=True)
+    for _, part in parts:
+        terms, n = np.unique(vocabulary.find(part)[1], return_counts=True)
         vector = weight[terms] * (1 + np.log(n)).astype(np.float32)
         rows_of.append((terms.tolist(), (vector / np.linalg.norm(vector)).tolist()))
     matrix = spark.createDataFrame(rows_of, "terms array<int>, weights array<float>")
     latent = latent_space(matrix, len(kept), RANK)
     vectors = np.array([np.array(w, dtype=np.float32) @ latent[t] for t, w in rows_of])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    return Retriever(ids, words, vocabulary, (latent * weight[:, None]).astype(np.float32), vectors.astype(np.float32))
+    item_of = np.array([n for n, _ in parts])
+    return Retriever(ids, words, vocabulary, (latent * weight[:, None]).astype(np.float32), item_of, vectors.astype(np.float32))
 
 
 def _retrievers(documents: DataFrame, benchmark: DataFrame) -> Iterator[Retriever]:
     """One for each pass over the documents."""
     items = benchmark.select("item_id", "text").where("item_id is not null and text is not null").distinct()
-    passes = max(1, math.ceil(items.count() / ITEMS))
+    passages = F.greatest(F.lit(1), F.ceil(F.regexp_count("text", F.lit(ITEM_WORD)) / HALF) - 1)
+    passes = max(1, math.ceil((items.agg(F.sum(passages)).first()[0] or 0) / ITEM_PASSAGES))
     for number in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toArrow()
         if retriever := _retriever(documents, part):

@@ -164,6 +164,15 @@ def test_benchmark_passages_are_found(spark, no_documents):
     assert contaminated(no_documents, benchmark).count() == 0
 
 
+def test_long_benchmark_items_are_found(spark):
+    items = [" ".join(f"v{w}" for w in np.random.default_rng(k).integers(0, 5000, n)) for k, n in enumerate([100, 160, 200, 400, 1500] * 4)]
+    around = texts(40, 77, seed=8)
+    edited = " ".join("edited" if k % 9 == 0 else w for k, w in enumerate(items[4].split()))
+    rows = [*((k, f"{around[k]} {item} {around[k + 20]}") for k, item in enumerate(items)), (50, edited), (51, items[3][: len(items[3]) // 2])]
+    found = contaminated(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [*((k, k) for k in range(20)), (50, 4)]
+
+
 def test_licence_notices(spark):
     notice = "Licensed under the Apache License, Version 2.0."
     rows = [(1, f"{texts(1, 50)[0]}\n{notice}\nmore"), (2, texts(1, 80, 2)[0]), (3, None), (4, "Released under the MIT License."), (5, "the version of this work")]
