@@ -47,10 +47,20 @@ PARTS = {
     "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "replies", "reply", "share", "sidebar",
     "social", "sponsor", "sponsored", "subscribe", "widget",
 }
+#: Words that go with them in names such as ``site-footer``.
+OWNERS = {"main", "page", "post", "site", "user"}
+#: Elements that hold the content itself; their classes speak of the whole page, as in ``no-sidebar``.
+WHOLE = {"html", "body", "main", "article"}
 IMPORTANCE = 0.2
 PAGES = 4
 
 
+def _names_part(name: str) -> bool:
+    """Whether a whole class name is that of a part: ``user-comments`` is, ``has-sidebar`` is not."""
+    words = {w for w in re.split(r"[^a-z]+", name) if w}
+    return bool(words & PARTS) and words <= PARTS | OWNERS
+
+
 def blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
     """``(path, declared article, declared other part, text)`` of each block of a page."""
     stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
@@ -93,12 +103,13 @@ def blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
             if stack[open_p][0] == "p":
                 del stack[open_p:]
         _, path, main, other = stack[-1]
-        words = {w for found in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower())}
-        apart = name in OTHER or name == "header" and not main or bool(words & PARTS)
+        names = [n for found in NAMES.findall(attributes) for n in "".join(found).lower().split()]
+        apart = name in OTHER or name == "header" and not main or name not in WHOLE and any(map(_names_part, names))
         if apart and not other:
             yield from flush()
         if name not in INLINE or apart:
-            label = ".".join([name, *sorted(w for w in words if w)])
+            words = {w for n in names for w in re.split(r"[^a-z]+", n) if w}
+            label = ".".join([name, *sorted(words)])
             path = f"{path}/{label}" if len(path) < 400 else path
         stack.append((name, path, main or name in ("article", "main") and not apart, other or apart))
     held.append(page[at:] if not page[at:].startswith("<") else "")

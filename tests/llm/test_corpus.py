@@ -152,6 +152,17 @@ def test_main_text_of_a_page_and_repeated_branches(spark):
     assert found[3] == "Title 3\nOne & two three four 3\nfive" and found[9] == "" and found[10] == "alone"
 
 
+def test_main_text_below_classes_that_speak_of_the_layout(spark):
+    pages = [
+        "<body class='no-sidebar'><article class='post comments-open'><p>text</article><div class='site-footer'>end</div>",
+        "<body class='sidebar'><div class='content has-sidebar'><p>text</div><div class='user-comments'>troll</div>",
+        "<html class='no-menu'><main class='with-nav'>text</main><div class='cookie-banner'>yes</div>",
+    ]
+    rows = [(k, None, page) for k, page in enumerate(pages)]
+    found = main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r["text"] for r in found] == ["text"] * 3
+
+
 def test_benchmark_passages_are_found(spark, no_documents):
     items = texts(30, 30, seed=5)
     clean = texts(60, 300, seed=6)
