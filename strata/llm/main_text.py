@@ -4,9 +4,10 @@ The pages of a host are merged into one tree of styles: a node is a path of
 elements with their classes, and it remembers which texts it had on which pages.
 A node whose texts are the same all over the site has an importance near zero,
 one whose texts differ from page to page has one near one; the measure is the
-entropy of each text's spread over the pages.  Branches of low importance are
-taken out of every page, and so are branches whose element or class names a part
-that is no content, such as a menu or an advert.  What the page itself declares
+entropy of each text's spread over the pages.  What a node of low importance says
+itself is taken out of every page; the nodes below it are judged by their own texts.
+Branches are taken out whole if their element or class names a part that is
+no content, such as a menu or an advert.  What the page itself declares
 to be its article is never judged by repetition: copied articles are content.
 """
 
@@ -15,6 +16,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from zlib import crc32
 
 import pyarrow as pa
@@ -120,27 +122,32 @@ def _host():
     return F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
 
 
-def low_branches(pages: DataFrame) -> DataFrame:
-    """``host`` and ``paths``: the branches whose texts recur all over the host.
+def low_nodes(pages: DataFrame) -> DataFrame:
+    """``host`` and ``paths``: the nodes whose own texts recur all over the host.
 
-    With a text on c of a branch's m pages, spread evenly, its entropy is
-    log(c) / log(m); importance is one less the mean over the branch's texts,
-    and needs a few pages to mean anything."""
+    With a text on c of a node's m pages, spread evenly, its entropy is
+    log(c) / log(m); importance is one less the mean over the node's texts,
+    and needs a few pages to mean anything.  Pages with all the same texts count
+    once: copies of an article do not make it a part of the site's style."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
             rows = []
             for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
                 texts: dict[str, int] = {}
+                whole = blake2b(digest_size=8)
                 for path, main, _, text in blocks(page or ""):
+                    coded = text.encode("utf-8", "replace")
+                    whole.update(coded + b"\n")
                     if not main:
-                        texts[path] = crc32(text.encode("utf-8", "replace"), texts.get(path, 0))
-                rows.extend((host, path, text) for path, text in texts.items())
-            columns = zip(*rows, strict=True) if rows else [()] * 3
-            kinds = [pa.string(), pa.string(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "path", "text"])
-
-    texts = pages.select(_host().alias("host"), "html").mapInArrow(run, "host string, path string, text long")
+                        texts[path] = crc32(coded, texts.get(path, 0))
+                copy = int.from_bytes(whole.digest(), "little", signed=True)
+                rows.extend((host, path, text, copy) for path, text in texts.items())
+            columns = zip(*rows, strict=True) if rows else [()] * 4
+            kinds = [pa.string(), pa.string(), pa.int64(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "path", "text", "page"])
+
+    texts = pages.select(_host().alias("host"), "html").mapInArrow(run, "host string, path string, text long, page long").distinct()
     spread = texts.groupBy("host", "path", "text").agg(F.count("*").alias("n"))
     nodes = spread.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("same"))
     low = nodes.where((F.col("pages") >= PAGES) & (1 - F.col("same") / F.col("pages") / F.log("pages") < IMPORTANCE))
@@ -155,15 +162,15 @@ def main_text(pages: DataFrame) -> DataFrame:
     NULL or empty page, or one without content, has an empty text; pages without
     a url form a site of their own.  Repeated rows are returned each."""
     pages = pages.select("page_id", "url", "html")
-    low = settle(low_branches(pages), "branches")
+    low = settle(low_nodes(pages), "nodes")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
             texts = []
             for page, paths in zip(batch["html"].to_pylist(), batch["paths"].to_pylist(), strict=True):
-                dropped = tuple(paths or ())
+                dropped = set(paths or ())
                 found = [(main, text) for path, main, other, text in blocks(page or "")
-                         if not other and (main or not any(path == p or path.startswith(p + "/") for p in dropped))]
+                         if not other and (main or path not in dropped)]
                 declared = any(main for main, _ in found)
                 texts.append("\n".join(text for main, text in found if main or not declared))
             lengths = pa.array([len(t) for t in texts], pa.int64())

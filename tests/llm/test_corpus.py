@@ -163,6 +163,14 @@ def test_main_text_below_classes_that_speak_of_the_layout(spark):
     assert [r["text"] for r in found] == ["text"] * 3
 
 
+def test_main_text_below_texts_that_recur(spark):
+    rows = [(k, "http://a.example/", f"<body>Skip to content<div class=page>Posted by admin<p>Text {k}</p></div></body>") for k in range(6)]
+    rows += [(10 + k, "http://b.example/", f"<body><p>Menu</p><div>Article {max(0, k - 15)}</div></body>") for k in range(20)]
+    found = main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    expected = {k: f"Text {k}" for k in range(6)} | {10 + k: f"Article {max(0, k - 15)}" for k in range(20)}
+    assert {r["page_id"]: r["text"] for r in found} == expected
+
+
 def test_benchmark_passages_are_found(spark, no_documents):
     items = texts(30, 30, seed=5)
     clean = texts(60, 300, seed=6)
