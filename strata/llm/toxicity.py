@@ -1,7 +1,7 @@
 """Toxic documents by compression distance.
 
 Two zstandard dictionaries are made from labelled texts: one of the words that
-ordinary texts use most, and one that has these and the words that recur in
+ordinary texts use most or that look like telling ones, and one that has these and the words that recur in
 toxic texts but hardly in ordinary ones.  A window of a text that the toxic
 dictionary makes shorter, by more bytes than chance explains, speaks for
 toxicity.  Windows hold one word each, framed by spaces to a fixed least width:
@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from zlib import crc32
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,8 @@ ORDINARY_WORDS = 2000
 #: smaller, if the likelihood ratio of the two shares is so large, and if this
 #: share of toxic texts has it.
 CONTRAST, EVIDENCE, SUPPORT = 20, 32, 0.012
+#: Share of ordinary texts from which on a word that only looks like a telling one is taken for ordinary.
+ALIKE = 0.001
 STEM = range(4, 9)
 CACHE_WORDS = 400_000
 
@@ -85,11 +87,11 @@ class CompressionDistance:
 
 
 def _distinct(texts: Iterable[str | None]) -> Iterator[set[str]]:
-    """The words of each text; of texts that are likely copies, one counts."""
+    """The words of each text; of texts with the very same words, one counts."""
     seen = set()
     for text in texts:
         words = set(WORD.findall((text or "").lower()))
-        key = min((crc32(w.encode()) for w in words), default=None)
+        key = blake2b(" ".join(sorted(words)).encode(), digest_size=16).digest()
         if words and key not in seen:
             seen.add(key)
             yield words
@@ -123,8 +125,16 @@ def fit(sample: pa.Table) -> tuple[CompressionDistance, np.ndarray, np.ndarray]:
         if contrast > CONTRAST and 2 * n * np.log(contrast) > EVIDENCE:
             telling.append(unit.rstrip("*"))
     ordinary = sorted(common, key=lambda w: (-common[w], w))[:ORDINARY_WORDS]
+    toxic_words = "".join(map(_window, telling))
+    # Ordinary words that share letters with telling ones would save bytes as well, unless both dictionaries have them.
+    model = CompressionDistance("".join(map(_window, ordinary)), toxic_words)
+    known = {*ordinary, *telling}
+    alike = [
+        w for w, n in sorted(common.items())
+        if n >= ALIKE * n_plain and w not in known and shared.get(w, 0) * n_plain <= n * n_toxic and model.savings(w)
+    ]
     del common
-    model = CompressionDistance("".join(map(_window, ordinary)), "".join(map(_window, telling)))
+    model = CompressionDistance("".join(map(_window, alike + ordinary)), toxic_words)
     if not len(label):
         return model, np.zeros(1), np.zeros(1)
     ends, rates = rising_rates(np.array([model.savings(t.as_py()) for t in texts]), label)

@@ -210,5 +210,14 @@ def test_filters_on_held_out_documents(spark, odd_documents, no_documents, score
     assert score(no_documents, labels.limit(0)).count() == 0
 
 
+def test_texts_that_share_a_word_are_all_counted():
+    """The texts and the telling word are made up."""
+    names = ["".join(chr(97 + int(d)) for d in str(10_000 + k)) for k in range(400)]
+    shared = min(names, key=lambda w: crc32(w.encode()))
+    rows = [f"{shared} {name} {'zorgwump' if k % 4 == 0 else ''}" for k, name in enumerate(names)]
+    model = toxicity.fit(pa.table({"text": rows, "label": [int(k % 4 == 0) for k in range(400)]}))[0]
+    assert model.savings("zorgwump") > 0 == model.savings(shared)
+
+
 def test_empty_batches_have_no_rates():
     assert toxicity.fit(pa.table({"text": pa.array([], pa.string()), "label": pa.array([], pa.int32())}))[2].tolist() == [0]
