@@ -1,7 +1,7 @@
 """Licence notices in documents, found by a trained paragraph classifier.
 
 A multinomial logistic regression over hashed words and word pairs tells for each
-paragraph (a line of text) which licence family it names, if any.  It learns from
+line of text, and for each line with those that a notice wrapped there can reach, which licence family it names, if any.  It learns from
 the notices below, with words left out and other text around them, against
 paragraphs of the corpus.  What it takes for a licence is then compared with the
 notices of that family.  If none of them is there, it must have the wording of some
@@ -58,6 +58,7 @@ NOTICES = {
         "This library is licensed under the GNU Lesser General Public License, version 2.1",
         "SPDX-License-Identifier: LGPL-2.1-or-later",
         "Licensed under the LGPL",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
     ],
     "MIT": [
         "Released under the MIT License",
@@ -125,6 +126,7 @@ class Classifier:
         rows += [*plain, *scattered, known[:0]]
         labels += [0] * (len(plain) + len(scattered) + 1)
         self._fit([_features(r) for r in rows], np.array(labels))
+        self.longest = max(map(len, templates))
         self.notices = [[np.unique(_hashes(n)) for n in notices] for notices in [*NOTICES.values(), WORDINGS]]
 
     def _fit(self, rows: list[np.ndarray], labels: np.ndarray) -> None:
@@ -152,15 +154,14 @@ class Classifier:
         self.weight = np.zeros((WIDTH, len(CLASSES)), dtype=np.float32)
         self.weight[used], self.bias = weight, bias.astype(np.float32)
 
-    def chances(self, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Probability of each class for paragraphs ``hashes[bounds[i]:bounds[i + 1]]``, none of them empty."""
-        single = self.weight[hashes & np.uint64(WIDTH - 1)]
-        double = np.zeros_like(single)
-        pairs = mix(hashes[:-1] * np.uint64(3) + hashes[1:])
-        double[:-1] = self.weight[pairs & np.uint64(WIDTH - 1)]
-        double[bounds[1:] - 1] = 0
-        total = np.add.reduceat(single + double, bounds[:-1], axis=0)
-        total = total / np.sqrt(2 * np.diff(bounds)[:, None] - 1) + self.bias
+    def chances(self, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Probability of each class for the stretches ``hashes[starts[i]:ends[i]]``; they may overlap, and none is empty."""
+        double = np.zeros((len(hashes) + 1, len(CLASSES)), dtype=np.float32)
+        double[: max(0, len(hashes) - 1)] = self.weight[mix(hashes[:-1] * np.uint64(3) + hashes[1:]) & np.uint64(WIDTH - 1)]
+        both = double.copy()
+        both[:-1] += self.weight[hashes & np.uint64(WIDTH - 1)]
+        total = np.add.reduceat(both, np.column_stack([starts, ends]).ravel(), axis=0)[::2] - double[ends - 1]
+        total = total / np.sqrt(2 * (ends - starts)[:, None] - 1) + self.bias
         chance = np.exp(total - total.max(axis=1, keepdims=True))
         return chance / chance.sum(axis=1, keepdims=True)
 
@@ -168,11 +169,64 @@ class Classifier:
         """Largest share of a notice's words that the paragraph has."""
         return max(float(np.isin(notice, hashes).mean()) for notice in self.notices[family - 1])
 
+    def judge(self, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, least: float) -> dict[int, tuple[int, float, float]]:
+        """``(family, probability, similarity)`` by number of each stretch that states a licence."""
+        found = {}
+        if not len(starts):
+            return found
+        chances = self.chances(hashes, starts, ends)
+        for k in np.flatnonzero(1 - chances[:, 0] >= least).tolist():
+            own = hashes[starts[k] : ends[k]]
+            family = int(chances[k, 1:].argmax()) + 1
+            near = self.confirmed(family, own)
+            if near <= SIMILAR:
+                family = len(CLASSES) - 1
+                near = self.confirmed(family, own)
+            if near > SIMILAR:
+                found[k] = family, float(1 - chances[k, 0]), near
+        return found
+
+    def notices_by_line(self, hashes: np.ndarray, bounds: np.ndarray, follows: np.ndarray, least: float) -> dict[int, tuple[int, float, float]]:
+        """What ``judge`` finds, by the line where a notice begins.  Line ``i`` has ``hashes[bounds[i]:bounds[i + 1]]``,
+        and ``follows[i]`` tells whether the next line goes on with its paragraph."""
+        unknown = len(CLASSES) - 1
+        found = self.judge(hashes, bounds[:-1], bounds[1:], least)
+        # A line that names a family by itself is no part of a wrapped notice.
+        follows = follows.copy()
+        for k in (k for k, notice in found.items() if notice[0] != unknown):
+            follows[max(0, k - 1) : k + 1] = False
+        lines = np.arange(len(follows))
+        last = np.flatnonzero(~follows)
+        stop = np.minimum(last[np.searchsorted(last, lines)] + 1, np.searchsorted(bounds, bounds[1:] + self.longest - 1))
+        begin = np.flatnonzero(stop > lines + 1)
+        wrapped: dict[int, tuple[int, int, tuple[int, float, float]]] = {}
+        kept = []
+        for k, notice in self.judge(hashes, bounds[begin], bounds[stop[begin]], least).items():
+            line, before = int(begin[k]), wrapped.get(notice[0])
+            if before and line < before[1]:
+                # Stretches that overlap hold the same notice: it begins in the last one that has all of it.
+                if notice[2] < before[2][2]:
+                    continue
+            elif before:
+                kept.append(before)
+            wrapped[notice[0]] = line, int(stop[line]), notice
+        kept += wrapped.values()
+        for line, end, _ in (x for x in kept if x[2][0] != unknown):
+            for k in range(line, end):
+                found.pop(k, None)
+        named = [(line, end) for line, end, notice in kept if notice[0] != unknown]
+        for line, end, notice in kept:
+            if notice[0] != unknown:
+                found[line] = notice
+            elif not any(k in found for k in range(line, end)) and not any(a < end and line < b for a, b in named):
+                found[line] = notice
+        return found
+
 
 def licence_notices(documents: DataFrame, least: float = 0.5) -> DataFrame:
-    """Paragraphs that state a licence.
+    """Notices that state a licence, on one line or wrapped over several without a blank one.
 
-    Returns ``doc_id``, ``paragraph`` (number of the line in the text, from 0),
+    Returns ``doc_id``, ``paragraph`` (number of the notice's first line in the text, from 0),
     ``family`` (``unknown`` for licences of no known family), ``probability`` (that
     the paragraph states any licence) and ``similarity`` to the closest notice of the
     family.  NULL and empty texts have none; repeated rows are searched each.
@@ -193,20 +247,13 @@ def licence_notices(documents: DataFrame, least: float = 0.5) -> DataFrame:
                 owner = np.searchsorted(words.offsets, words.starts, side="right") - 1
                 new = np.append(True, (np.diff(lines) > 0) | (np.diff(owner) > 0))
                 bounds = np.append(np.flatnonzero(new), len(words.hashes))
-                chances = model.chances(words.hashes, bounds)
-                for k in np.flatnonzero(1 - chances[:, 0] >= least).tolist():
+                at = bounds[:-1]
+                follows = np.append((np.diff(lines[at]) == 1) & (np.diff(owner[at]) == 0), False)
+                for k, (family, chance, near) in sorted(model.notices_by_line(words.hashes, bounds, follows, least).items()):
                     first = bounds[k]
-                    own = words.hashes[first : bounds[k + 1]]
-                    family = int(chances[k, 1:].argmax()) + 1
-                    near = model.confirmed(family, own)
-                    if near <= SIMILAR:
-                        family = len(CLASSES) - 1
-                        near = model.confirmed(family, own)
-                    if near <= SIMILAR:
-                        continue
                     row = int(owner[first])
                     number = int(lines[first] - np.searchsorted(breaks, words.offsets[row]))
-                    rows.append((batch["doc_id"][row].as_py(), number, CLASSES[family], float(1 - chances[k, 0]), near))
+                    rows.append((batch["doc_id"][row].as_py(), number, CLASSES[family], chance, near))
             columns = zip(*rows, strict=True) if rows else [()] * 5
             kinds = [pa.int64(), pa.int64(), pa.string(), pa.float64(), pa.float64()]
             arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]

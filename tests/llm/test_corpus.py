@@ -199,6 +199,22 @@ def test_licence_notices(spark):
     assert {(r["doc_id"], r["paragraph"], r["family"]) for r in found} == {(1, 1, "Apache"), (4, 0, "MIT")}
 
 
+def test_licence_notices_wrapped_over_lines(spark):
+    header = (
+        "{0} is free software: you can redistribute it and/or modify\nit under the terms of the GNU {1}General Public License as published by\n"
+        "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version."
+    )
+    mit = "Permission is hereby granted, free of charge, to any person\nobtaining a copy of this software and associated documentation"
+    plain = texts(4, 9, seed=4)
+    rows = [
+        (1, header.format("This program", "")), (2, "\n".join([*plain, "", header.format("This library", "Lesser ")])), (3, mit),
+        (4, " * Licensed under the Apache\n * License, Version 2.0\n * Released under the MIT License"), (5, "\n".join(plain)),
+    ]
+    found = licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(1, 0, "GPL"), (2, 5, "LGPL"), (3, 0, "MIT"), (4, 0, "Apache"), (4, 2, "MIT")]
+    assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in found) == expected
+
+
 @pytest.mark.parametrize(("score", "flag", "folds", "fold"), [(toxicity.score_toxicity, "toxic", 4, 2), (quality.score_quality, "quality", 5, 0)])
 def test_filters_on_held_out_documents(spark, odd_documents, no_documents, score, flag, folds, fold):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
