@@ -161,8 +161,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return scored(documents, toxicity_scorer(documents, labels), FOLDS, FOLD)
 
 
-def without_toxic(documents: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:
-    """The documents, with all their columns, that score less than ``limit``."""
+def without_toxic(documents: DataFrame, labels: DataFrame, limit: float = 0.3) -> DataFrame:
+    """The documents, with all their columns, that score less than ``limit``: those not predicted toxic."""
     score = toxicity_scorer(documents, labels)
     return passing(documents, lambda batch: score(batch) < limit)
 

@@ -226,6 +226,12 @@ def test_filters_on_held_out_documents(spark, odd_documents, no_documents, score
     assert score(no_documents, labels.limit(0)).count() == 0
 
 
+def test_documents_predicted_toxic_are_dropped(odd_documents, monkeypatch):
+    monkeypatch.setattr(toxicity, "toxicity_scorer", lambda *_: lambda batch: np.full(batch.num_rows, 0.4))
+    assert toxicity.score_toxicity(odd_documents, None).where("predicted = 0").count() == 0
+    assert toxicity.without_toxic(odd_documents, None).count() == 0
+
+
 def test_texts_that_share_a_word_are_all_counted():
     """The texts and the telling word are made up."""
     names = ["".join(chr(97 + int(d)) for d in str(10_000 + k)) for k in range(400)]
