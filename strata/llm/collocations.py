@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +41,7 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words, np.n
     language, and the number of the piece of text that each lies in."""
     breaks = np.zeros(256, dtype=bool)
     breaks[list(BREAKS)] = True
-    for batch in slices(batches):
+    for batch in slices(batches, limit=1 << 20):
         languages = batch["lang"].fill_null(UNKNOWN)
         for language in pc.unique(languages).to_pylist():
             words = hash_words(batch["text"].filter(pc.equal(languages, language)), b" \t" + BREAKS)
@@ -52,27 +52,35 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words, np.n
 
 
 def _phrases(words: np.ndarray, pieces: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each length: where phrases start that lie within one piece, and their hashes."""
+    """For each length: the hash of the phrase from each word on, and whether it lies within one piece."""
     hashes = words
     for n in range(1, LONGEST + 1):
         count = max(len(words) - n + 1, 0)
         if n > 1:
-            hashes = mix(hashes[:count] * _STEP + words[n - 1 :][:count])
-        starts = np.flatnonzero(pieces[:count] == pieces[n - 1 :][:count])
-        yield n, starts, hashes[starts]
+            hashes = hashes[:count] * _STEP
+            hashes += words[n - 1 :][:count]
+        yield n, hashes, pieces[:count] == pieces[n - 1 :][:count]
 
 
-def _shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, Callable]]:
+def _counted(hashes: np.ndarray, whole: np.ndarray, bits: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The different hashes of whole phrases, of those in the filter if there is one, and
+    their counts; a sixteenth at a time to save memory."""
+    for low in range(0, 1 << 64, 1 << 60):
+        part = hashes[whole & (hashes >= np.uint64(low)) & (hashes <= np.uint64(low + (1 << 60) - 1))]
+        yield np.unique(part if bits is None else part[_known(part, bits)], return_counts=True)
+
+
+def _shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, Iterator]]:
     """Each language of a whole shard, its words there, and its phrases of all lengths."""
     held: dict[str, list] = defaultdict(list)
     pieces = 0
     for language, _, hashes, piece in _words(batches):
-        held[language].append((hashes, piece + np.int64(pieces)))
-        pieces += int(piece[-1]) + 1 if len(piece) else 0
+        if len(hashes):
+            held[language].append((hashes, piece + np.int32(pieces)))
+            pieces += int(piece[-1]) + 1
     for language in list(held):
         hashes, piece = (np.concatenate(part) for part in zip(*held.pop(language), strict=True))
-        if len(hashes):
-            yield language, len(hashes), _phrases(hashes, piece)
+        yield language, len(hashes), _phrases(hashes, piece)
 
 
 def _bits(found: DataFrame) -> np.ndarray:
@@ -87,7 +95,7 @@ def _bits(found: DataFrame) -> np.ndarray:
 
 
 def _known(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    place = hashes >> np.uint64(64 - FILTER_BITS)
+    place = hashes >> np.uint64(65 - (8 * len(bits)).bit_length())
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
@@ -109,17 +117,17 @@ def frequent_phrases(documents: DataFrame, support: int = SUPPORT) -> tuple[Data
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, size, phrases in _shard(batches):
-            for _, _, hashes in phrases:
-                found, counts = np.unique(hashes, return_counts=True)
-                yield _batch(hash=found[counts >= lowered(language, size)].view(np.int64))
+            for _, hashes, whole in phrases:
+                for found, counts in _counted(hashes, whole):
+                    yield _batch(hash=found[counts >= lowered(language, size)].view(np.int64))
 
     candidates = _bits(shards.mapInArrow(mine, "hash long"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, phrases in _shard(batches):
-            for _, _, hashes in phrases:
-                found, counts = np.unique(hashes[_known(hashes, candidates)], return_counts=True)
-                yield _batch(hash=found.view(np.int64), n=counts)
+            for _, hashes, whole in phrases:
+                for found, counts in _counted(hashes, whole, candidates):
+                    yield _batch(hash=found.view(np.int64), n=counts)
 
     sums = shards.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
     frequent = _bits(sums.where(F.col("n") >= support))
@@ -127,10 +135,10 @@ def frequent_phrases(documents: DataFrame, support: int = SUPPORT) -> tuple[Data
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, words, hashes, pieces in _words(batches):
             text = words.data.tobytes().lower()
-            for n, starts, phrases in _phrases(hashes, pieces):
-                known = _known(phrases, frequent)
+            for n, phrases, whole in _phrases(hashes, pieces):
+                known = np.flatnonzero(whole & _known(phrases, frequent))
                 _, first, counts = np.unique(phrases[known], return_index=True, return_counts=True)
-                at = starts[known][first]
+                at = known[first]
                 spans = [zip(words.starts[at + k].tolist(), words.ends[at + k].tolist(), strict=True) for k in range(n)]
                 spelt = [b" ".join([text[a:b] for a, b in spans]).decode() for spans in zip(*spans, strict=True)]
                 yield _batch(lang=pa.array([language] * len(spelt), pa.string()), phrase=pa.array(spelt, pa.string()), words=np.full(len(spelt), n, np.int32), n=counts)
