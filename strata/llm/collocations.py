@@ -36,19 +36,24 @@ FILTER_BITS = 28
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words, np.ndarray, np.ndarray]]:
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words, np.ndarray, np.ndarray, np.ndarray]]:
     """For each language of a few texts at a time: its words, their hashes, which differ by
-    language, and the number of the piece of text that each lies in."""
+    language, the number of the piece of text that each lies in, and a mark of its text."""
     breaks = np.zeros(256, dtype=bool)
     breaks[list(BREAKS)] = True
     for batch in slices(batches, limit=1 << 20):
         languages = batch["lang"].fill_null(UNKNOWN)
         for language in pc.unique(languages).to_pylist():
             words = hash_words(batch["text"].filter(pc.equal(languages, language)), b" \t" + BREAKS)
+            if not len(words.hashes):
+                continue
             salt = np.frombuffer(hashlib.blake2b(language.encode(), digest_size=8).digest(), np.uint64)
+            hashes, sizes = mix(words.hashes ^ salt), np.diff(words.bounds)
             seen = np.concatenate([[0], np.cumsum(breaks[words.data], dtype=np.int32)])
-            texts = np.repeat(np.arange(len(words.bounds) - 1, dtype=np.int32), np.diff(words.bounds))
-            yield language, words, mix(words.hashes ^ salt), seen[words.starts] + texts
+            pieces = seen[words.starts] + np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])[words.bounds]
+            marks = np.repeat((np.diff(sums) >> np.uint64(48)).astype(np.uint16), sizes)
+            yield language, words, hashes, pieces, marks
 
 
 def _phrases(words: np.ndarray, pieces: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -62,90 +67,110 @@ def _phrases(words: np.ndarray, pieces: np.ndarray) -> Iterator[tuple[int, np.nd
         yield n, hashes, pieces[:count] == pieces[n - 1 :][:count]
 
 
-def _counted(hashes: np.ndarray, whole: np.ndarray, bits: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The different hashes of whole phrases, of those in the filter if there is one, and
-    their counts; a sixteenth at a time to save memory."""
+def _parts(hashes: np.ndarray, whole: np.ndarray) -> Iterator[np.ndarray]:
+    """Where whole phrases start, a sixteenth of the hashes at a time to save memory."""
     for low in range(0, 1 << 64, 1 << 60):
-        part = hashes[whole & (hashes >= np.uint64(low)) & (hashes <= np.uint64(low + (1 << 60) - 1))]
-        yield np.unique(part if bits is None else part[_known(part, bits)], return_counts=True)
+        yield np.flatnonzero(whole & (hashes >= np.uint64(low)) & (hashes <= np.uint64(low + (1 << 60) - 1)))
 
 
-def _shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, Iterator]]:
-    """Each language of a whole shard, its words there, and its phrases of all lengths."""
+def _shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, Iterator]]:
+    """Each language of a whole shard: the marks of its words and its phrases of all lengths."""
     held: dict[str, list] = defaultdict(list)
-    pieces = 0
-    for language, _, hashes, piece in _words(batches):
-        if len(hashes):
-            held[language].append((hashes, piece + np.int32(pieces)))
-            pieces += int(piece[-1]) + 1
+    before = 0
+    for language, _, hashes, pieces, marks in _words(batches):
+        held[language].append((hashes, pieces + np.int32(before), marks))
+        before += int(pieces[-1]) + 1
     for language in list(held):
-        hashes, piece = (np.concatenate(part) for part in zip(*held.pop(language), strict=True))
-        yield language, len(hashes), _phrases(hashes, piece)
+        hashes, pieces, marks = (np.concatenate(part) for part in zip(*held.pop(language), strict=True))
+        yield language, marks, _phrases(hashes, pieces)
 
 
-def _bits(found: DataFrame) -> np.ndarray:
-    """The filter of some ``hash`` values: one bit for the first ``FILTER_BITS`` bits of each."""
-    place = F.shiftrightunsigned("hash", 64 - FILTER_BITS) + 1
-    rows = found.groupBy(F.bitmap_bucket_number(place).alias("k")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
-    bits = np.zeros((1 << FILTER_BITS) // 8, dtype=np.uint8)
-    for row in rows:
-        start = 4096 * (row["k"] - 1)
-        bits[start : start + 4096] = np.frombuffer(row["bits"], np.uint8)
-    return bits
+def _place(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return hashes >> np.uint64(64 - bits)
 
 
-def _known(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    place = hashes >> np.uint64(65 - (8 * len(bits)).bit_length())
-    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+def _known(hashes: np.ndarray, found: np.ndarray) -> np.ndarray:
+    place = _place(hashes, (8 * len(found)).bit_length() - 1)
+    return (found[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _batch(**columns: np.ndarray | list) -> pa.RecordBatch:
+def _marked(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Hashes of phrases in texts with a certain mark."""
+    return mix(hashes ^ (marks.astype(np.uint64) << np.uint64(40)))
+
+
+def _filter(blocks: DataFrame, bits: int) -> np.ndarray:
+    """Put a filter together from its ``bits`` in blocks of 4096 bytes, numbered by ``k`` from 1."""
+    found = np.zeros((1 << bits) // 8, dtype=np.uint8)
+    for row in blocks.collect():
+        found[4096 * (row["k"] - 1) : 4096 * row["k"]] = np.frombuffer(row["bits"], np.uint8)
+    return found
+
+
+def _batch(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], list(columns))
 
 
 def frequent_phrases(documents: DataFrame, support: int = SUPPORT) -> tuple[DataFrame, dict[str, int]]:
     """All phrases of up to ``LONGEST`` words that occur at least ``support`` times in their
-    language, as ``lang``, ``phrase``, ``words`` and ``n``; and the words of each language."""
+    language, as ``lang``, ``phrase``, ``words`` and ``n``; and the words of each language.
+
+    Phrases are told apart by 64-bit hashes.  Each is spelt out only from texts with the mark
+    of one of those that hold it, so that common phrases aren't sent again and again."""
+    bits = FILTER_BITS
     documents = documents.select("lang", "text")
     language = F.coalesce("lang", F.lit(UNKNOWN)).alias("lang")
     counted = documents.groupBy(language).agg(F.sum(F.regexp_count("text", F.lit(WORD))).alias("n"))
     totals = {r["lang"]: r["n"] or 0 for r in counted.collect()}
     shards = documents.coalesce(1 + sum(totals.values()) // SHARD_WORDS)
 
-    def lowered(language: str, size: int) -> int:
-        return -(-support * size // totals[language])
-
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for language, size, phrases in _shard(batches):
+        local = np.zeros((1 << bits) // 8, dtype=np.uint8)
+        for language, marks, phrases in _shard(batches):
+            lowered = -(-support * len(marks) // totals[language])
             for _, hashes, whole in phrases:
-                for found, counts in _counted(hashes, whole):
-                    yield _batch(hash=found[counts >= lowered(language, size)].view(np.int64))
-
-    candidates = _bits(shards.mapInArrow(mine, "hash long"))
+                for part in _parts(hashes, whole):
+                    found, counts = np.unique(hashes[part], return_counts=True)
+                    place = _place(found[counts >= lowered], bits)
+                    at, first = np.unique(place >> np.uint64(3), return_index=True)
+                    if len(at):
+                        local[at] |= np.bitwise_or.reduceat(np.uint8(1) << (place & np.uint64(7)).astype(np.uint8), first)
+        blocks = local.reshape(-1, 4096)
+        for k in range(0, len(blocks), 256):
+            used = k + np.flatnonzero(blocks[k : k + 256].any(axis=1))
+            yield _batch(k=used + 1, bits=pa.array([blocks[i].tobytes() for i in used], pa.binary()))
+
+    local = shards.mapInArrow(mine, "k long, bits binary")
+    candidates = _filter(local.groupBy("k").agg(F.bitmap_or_agg("bits").alias("bits")), bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, phrases in _shard(batches):
+        for _, marks, phrases in _shard(batches):
             for _, hashes, whole in phrases:
-                for found, counts in _counted(hashes, whole, candidates):
-                    yield _batch(hash=found.view(np.int64), n=counts)
-
-    sums = shards.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    frequent = _bits(sums.where(F.col("n") >= support))
+                for part in _parts(hashes, whole):
+                    part = part[_known(hashes[part], candidates)]
+                    found, first, counts = np.unique(hashes[part], return_index=True, return_counts=True)
+                    place = _place(_marked(found, marks[part[first]]), bits)
+                    yield _batch(hash=found.view(np.int64), n=counts, place=place.astype(np.int64))
+
+    sums = shards.mapInArrow(count, "hash long, n long, place long").groupBy("hash").agg(F.sum("n").alias("n"), F.min("place").alias("place"))
+    sums = settle(sums.where(F.col("n") >= support), "phrase-counts")
+    place = F.col("place") + 1
+    blocks = sums.groupBy(F.bitmap_bucket_number(place).alias("k")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    frequent = _filter(blocks, bits)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for language, words, hashes, pieces in _words(batches):
+        for language, words, hashes, pieces, marks in _words(batches):
             text = words.data.tobytes().lower()
             for n, phrases, whole in _phrases(hashes, pieces):
-                known = np.flatnonzero(whole & _known(phrases, frequent))
-                _, first, counts = np.unique(phrases[known], return_index=True, return_counts=True)
+                known = np.flatnonzero(whole & _known(_marked(phrases, marks[: len(phrases)]), frequent))
+                found, first = np.unique(phrases[known], return_index=True)
                 at = known[first]
                 spans = [zip(words.starts[at + k].tolist(), words.ends[at + k].tolist(), strict=True) for k in range(n)]
                 spelt = [b" ".join([text[a:b] for a, b in spans]).decode() for spans in zip(*spans, strict=True)]
-                yield _batch(lang=pa.array([language] * len(spelt), pa.string()), phrase=pa.array(spelt, pa.string()), words=np.full(len(spelt), n, np.int32), n=counts)
+                yield _batch(hash=found.view(np.int64), lang=pa.array([language] * len(spelt), pa.string()), phrase=pa.array(spelt, pa.string()), words=np.full(len(spelt), n, np.int32))
 
-    spelt = documents.mapInArrow(spell, "lang string, phrase string, words int, n long")
-    phrases = spelt.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
-    return phrases.where(F.col("n") >= support), totals
+    spelt = documents.mapInArrow(spell, "hash long, lang string, phrase string, words int").dropDuplicates(["hash"])
+    return spelt.join(sums, "hash").select("lang", "phrase", "words", "n"), totals
 
 
 def collocations(documents: DataFrame, support: int = SUPPORT, best: int = 2000) -> DataFrame:
