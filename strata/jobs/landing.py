@@ -10,8 +10,10 @@ from strata.jobs.silver import _INT_DATE
 from strata.plans.warehouse import Warehouse
 from strata.plans import deltas
 from strata.plans.incremental import LandingLoader
+from strata.plans.sales_reports import SalesReports
 from strata.session import new_work_dir
 from strata.sources import landing as ld
+from strata.sources.extracts import read_table
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,6 +60,14 @@ def merge_sales_delta(spark: SparkSession, folder: str, wh: Warehouse | None = N
     return common.stored(spark, wh, "silver", "merged_sales", result)
 
 
+def incremental_sales_reports(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Monthly, product and customer sales, brought up to date from the landed sales and
+    returns that earlier runs on ``state_dir`` (a new folder if None) have not applied."""
+    kept = SalesReports(spark, state_dir or new_work_dir(spark, "sales-reports"), common.silver_sales(spark, folder))
+    kept.update(common.landing(spark, folder).unionByName(read_table(spark, folder, "landing_returns")))
+    return kept.reports()
+
+
 def upsert_customer_delta(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
     """Silver customers with landed profile changes merged in."""
     result = deltas.upsert_customers(common.silver_customers(spark, folder), deltas.landed_customers(_parsed(spark, folder)))
@@ -231,18 +241,32 @@ def _with_silver() -> str:
     return _LANDED + _WITH_SILVER.format(sales=SILVER_SALES_SQL, customers=SILVER_CUSTOMERS_SQL)
 
 
-MERGE_SALES_DELTA_SQL = _with_silver() + """
+_MERGED_SALES = """
 , latest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY sls_ord_num, sls_prd_key ORDER BY arrived_at DESC, file_name DESC, line_no DESC) AS rn
-    FROM landed_sales) WHERE rn = 1)
-SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales, sls_quantity, sls_price
-FROM s_sales b
-WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.sls_ord_num IS NOT DISTINCT FROM b.sls_ord_num
-                                           AND l.sls_prd_key IS NOT DISTINCT FROM b.sls_prd_key)
-UNION ALL
-SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales, sls_quantity, sls_price
-FROM latest
+    FROM landed_sales) WHERE rn = 1 OR sls_ord_num IS NULL OR sls_prd_key IS NULL)
+, merged_sales AS (
+  SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales, sls_quantity, sls_price
+  FROM s_sales b
+  WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.sls_ord_num = b.sls_ord_num AND l.sls_prd_key = b.sls_prd_key)
+  UNION ALL
+  SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales, sls_quantity, sls_price
+  FROM latest)
+"""
+
+MERGE_SALES_DELTA_SQL = _with_silver() + _MERGED_SALES + "SELECT * FROM merged_sales"
+
+SALES_REPORTS_SQL = (_with_silver() + _MERGED_SALES).replace(
+    "FROM landing_lines", "FROM (SELECT * FROM landing_lines UNION ALL SELECT * FROM landing_returns)"
+) + """
+, entries AS (
+  SELECT 'month' AS report, strftime(date_trunc('month', sls_order_dt), '%Y-%m-%d') AS entry, * FROM merged_sales
+  UNION ALL SELECT 'product', sls_prd_key, * FROM merged_sales
+  UNION ALL SELECT 'customer', CAST(sls_cust_id AS VARCHAR), * FROM merged_sales)
+SELECT report, entry, count(DISTINCT sls_ord_num) AS orders, CAST(coalesce(sum(sls_quantity), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS revenue
+FROM entries GROUP BY report, entry
 """
 
 UPSERT_CUSTOMER_DELTA_SQL = _with_silver() + """

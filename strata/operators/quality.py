@@ -90,6 +90,11 @@ def inconsistent_sales_condition(sales: str, qty: str, price: str) -> Column:
     )
 
 
+def widest_text(cols: Sequence[str]) -> Column:
+    """Characters of the longest text in a row."""
+    return F.greatest(F.lit(0), F.lit(0), *[F.coalesce(F.char_length(c), F.lit(0)) for c in cols])
+
+
 def text_width_violations(df: DataFrame, table_name: str, cols: Sequence[str], width: int) -> DataFrame:
     """One row per text value longer than ``width`` characters:
     (table_name, column_name, text_value, text_len).
@@ -100,9 +105,7 @@ def text_width_violations(df: DataFrame, table_name: str, cols: Sequence[str], w
         return df.sparkSession.createDataFrame(
             [], "table_name string, column_name string, text_value string, text_len int"
         )
-    widest = F.greatest(*[F.coalesce(F.char_length(c), F.lit(0)) for c in cols]) if len(cols) > 1 \
-        else F.coalesce(F.char_length(cols[0]), F.lit(0))
-    wide_rows = df.select(*cols).where(widest > width)
+    wide_rows = df.select(*cols).where(widest_text(cols) > width)
     long_form = wide_rows.unpivot([], list(cols), "column_name", "text_value")
     return (
         long_form.withColumn("text_len", F.char_length("text_value"))

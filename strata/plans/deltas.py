@@ -48,16 +48,12 @@ def merge_sales(base: DataFrame, delta: DataFrame) -> DataFrame:
 
     Every base row of a key present in the delta is replaced by the delta's
     latest line for that key (latest arrival, then file name, then line
-    number); other base rows stay, repeats included.  Re-applying the same
-    delta gives the same table."""
-    latest = latest_per_key(delta, SALES_KEY, latest_arrival_first()).select(*SALES_OUT)
-    keys = latest.select(*[F.col(k).alias(f"_{k}") for k in SALES_KEY])
-    cond = None
-    for k in SALES_KEY:
-        c = base[k].eqNullSafe(keys[f"_{k}"])
-        cond = c if cond is None else cond & c
-    kept = base.select(*SALES_OUT).join(keys, cond, "left_anti")
-    return kept.unionByName(latest)
+    number); other base rows stay, repeats included.  A line without an order
+    number or product code has no key: it replaces nothing and is added."""
+    keyed = F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull()
+    latest = latest_per_key(delta.where(keyed), SALES_KEY, latest_arrival_first()).select(*SALES_OUT)
+    kept = base.select(*SALES_OUT).join(latest.select(*SALES_KEY), SALES_KEY, "left_anti")
+    return kept.unionByName(latest).unionByName(delta.where(~keyed).select(*SALES_OUT))
 
 
 def upsert_customers(base: DataFrame, delta: DataFrame) -> DataFrame:

@@ -59,16 +59,14 @@ class LandingLoader:
             .select("kind", "file_name", "line_no", "arrived_at", "record")
         )
 
-    def bronze_delta(self, kind: str) -> DataFrame:
+    def bronze_delta(self, kind: str, keep_run: bool = False) -> DataFrame:
         """Typed bronze delta rows of ``kind`` ('sales' or 'customer') loaded
-        by committed runs, with their file, line number and arrival time."""
+        by committed runs, with their file, line number and arrival time, and the
+        run if ``keep_run``."""
         sub = "sales" if kind == ld.SALES else "customers"
         committed = self.ledger().select("run").distinct()
-        return (
-            self.spark.read.parquet(f"{self.state_dir}/{sub}")
-            .join(committed, "run", "left_semi")
-            .drop("run")
-        )
+        rows = self.spark.read.parquet(f"{self.state_dir}/{sub}").join(committed, "run", "left_semi")
+        return rows if keep_run else rows.drop("run")
 
     def new_lines(self, landing: DataFrame) -> DataFrame:
         """Lines of ``landing`` that no committed run has handled, copies removed."""

@@ -7,10 +7,11 @@ reader sees either the complete old or the complete new contents, never a
 half-written or empty table.  A failed write leaves the previous version in
 place.
 
-Every load step appends a row to ``ops.load_log``: run id, layer, table,
-status ('ok', 'failed' or 'skipped'), rows written, start time, seconds and
-error text.  A load that stopped part-way can be resumed: steps already
-written in that run are skipped.
+Every load step appends a row to ``ops.load_log``: run id, job, layer, table,
+status ('ok', 'failed' or 'skipped'), rows written and how many of them hold
+text over the limit, start time, seconds, error text, and the run's as-of date
+and load time.  A load that stopped part-way can be resumed: it keeps its as-of
+date and load time, and tables that still are as it wrote them are skipped.
 """
 
 from __future__ import annotations
@@ -19,10 +20,12 @@ import datetime as dt
 import time
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    DateType,
     DoubleType,
     LongType,
     StringType,
@@ -31,6 +34,9 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from strata.operators.quality import widest_text
+from strata.schemas import TEXT_WIDTH, text_columns
+
 LAYERS = ("bronze", "silver", "gold", "ops")
 
 LOG_SCHEMA = StructType(
@@ -43,14 +49,29 @@ LOG_SCHEMA = StructType(
         StructField("started_at", TimestampNTZType()),
         StructField("seconds", DoubleType()),
         StructField("error", StringType()),
+        StructField("job", StringType()),
+        StructField("wide_rows", LongType()),
+        StructField("as_of", DateType()),
+        StructField("loaded_at", TimestampNTZType()),
     ]
 )
+STORE = "store"
 
 
 class LoadError(RuntimeError):
     """A load step failed; earlier steps stay written, later ones were skipped."""
 
 
+@dataclass(frozen=True)
+class UnfinishedRun:
+    """A load that stopped part-way: its tables that need not be written again, and its dates."""
+
+    run_id: str
+    written: frozenset[str]
+    as_of: dt.date
+    loaded_at: dt.datetime
+
+
 def new_run_id() -> str:
     return dt.datetime.now().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
@@ -92,18 +113,28 @@ class Warehouse:
     def table(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.qualified(layer, name))
 
-    def replace(self, layer: str, name: str, df: DataFrame, version: str) -> int:
-        """Atomically replace ``layer.name`` with ``df``; return rows written.
+    def create_empty(self, layer: str, name: str, schema: StructType) -> int:
+        """Drop ``layer.name`` if it exists and create it without rows; return the rows it had.
+
+        Only the catalog entry is dropped; the old files stay."""
+        before = self.table(layer, name).count() if self.exists(layer, name) else 0
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, name)}")
+        self.replace(layer, name, self.spark.createDataFrame([], schema), "empty")
+        return before
+
+    def replace(self, layer: str, name: str, df: DataFrame, version: str) -> tuple[int, int]:
+        """Atomically replace ``layer.name`` with ``df``; return the rows written and
+        how many of them hold text over ``TEXT_WIDTH`` characters.
 
         Every attempt writes a folder of its own, so a run that is resumed never
         writes over files that the catalog already points to.
 
-        The row count is observed during the write, so the data is computed
+        Both counts are observed during the write, so the data is computed
         once."""
         path = f"{self.root}/{layer}/{name}/v={version}-{uuid.uuid4().hex[:8]}"
         obs = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:6]}")
-        df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
-        n = int(obs.get["n"])
+        wide = F.count_if(widest_text(text_columns(df.schema)) > TEXT_WIDTH)
+        df.observe(obs, F.count(F.lit(1)).alias("n"), wide.alias("wide")).write.mode("overwrite").parquet(path)
         target = self.qualified(layer, name)
         if self.exists(layer, name):
             self.spark.sql(f"ALTER TABLE {target} SET LOCATION '{path}'")
@@ -112,7 +143,7 @@ class Warehouse:
             self.spark.catalog.createTable(
                 f"{self.database(layer)}.{name}", path=path, source="parquet", schema=df.schema
             )
-        return n
+        return int(obs.get["n"]), int(obs.get["wide"])
 
     def store(self, layer: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace ``tables`` as one logged run; return them as written."""
@@ -142,28 +173,31 @@ class Warehouse:
             return self.spark.createDataFrame([], LOG_SCHEMA)
         return self.table("ops", "load_log")
 
-    def unfinished_run(self, layer: str, tables: Sequence[str], source: str) -> tuple[str, set[str]] | None:
-        """The latest run of ``layer`` if it did not write all of ``tables``
-        (it failed or was stopped) and no load of the layer ``source`` came after
-        it began: (run_id, tables already written in it).
+    def unfinished_run(self, job: str, layer: str, tables: Sequence[str], source: str) -> UnfinishedRun | None:
+        """The latest run of ``job`` if it did not write all of ``tables``, and no load
+        of the layer ``source`` came after it began.
+
+        A table that another job has written since is not counted as written.
         Reads only the small log table."""
         log = self.load_log().where(F.col("layer") == layer)
-        latest = log.groupBy("run_id").agg(F.max("started_at").alias("t"), F.min("started_at").alias("began"))
-        row = latest.orderBy(F.col("t").desc(), F.col("run_id").desc()).limit(1).collect()
-        if not row:
+        runs = log.where(F.col("job") == job).groupBy("run_id").agg(
+            F.max("started_at").alias("t"), F.min("started_at").alias("began"),
+            F.max("as_of").alias("as_of"), F.max("loaded_at").alias("loaded_at"),
+        )
+        run = runs.orderBy(F.col("t").desc(), F.col("run_id").desc()).first()
+        if not run:
             return None
-        run_id = row[0]["run_id"]
-        newer = (F.col("layer") == source) & (F.col("started_at") > F.lit(str(row[0]["began"])).cast("timestamp_ntz"))
+        newer = (F.col("layer") == source) & (F.col("started_at") > F.lit(str(run["began"])).cast("timestamp_ntz"))
         if self.load_log().where(newer).limit(1).count():
             return None
-        done = {
-            r["table_name"]
-            for r in log.where((F.col("run_id") == run_id) & (F.col("status") == "ok"))
-            .select("table_name")
-            .distinct()
-            .collect()
-        }
-        return None if set(tables) <= done else (run_id, done)
+        last = F.max_by("run_id", F.struct("started_at", "run_id")) == run["run_id"]
+        written = log.where(F.col("status") == "ok").groupBy("table_name").agg(
+            last.alias("kept"), F.bool_or(F.col("run_id") == run["run_id"]).alias("done")
+        ).where("done").collect()
+        if set(tables) <= {r["table_name"] for r in written}:
+            return None
+        kept = frozenset(r["table_name"] for r in written if r["kept"])
+        return UnfinishedRun(run["run_id"], kept, run["as_of"], run["loaded_at"])
 
     # -- ordered load steps ------------------------------------------------
     def run_steps(
@@ -171,7 +205,10 @@ class Warehouse:
         layer: str,
         steps: Sequence[tuple[str, Callable[[], DataFrame]]],
         run_id: str,
-        skip: set[str] = frozenset(),
+        skip: frozenset[str] = frozenset(),
+        job: str = STORE,
+        as_of: dt.date | None = None,
+        loaded_at: dt.datetime | None = None,
     ) -> list[tuple[str, int]]:
         """Replace each table in order; log every step.
 
@@ -180,24 +217,25 @@ class Warehouse:
         Tables in ``skip`` (already written by this run) are not rewritten.
         Returns (table_name, n_rows) of the steps written now."""
         written: list[tuple[str, int]] = []
+        run = (as_of, loaded_at)
         for i, (name, build) in enumerate(steps):
             if name in skip:
                 continue
             started = dt.datetime.now()
             t0 = time.monotonic()
             try:
-                n = self.replace(layer, name, build(), run_id)
+                n, wide = self.replace(layer, name, build(), run_id)
             except Exception as exc:  # logged, then raised as LoadError
                 seconds = time.monotonic() - t0
-                rows = [(run_id, layer, name, "failed", None, started, seconds, str(exc))]
+                rows = [(run_id, layer, name, "failed", None, started, seconds, str(exc), job, None, *run)]
                 rows += [
-                    (run_id, layer, later, "skipped", None, dt.datetime.now(), 0.0, None)
+                    (run_id, layer, later, "skipped", None, dt.datetime.now(), 0.0, None, job, None, *run)
                     for later, _ in steps[i + 1:]
                     if later not in skip
                 ]
                 self.append_log(rows)
                 raise LoadError(f"{layer}.{name} failed: {exc}") from exc
-            self.append_log([(run_id, layer, name, "ok", n, started, time.monotonic() - t0, None)])
+            self.append_log([(run_id, layer, name, "ok", n, started, time.monotonic() - t0, None, job, wide, *run)])
             written.append((name, n))
         return written
 
