@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata.jobs import common
 from strata.jobs.silver import _INT_DATE
 from strata.plans.warehouse import Warehouse
-from strata.plans import deltas
+from strata.plans import deltas, snapshots
 from strata.plans.incremental import LandingLoader
 from strata.plans.sales_reports import SalesReports
 from strata.session import new_work_dir
@@ -74,6 +74,17 @@ def upsert_customer_delta(spark: SparkSession, folder: str, wh: Warehouse | None
     return common.stored(spark, wh, "silver", "merged_customers", result)
 
 
+def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers and sales that the landed deltas add, remove or change."""
+    parsed = _parsed(spark, folder)
+    customers, sales = common.silver_customers(spark, folder), common.silver_sales(spark, folder)
+    upserted = deltas.upsert_customers(customers, deltas.landed_customers(parsed))
+    merged = deltas.merge_sales(sales, deltas.landed_sales(parsed))
+    return snapshots.snapshot_changes("customers", customers, upserted, ["cst_id"], deltas.CUSTOMER_OUT).unionByName(
+        snapshots.snapshot_changes("sales", sales, merged, deltas.SALES_KEY, deltas.SALES_OUT)
+    )
+
+
 def customer_change_history(spark: SparkSession, folder: str) -> DataFrame:
     """Type-2 history of customer profiles from the extract and landed changes."""
     return deltas.customer_history(common.silver_customers(spark, folder), deltas.landed_customers(_parsed(spark, folder)))
@@ -305,3 +316,24 @@ SELECT cst_id, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_cr
 FROM marked WHERE is_new
 WINDOW v AS (PARTITION BY cst_id ORDER BY src, arrived_at NULLS FIRST, file_name NULLS FIRST, line_no NULLS FIRST)
 """
+
+
+def _changes_sql(table: str, before: str, after: str, keys: list[str], columns: list[str]) -> str:
+    """Records that differ between two statements' rows, by comparing sorted lists of values."""
+    others = [c for c in columns if c not in keys]
+    lists = ", ".join(f"list_sort(list(struct_pack(v := {c}))) AS {c}" for c in others)
+    rows = ", ".join(f"{c} := {c}" for c in others)
+    side = f"SELECT {', '.join(keys)}, count(*) AS n, {lists}, list_sort(list(struct_pack({rows}))) AS all_rows FROM ({{}}) GROUP BY ALL"
+    changed = ", ".join(f"CASE WHEN b.{c} IS DISTINCT FROM a.{c} THEN '{c}' END" for c in others)
+    return f"""
+SELECT '{table}' AS table_name, [{', '.join(f'coalesce(a.{k}, b.{k})' for k in keys)}] AS record_key,
+       CASE WHEN b.n IS NULL THEN 'added' WHEN a.n IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       coalesce(b.n, 0) AS rows_before, coalesce(a.n, 0) AS rows_after,
+       CASE WHEN b.n IS NULL OR a.n IS NULL THEN [] ELSE list_filter([{changed}], lambda c: c IS NOT NULL) END AS changed_columns
+FROM ({side.format(before)}) b FULL JOIN ({side.format(after)}) a ON {' AND '.join(f'a.{k} IS NOT DISTINCT FROM b.{k}' for k in keys)}
+WHERE a.all_rows IS DISTINCT FROM b.all_rows"""
+
+
+SNAPSHOT_CHANGES_SQL = _changes_sql(
+    "customers", _with_silver() + "SELECT * FROM s_customers", UPSERT_CUSTOMER_DELTA_SQL, ["cst_id"], deltas.CUSTOMER_OUT
+) + " UNION ALL " + _changes_sql("sales", _with_silver() + "SELECT * FROM s_sales", MERGE_SALES_DELTA_SQL, deltas.SALES_KEY, deltas.SALES_OUT)
