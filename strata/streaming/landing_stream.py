@@ -11,14 +11,17 @@ State read by a batch is only what earlier batches committed:
 * ``sales``       good sales lines cleansed by the silver rules.
 * ``customers``   the live table: latest profile per id up to each batch.
 * ``quarantine``  malformed lines of kept deliveries.
+* ``lines``       line numbers handled, as ranges: one row for a delivery that came whole.
 * ``daily``       per-batch partial (order_day, lines, revenue, dropped_late)
-  with a lateness limit; ``watermark`` holds the latest order date seen.
+  with a lateness limit.
+* ``watermark``   deliveries with a later order date than all before them, at
+  most one for each day; each batch writes them anew.
 * ``arrivals``    per-batch partial counts per arrival hour.
 
 The watermark is kept per delivery: lines of a delivery are late when their
 order date is more than ``lateness_days`` before the latest order date of all
 earlier deliveries, so the result does not depend on how the stream is cut
-into batches.  Only the single latest order date is carried between batches.
+into batches, even if a batch ends within a delivery.
 """
 
 from __future__ import annotations
@@ -52,7 +55,7 @@ CUSTOMER_SCHEMA = (
 )
 QUARANTINE_SCHEMA = "file_name string, line_no int, line string, reason string"
 DAILY_SCHEMA = "order_day date, lines bigint, revenue bigint, dropped_late bigint"
-WATERMARK_SCHEMA = "max_order_dt date"
+WATERMARK_SCHEMA = "arrived_at timestamp_ntz, file_name string, newest date"
 ARRIVALS_SCHEMA = "arrival_hour timestamp_ntz, deliveries bigint, data_lines bigint, bad_lines bigint, redeliveries bigint"
 
 NEWEST_PROFILE = ["cst_create_date", "arrived_at", "file_name", "line_no"]
@@ -60,7 +63,7 @@ NEWEST_PROFILE = ["cst_create_date", "arrived_at", "file_name", "line_no"]
 LINE_KEYS = ["file_name", "arrived_at", "line_no"]
 
 TABLES = {
-    "lines": "file_name string, arrived_at timestamp_ntz, line_no int",
+    "lines": "file_name string, arrived_at timestamp_ntz, first int, last int",
     "deliveries": DELIVERY_SCHEMA,
     "sales": SALES_SCHEMA,
     "customers": CUSTOMER_SCHEMA,
@@ -83,6 +86,13 @@ def landing_stream(
     )
 
 
+def line_ranges(lines: DataFrame) -> DataFrame:
+    """Runs of consecutive line numbers of each delivery, as ``first`` and ``last``."""
+    place = F.row_number().over(Window.partitionBy("file_name", "arrived_at").orderBy("line_no"))
+    runs = lines.select(*LINE_KEYS, (F.col("line_no") - place).alias("run"))
+    return runs.groupBy("file_name", "arrived_at", "run").agg(F.min("line_no").alias("first"), F.max("line_no").alias("last")).drop("run")
+
+
 class LandingStreamSink:
     """``foreachBatch`` handler that maintains the landing outputs."""
 
@@ -101,9 +111,9 @@ class LandingStreamSink:
             df = df.where(F.col("batch") < before)
         return df.drop("batch")
 
-    def _live(self, before: int | None = None) -> DataFrame:
-        """The live customers as the last batch (before ``before``) left them."""
-        batches = self.spark.read.schema(CUSTOMER_SCHEMA + ", batch long").parquet(f"{self.state_dir}/customers")
+    def _latest(self, name: str, before: int | None = None) -> DataFrame:
+        """A table that each batch writes anew, as the last one (before ``before``) left it."""
+        batches = self.spark.read.schema(TABLES[name] + ", batch long").parquet(f"{self.state_dir}/{name}")
         if before is not None:
             batches = batches.where(F.col("batch") < before)
         last = batches.agg(F.max("batch")).first()[0]
@@ -117,9 +127,10 @@ class LandingStreamSink:
         spark = self.spark
         # A delivery may be spread over several stream files, so what counts as
         # handled is the line, not its delivery.
-        handled = self.table("lines", before=batch_id)
-        lines = batch.select(*ld.LINE_COLUMNS).dropDuplicates(LINE_KEYS).join(handled, LINE_KEYS, "left_anti")
-        self._write("lines", lines.select(*LINE_KEYS), batch_id)
+        handled = self.table("lines", before=batch_id).alias("h")
+        same = F.expr("h.file_name = l.file_name and h.arrived_at = l.arrived_at and l.line_no between h.first and h.last")
+        lines = batch.select(*ld.LINE_COLUMNS).dropDuplicates(LINE_KEYS).alias("l").join(handled, same, "left_anti")
+        self._write("lines", line_ranges(lines), batch_id)
         seen = self.table("deliveries", before=batch_id)
         new = lines.select("file_name", "arrived_at").distinct().join(
             seen.select("file_name", "arrived_at"), ["file_name", "arrived_at"], "left_anti"
@@ -146,7 +157,7 @@ class LandingStreamSink:
         sales = landed_sales(parsed)
         self._write("sales", sales.select(*ARRIVAL, *SALES_OUT), batch_id)
         changes = landed_customers(parsed).select(*ARRIVAL, *CUSTOMER_OUT)
-        live = self._live(before=batch_id).select(*changes.columns).unionByName(changes)
+        live = self._latest("customers", before=batch_id).select(*changes.columns).unionByName(changes)
         self._write("customers", latest_per_key(live, ["cst_id"], [F.col(c).desc_nulls_last() for c in NEWEST_PROFILE]), batch_id)
         self._write("quarantine", ld.malformed_lines(parsed), batch_id)
         self._daily(sales, batch_id)
@@ -155,16 +166,13 @@ class LandingStreamSink:
 
     def _daily(self, sales: DataFrame, batch_id: int) -> None:
         dated = sales.where(F.col("sls_order_dt").isNotNull())
-        prior = self.table("watermark", before=batch_id).agg(F.max("max_order_dt").alias("m")).first()["m"]
-        per_delivery = dated.groupBy("arrived_at", "file_name").agg(F.max("sls_order_dt").alias("d_max"))
-        before = Window.orderBy("arrived_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
-        marks = per_delivery.select(
-            "arrived_at", "file_name", "d_max",
-            F.max("d_max").over(before).alias("batch_prev"),
-        )
-        prev = F.greatest(F.col("batch_prev"), F.lit(prior)) if prior is not None else F.col("batch_prev")
-        marks = marks.select("arrived_at", "file_name", "d_max", F.date_sub(prev, self.lateness_days).alias("mark"))
-        j = dated.join(marks.select("arrived_at", "file_name", "mark"), ["arrived_at", "file_name"])
+        delivery = ["arrived_at", "file_name"]
+        here = dated.groupBy(*delivery).agg(F.max("sls_order_dt").alias("newest"))
+        known = self._latest("watermark", before=batch_id).unionByName(here).groupBy(*delivery).agg(F.max("newest").alias("newest"))
+        before = F.max("newest").over(Window.orderBy(*delivery).rowsBetween(Window.unboundedPreceding, -1))
+        marks = known.withColumn("before", before).persist()
+        self._write("watermark", marks.where("before is null or newest > before").drop("before"), batch_id)
+        j = dated.join(marks.select(*delivery, F.date_sub("before", self.lateness_days).alias("mark")), delivery)
         late = F.coalesce(F.col("sls_order_dt") < F.col("mark"), F.lit(False))
         daily = j.groupBy(F.col("sls_order_dt").alias("order_day")).agg(
             F.count_if(~late).alias("lines"),
@@ -172,9 +180,7 @@ class LandingStreamSink:
             F.count_if(late).alias("dropped_late"),
         )
         self._write("daily", daily, batch_id)
-        newest = marks.agg(F.max("d_max").alias("m")).first()["m"]
-        best = max([d for d in (prior, newest) if d is not None], default=None)
-        self._write("watermark", self.spark.createDataFrame([(best,)], WATERMARK_SCHEMA), batch_id)
+        marks.unpersist()
 
     def _arrivals(self, lines: DataFrame, deliveries: DataFrame, parsed: DataFrame, batch_id: int) -> None:
         hour = F.date_trunc("hour", F.col("arrived_at")).cast("timestamp_ntz")
@@ -199,7 +205,7 @@ class LandingStreamSink:
         return self.table("sales").select("file_name", "line_no", *SALES_OUT)
 
     def live_customers(self) -> DataFrame:
-        return self._live().select(*CUSTOMER_OUT)
+        return self._latest("customers").select(*CUSTOMER_OUT)
 
     def daily_revenue(self) -> DataFrame:
         return self.table("daily").groupBy("order_day").agg(

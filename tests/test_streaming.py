@@ -10,7 +10,7 @@ from compare import rows_of_spark
 from strata.jobs import common
 from strata.plans import deltas
 from strata.sources import landing as ld
-from strata.streaming.landing_stream import run_landing_stream
+from strata.streaming.landing_stream import LANDING_SCHEMA, LandingStreamSink, run_landing_stream
 
 
 def _split_landing(spark, folder, parts=4):
@@ -86,3 +86,16 @@ def test_table_of_part_files_with_split_deliveries(spark, sf0001, tmp_path):
     parts = run_landing_stream(spark, str(tmp_path / "parts"), str(tmp_path / "b"), pattern="landing_lines*.parquet")
     expected = sorted(rows_of_spark(whole.silver_sales()), key=repr)
     assert expected and sorted(rows_of_spark(parts.silver_sales()), key=repr) == expected
+
+
+def test_a_delivery_cut_by_a_batch_is_not_late_to_itself(spark, tmp_path):
+    # Made-up delivery: a batch ends after its newest order, the next one brings an old order.
+    text = ["header", "SO1,a,1,20240130,0,0,5,1,5", "SO2,a,1,20240101,0,0,7,1,7"]
+    rows = [("sales_details_20240201_0000001.csv", dt.datetime(2024, 2, 1), k + 1, line) for k, line in enumerate(text)]
+    rows.append(("sales_details_20240202_0000002.csv", dt.datetime(2024, 2, 2), 2, text[2]))
+    lines = spark.createDataFrame(rows, LANDING_SCHEMA)
+    sink = LandingStreamSink(spark, str(tmp_path))
+    sink(lines.where("line_no < 3 and file_name not like '%2.csv'"), 0)
+    sink(lines.where("line_no = 3"), 1)
+    sink(lines, 2)
+    assert sorted(map(tuple, sink.daily_revenue().collect())) == [(dt.date(2024, 1, 1), 1, 7, 1), (dt.date(2024, 1, 30), 1, 5, 0)]
