@@ -127,7 +127,7 @@ def pack(documents: DataFrame, vocabulary: str, size: int = 2048) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
         for batch in slices(batches):
-            encoded = encoder.encode(batch["text"].to_pylist())
+            encoded = encoder.encode(batch["text"])
             yield rows([w for i, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True) for w in packer.add(i, ids + end)])
         yield rows(list(packer.close()))
 

@@ -46,7 +46,7 @@ def write_tokens(documents: DataFrame, vocabulary: str, path: str) -> None:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = 0
         for batch in slices(joined(batches), limit=SEGMENT_BYTES):
-            coded = [ids + end for ids in encoder.encode(batch["text"].to_pylist())]
+            coded = [ids + end for ids in encoder.encode(batch["text"])]
             ids = np.frombuffer(b"".join(coded), dtype="<u4").astype(np.int64)
             data, sizes, checksums = encode(ids)
             row = {"part": TaskContext.get().partitionId(), "first": first, "n_tokens": len(ids),

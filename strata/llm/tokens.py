@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import os
-import re
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-_GAP = re.compile(r"(?<=\S) (?=\S)")
-_UNEVEN = re.compile(r"\s\s")
-#: Words kept between texts; about 150 MB.
-CACHE_WORDS = 1_000_000
-_shared: dict[int, tuple[Tokenizer, dict[str, bytes]]] = {}
+from strata.llm.words import hash_spans, utf8
+
+#: Words kept between texts, in about 50 bytes each.
+CACHE_WORDS = 2_000_000
+_shared: dict[int, tuple[Tokenizer, KnownWords]] = {}
 
 
 def tokenizer_file(name: str) -> str:
@@ -20,54 +21,130 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places of some spans, one span after the other."""
+    before = np.cumsum(lengths) - lengths
+    return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
+
+
+class KnownWords:
+    """Words and their token ids in flat arrays, found by hash."""
+
+    def __init__(self) -> None:
+        self.hashes = np.zeros(0, np.uint64)
+        self.order = np.zeros(0, np.int32)
+        self.text, self.text_ends = np.zeros(0, np.uint8), np.zeros(1, np.int64)
+        self.ids, self.id_ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each hash; -1 if it isn't known."""
+        if not len(self.order):
+            return np.full(len(hashes), -1)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.order) - 1)
+        return np.where(self.hashes[at] == hashes, self.order[at], -1)
+
+    def add(self, hashes: np.ndarray, words: list[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
+        if len(self.order) + len(words) > CACHE_WORDS:
+            self.__init__()
+        count = len(self.order)
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.order = np.insert(self.order, at, np.arange(count, count + len(words), dtype=np.int32))
+        self.text = np.concatenate([self.text, np.frombuffer(b"".join(words), np.uint8)])
+        self.text_ends = np.concatenate([self.text_ends, self.text_ends[-1] + np.cumsum([len(w) for w in words])])
+        self.ids = np.concatenate([self.ids, ids])
+        self.id_ends = np.concatenate([self.id_ends, self.id_ends[-1] + np.cumsum(sizes)])
+
+
+def cut_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where words start: at texts, and at single spaces between two characters that surely
+    aren't white space.  Words go up to the next start."""
+    cuts = np.flatnonzero(data == 32)
+    cuts = cuts[(cuts > 2) & (cuts < len(data) - 1)]
+    after, last, lead, first = data[cuts + 1], data[cuts - 1], data[cuts - 2], data[cuts - 3]
+    # ASCII white space and controls; white space in UTF-8 begins with one of these bytes.
+    wide = np.zeros(256, dtype=bool)
+    wide[[0xC2, 0xE1, 0xE2, 0xE3]] = True
+    sure = (after > 32) & (last > 32) & ~wide[after] & ((last < 128) | ~(wide[lead] | wide[first]))
+    start = np.zeros(len(data) + 1, dtype=bool)
+    start[cuts[sure]] = True
+    start[offsets] = start[np.maximum(offsets, 1) - 1] = False
+    start[offsets[:-1][offsets[1:] > offsets[:-1]]] = True
+    return np.flatnonzero(start)
+
+
 class WordEncoder:
     """Encodes texts as a ``tokenizers`` vocabulary file does, without special tokens.
 
     The pre-tokenizers of byte-level and of word-end BPE never join what a
     single space between two other characters separates.  So a text is cut
-    there, and the library is asked once for each distinct word, which keeps it
-    for later texts.  Ids come as little-endian unsigned 32-bit integers."""
+    there, and the library is asked once for each distinct word, which is kept
+    for later texts.  Words are looked up by hash for a whole batch; their bytes are
+    compared, and a text with a word that only shares its hash is encoded as a whole."""
 
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
             self.vocabulary = file.read()
 
-    def _open(self) -> tuple[Tokenizer, dict[str, bytes]]:
+    def _open(self) -> tuple[Tokenizer, KnownWords]:
         key = hash(self.vocabulary)
         if key not in _shared:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            _shared[key] = Tokenizer.from_str(self.vocabulary), {}
+            _shared[key] = Tokenizer.from_str(self.vocabulary), KnownWords()
         return _shared[key]
 
     @staticmethod
-    def _mark(tokenizer: Tokenizer) -> tuple[str, int]:
-        """A special token of the vocabulary: put between words, it keeps them apart in one call."""
+    def _ask(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has.  A special token of the vocabulary, put
+        between words, keeps them apart in one call."""
         special = tokenizer.get_added_tokens_decoder()
-        return next(((token.content, i) for i, token in special.items() if token.special), ("", -1))
+        mark, mark_id = next(((token.content, i) for i, token in special.items() if token.special), ("", -1))
+        found, sizes = [], []
+        for k in range(0, len(words), 4096):
+            part = words[k : k + 4096]
+            joined = mark.join(part)
+            if mark and joined.count(mark) == len(part) - 1:
+                (coded,) = tokenizer.encode_batch_fast([joined], add_special_tokens=False)
+                ids = np.array(coded.ids, dtype=np.uint32)
+                ends = np.flatnonzero(ids == mark_id)
+                sizes.append(np.diff(ends, prepend=-1, append=len(ids)) - 1)
+                found.append(np.delete(ids, ends))
+            else:
+                coded = [e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+                sizes.append([len(ids) for ids in coded])
+                found.append(np.array([i for ids in coded for i in ids], dtype=np.uint32))
+        return np.concatenate(found), np.concatenate(sizes)
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array | list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; none for NULL."""
         tokenizer, known = self._open()
-        cut = []
-        for text in texts:
-            text = text or ""
-            first, *rest = _GAP.split(text) if _UNEVEN.search(text) or text[:1] == " " or text[-1:] == " " else text.split(" ")
-            cut.append([first, *[" " + word for word in rest]])
-        wanted = set().union(*cut)
-        if len(known) + len(wanted) > CACHE_WORDS:
-            known.clear()
-        new = [word for word in wanted if word not in known]
-        mark, mark_id = self._mark(tokenizer)
-        joined = [word for word in new if mark and mark not in word]
-        for k in range(0, len(joined), 4096):
-            part = joined[k : k + 4096]
-            (found,) = tokenizer.encode_batch_fast([mark.join(part)], add_special_tokens=False)
-            ids = np.array(found.ids, dtype="<u4")
-            ends = [*(4 * np.flatnonzero(ids == mark_id)).tolist(), 4 * len(ids)]
-            data, start = ids.tobytes(), 0
-            for word, end in zip(part, ends, strict=True):
-                known[word] = data[start:end]
-                start = end + 4
-        for word in new:
-            if word not in known:
-                known[word] = np.array(tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        return [b"".join([known[word] for word in words]) for words in cut]
+        data, offsets = utf8(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()))
+        starts = cut_words(data, offsets)
+        ends = np.append(starts[1:], len(data))
+        codes, hashes = pd.factorize(hash_spans(data, starts, ends))
+        at = known.find(hashes)
+        if (at < 0).any():
+            if len(known.order) + int((at < 0).sum()) > CACHE_WORDS:
+                at[:] = -1
+            new = np.flatnonzero(at < 0)
+            new = new[np.argsort(hashes[new])]
+            first = np.zeros(len(hashes), dtype=np.int64)
+            first[codes[::-1]] = np.arange(len(codes))[::-1]
+            whole = data.tobytes()
+            words = [whole[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)]
+            known.add(hashes[new], words, *self._ask(tokenizer, [word.decode() for word in words]))
+            at = known.find(hashes)
+        at = at[codes]
+        lengths = ends - starts
+        same = known.text_ends[at + 1] - known.text_ends[at] == lengths
+        differs = known.text[np.minimum(spread(known.text_ends[at], lengths), len(known.text) - 1)] != data if len(data) else data
+        text_of = np.searchsorted(offsets, starts, side="right") - 1
+        unsure = {*text_of[~same].tolist(), *(np.searchsorted(offsets, np.flatnonzero(differs), side="right") - 1).tolist()}
+        sizes = known.id_ends[at + 1] - known.id_ends[at]
+        ids = known.ids[spread(known.id_ends[at], sizes)].astype("<u4").tobytes()
+        bounds = 4 * np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, offsets)]
+        coded = [ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+        for k in unsure:
+            text = data[offsets[k] : offsets[k + 1]].tobytes().decode()
+            coded[k] = np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return coded

@@ -60,6 +60,13 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             start = end
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = _BYTE_CODES) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(codes[data] * _power(_BASE, len(data)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power(_BASE_INVERSE, len(data) + 1)[starts])
+
+
 @dataclass
 class Words:
     """Hashes of all words of a batch; text ``i`` has ``hashes[bounds[i]:bounds[i + 1]]``."""
@@ -89,7 +96,4 @@ def hash_words(column: pa.Array, separators: bytes = SPACES) -> Words:
     first[cuts] = word[cuts]
     last[cuts - 1] = word[cuts - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(codes[data] * _power(_BASE, len(data)), out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _power(_BASE_INVERSE, len(data) + 1)[starts]
-    return Words(mix(hashes), np.searchsorted(starts, offsets), starts, ends, data, offsets)
+    return Words(hash_spans(data, starts, ends, codes), np.searchsorted(starts, offsets), starts, ends, data, offsets)
