@@ -9,10 +9,12 @@ import pandas as pd
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from strata.llm.words import hash_spans, utf8
+from strata.llm.words import hash_spans, slices, utf8
 
 #: Words kept between texts, in about 50 bytes each.
-CACHE_WORDS = 2_000_000
+CACHE_WORDS = 1_000_000
+#: Bytes of text that are looked up together.
+LOOKUP_BYTES = 2 << 20
 _shared: dict[int, tuple[Tokenizer, KnownWords]] = {}
 
 
@@ -117,8 +119,12 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array | list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for NULL."""
+        column = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        batch = pa.RecordBatch.from_arrays([column], ["text"])
+        return [ids for part in slices(iter([batch]), limit=LOOKUP_BYTES) for ids in self._encode(*utf8(part["text"]))]
+
+    def _encode(self, data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
         tokenizer, known = self._open()
-        data, offsets = utf8(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()))
         starts = cut_words(data, offsets)
         ends = np.append(starts[1:], len(data))
         codes, hashes = pd.factorize(hash_spans(data, starts, ends))

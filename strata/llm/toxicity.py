@@ -35,7 +35,7 @@ CONTRAST, EVIDENCE, SUPPORT = 20, 32, 0.012
 #: Share of ordinary texts from which on a word that only looks like a telling one is taken for ordinary.
 ALIKE = 0.001
 STEM = range(4, 9)
-CACHE_WORDS = 400_000
+CACHE_WORDS = 200_000
 
 
 def _window(word: str) -> str:
