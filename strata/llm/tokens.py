@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from tokenizers import Tokenizer
 
@@ -124,10 +123,12 @@ class WordEncoder:
         return [ids for part in slices(iter([batch]), limit=LOOKUP_BYTES) for ids in self._encode(*utf8(part["text"]))]
 
     def _encode(self, data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+        from pandas import factorize  # here, because Spark's driver would only hold it in memory
+
         tokenizer, known = self._open()
         starts = cut_words(data, offsets)
         ends = np.append(starts[1:], len(data))
-        codes, hashes = pd.factorize(hash_spans(data, starts, ends))
+        codes, hashes = factorize(hash_spans(data, starts, ends))
         at = known.find(hashes)
         if (at < 0).any():
             if len(known.order) + int((at < 0).sum()) > CACHE_WORDS:
