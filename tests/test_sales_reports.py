@@ -13,9 +13,8 @@ from strata.sources.extracts import read_table
 
 def test_split_stopped_and_repeated_updates_give_the_same_reports(spark, odd):
     lines = common.landing(spark, odd).unionByName(read_table(spark, odd, "landing_returns"))
-    middle = lines.select(F.expr("percentile_disc(0.5) within group (order by arrived_at)")).first()[0]
     kept = SalesReports(spark, tempfile.mkdtemp(prefix="strata-reports-"), common.silver_sales(spark, odd))
-    early = lines.where(F.col("arrived_at") < F.lit(str(middle)).cast("timestamp_ntz"))
+    early = lines.where(F.col("arrived_at") < F.lit("2024-06-01 00:00:00").cast("timestamp_ntz"))
     kept.update(early, stop_before_commit=True)
     kept.update(early)
     kept.update(lines)
