@@ -93,18 +93,21 @@ def int_to_date(c: ColumnOrName) -> Column:
 
 def repair_amount(sales: ColumnOrName, qty: ColumnOrName, price: ColumnOrName) -> Column:
     """Sales amount = quantity x |price| when the amount is missing, not positive
-    or inconsistent; otherwise the amount as sent.  Reads raw inputs only."""
+    or inconsistent; otherwise the amount as sent.  Reads raw inputs only.
+
+    NULL when the product passes the int range: no amount can be stated, so the
+    line is set aside with the reason ``sales`` instead of stopping a load."""
     s, q, p = _col(sales), _col(qty), _col(price)
     expected = q.cast("bigint") * F.abs(p.cast("bigint"))
     bad = s.isNull() | (s <= 0) | (s.cast("bigint") != expected)
-    return F.when(bad, expected.cast("int")).otherwise(s)
+    return F.when(bad, expected.try_cast("int")).otherwise(s)
 
 
 def repair_price(sales: ColumnOrName, qty: ColumnOrName, price: ColumnOrName) -> Column:
     """Unit price = raw sales / quantity (truncated toward zero) when the price
     is missing or not positive; NULL when quantity is 0 or NULL."""
     s, q, p = _col(sales), _col(qty), _col(price)
-    derived = F.call_function("div", s.cast("bigint"), F.nullif(q, F.lit(0)).cast("bigint")).cast("int")
+    derived = F.call_function("div", s.cast("bigint"), F.nullif(q, F.lit(0)).cast("bigint")).try_cast("int")
     return F.when(p.isNull() | (p <= 0), derived).otherwise(p)
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import reports
+from strata.plans.checks import split_usable_sales
 from strata.plans.warehouse import LoadError, Warehouse
 from strata.sources.landing import without_trailing_cr
 
@@ -29,3 +30,11 @@ def test_failed_retry_of_a_run_keeps_the_table_and_the_whole_error(spark, tmp_pa
         house.run_steps("silver", [("t", lambda: broken)], "run1")
     assert house.table("silver", "t").count() == 10
     assert text in house.load_log().where("status = 'failed'").first()["error"]
+
+
+def test_an_amount_beyond_int_sets_its_line_aside(spark):
+    columns = "sls_ord_num string, sls_prd_key string, sls_cust_id int, sls_order_dt int, sls_ship_dt int, sls_due_dt int, sls_sales int, sls_quantity int, sls_price int"
+    rows = [(order, "P", 1, 20240102, 20240103, 20240104, 10, n, 10) for order, n in [("A", 1), ("B", 2_000_000_000)]]
+    usable, aside = split_usable_sales(spark.createDataFrame(rows, columns))
+    assert [r["sls_ord_num"] for r in usable.collect()] == ["A"]
+    assert [(r["sls_ord_num"], r["sls_sales"], r["reasons"]) for r in aside.collect()] == [("B", None, ["sales"])]

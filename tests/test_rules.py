@@ -42,6 +42,8 @@ REPAIRS = [
     ((100, None, 50), (100, 50, True)),
     ((100, -2, 50), (-100, 50, True)),
     ((None, 2, None), (None, None, True)),
+    ((100, 2_000_000_000, 2), (None, 2, True)),
+    ((-(2**31), -1, None), (None, None, True)),
 ]
 
 
