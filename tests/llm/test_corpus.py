@@ -215,6 +215,35 @@ def test_licence_notices_wrapped_over_lines(spark):
     assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in found) == expected
 
 
+#: Licences that the classifier never learnt.
+UNSEEN = [
+    "Zlib License", "ISC license", "Eclipse Public License", "Artistic License", "Ruby License", "Boost Software License",
+    "SIL Open Font License", "Academic Free License", "European Union Public Licence", "Python Software Foundation License",
+    "PostgreSQL License", "Microsoft Public License", "Vim License", "PHP License", "Open Software License", "Sleepycat License",
+    "LaTeX Project Public License", "Common Development and Distribution License", "Business Source License", "Unicode License",
+    "Server Side Public License", "GNU Free Documentation License", "GNU Library General Public License",
+]
+
+
+def test_licences_get_their_own_family_or_none(spark):
+    plain = texts(300, 30, seed=9)
+    named = {
+        "GPL": ["GNU General Public License, version 2", "Licensed under the GPL"], "MIT": ["MIT License", "Licensed under the MIT license"],
+        "BSD": ["BSD 3-Clause License", "BSD 2-Clause License"], "Apache": ["Apache License Version 2.0, January 2004", "Licensed under the Apache License 2.0"],
+        "CC-BY": ["Licensed under CC BY 3.0"], "CC-BY-SA": ["Licensed under CC BY-SA 4.0"], "CC-BY-NC": ["Licensed under CC BY-NC 4.0"],
+        "unknown": [
+            "Licensed under CC BY-ND 4.0", "Licensed under CC BY-NC-SA 4.0", "This work is licensed under the GNU Affero General Public License, version 3",
+            "Licensed under the Zlib License; parts are under the ISC license", *(f"Licensed under the {name}" for name in UNSEEN),
+            *(f"Released under the {name}" for name in UNSEEN),
+        ],
+    }
+    notices = [(family, notice) for family, group in named.items() for notice in group]
+    rows = [(k, notice) for k, (_, notice) in enumerate(notices)] + [(1000 + k, text) for k, text in enumerate(plain)]
+    found = {r["doc_id"]: r["family"] for r in licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    wrong = [(notice, found.get(k)) for k, (family, notice) in enumerate(notices) if found.get(k) != family]
+    assert not wrong and max(found) < 1000
+
+
 @pytest.mark.parametrize(("score", "flag", "folds", "fold"), [(toxicity.score_toxicity, "toxic", 4, 2), (quality.score_quality, "quality", 5, 0)])
 def test_filters_on_held_out_documents(spark, odd_documents, no_documents, score, flag, folds, fold):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
