@@ -7,8 +7,9 @@ one whose texts differ from page to page has one near one; the measure is the
 entropy of each text's spread over the pages.  What a node of low importance says
 itself is taken out of every page; the nodes below it are judged by their own texts.
 Branches are taken out whole if their element or class names a part that is
-no content, such as a menu or an advert.  What the page itself declares
-to be its article is never judged by repetition: copied articles are content.
+no content, such as a menu or an advert.  The tree also judges the nodes inside what a
+page declares to be its article, but there a text only counts as repeated if it stands
+in different articles: copies of an article, near ones included, are content.
 """
 
 from __future__ import annotations
@@ -49,12 +50,22 @@ PARTS = {
     "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "replies", "reply", "share", "sidebar",
     "social", "sponsor", "sponsored", "subscribe", "widget",
 }
-#: Words that go with them in names such as ``site-footer``.
-OWNERS = {"main", "page", "post", "site", "user"}
+#: Words that go with them in names such as ``site-footer`` and ``comments-area``.
+OWNERS = {
+    "area", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "form", "inner", "item", "items", "left",
+    "link", "links", "list", "main", "page", "post", "posts", "right", "section", "signup", "site", "slot", "thread", "top", "unit",
+    "user", "wrap", "wrapper",
+}
 #: Elements that hold the content itself; their classes speak of the whole page, as in ``no-sidebar``.
 WHOLE = {"html", "body", "main", "article"}
 IMPORTANCE = 0.2
-PAGES = 4
+#: Pages that a node needs to be judged, and those that one inside articles needs.
+PAGES, ARTICLES = 4, 10
+#: Share of a text's pages that must have articles of their own for it to be a repeated part of articles.
+DIFFERENT = 0.8
+#: What a page breaks off in: the beginning of a tag.
+CUT_TAG = re.compile(r"</?[a-zA-Z][^<>]*\Z")
+DEEP = 400
 
 
 def _names_part(name: str) -> bool:
@@ -106,18 +117,27 @@ def blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
                 del stack[open_p:]
         _, path, main, other = stack[-1]
         names = [n for found in NAMES.findall(attributes) for n in "".join(found).lower().split()]
-        apart = name in OTHER or name == "header" and not main or name not in WHOLE and any(map(_names_part, names))
+        named = name not in WHOLE or name == "article" and main
+        apart = name in OTHER or name == "header" and not main or named and any(map(_names_part, names))
         if apart and not other:
             yield from flush()
         if name not in INLINE or apart:
             words = {w for n in names for w in re.split(r"[^a-z]+", n) if w}
             label = ".".join([name, *sorted(words)])
-            path = f"{path}/{label}" if len(path) < 400 else path
+            # A long path goes on from its digest, so that deep nodes stay apart.
+            path = f"{path if len(path) < DEEP else blake2b(path.encode('utf-8', 'replace'), digest_size=16).hexdigest()}/{label}"
         stack.append((name, path, main or name in ("article", "main") and not apart, other or apart))
-    held.append(page[at:] if not page[at:].startswith("<") else "")
+    held.append(CUT_TAG.sub("", page[at:]))
     yield from flush()
 
 
+def _article_mark(text: str) -> int:
+    """A number that near copies of an article mostly share, and different articles don't: the
+    smallest checksum of three words in a row."""
+    words = text.encode("utf-8", "replace").split()
+    return min((crc32(b" ".join(words[k : k + 3])) for k in range(max(1, len(words) - 2))), default=0)
+
+
 def _host():
     return F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
 
@@ -128,29 +148,41 @@ def low_nodes(pages: DataFrame) -> DataFrame:
     With a text on c of a node's m pages, spread evenly, its entropy is
     log(c) / log(m); importance is one less the mean over the node's texts,
     and needs a few pages to mean anything.  Pages with all the same texts count
-    once: copies of an article do not make it a part of the site's style."""
+    once, and so do all pages of a text that stands in copies of few articles:
+    copies of an article do not make it a part of the site's style."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
             rows = []
             for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
-                texts: dict[str, int] = {}
+                texts: dict[tuple[str, bool], int] = {}
+                article = []
                 whole = blake2b(digest_size=8)
-                for path, main, _, text in blocks(page or ""):
+                for path, main, other, text in blocks(page or ""):
                     coded = text.encode("utf-8", "replace")
                     whole.update(coded + b"\n")
-                    if not main:
-                        texts[path] = crc32(coded, texts.get(path, 0))
+                    if not other:
+                        texts[path, main] = crc32(coded, texts.get((path, main), 0))
+                        if main:
+                            article.append(text)
                 copy = int.from_bytes(whole.digest(), "little", signed=True)
-                rows.extend((host, path, text, copy) for path, text in texts.items())
-            columns = zip(*rows, strict=True) if rows else [()] * 4
-            kinds = [pa.string(), pa.string(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "path", "text", "page"])
-
-    texts = pages.select(_host().alias("host"), "html").mapInArrow(run, "host string, path string, text long, page long").distinct()
-    spread = texts.groupBy("host", "path", "text").agg(F.count("*").alias("n"))
-    nodes = spread.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("same"))
-    low = nodes.where((F.col("pages") >= PAGES) & (1 - F.col("same") / F.col("pages") / F.log("pages") < IMPORTANCE))
+                mark = _article_mark(" ".join(article)) if article else None
+                rows.extend((host, path, text, copy, mark if main else None) for (path, main), text in texts.items())
+            columns = zip(*rows, strict=True) if rows else [()] * 5
+            kinds = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
+            names = ["host", "path", "text", "page", "article"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+
+    texts = pages.select(_host().alias("host"), "html").mapInArrow(run, "host string, path string, text long, page long, article long").distinct()
+    by_article = texts.groupBy("host", "path", "text", "article").agg(F.count("*").alias("n"))
+    spread = by_article.groupBy("host", "path", "text").agg(F.sum("n").alias("n"), F.count("article").alias("articles"))
+    copied = (F.col("articles") > 0) & (F.col("articles") < DIFFERENT * F.col("n"))
+    spread = spread.withColumn("n", F.when(copied, 1).otherwise(F.col("n")))
+    nodes = spread.groupBy("host", "path").agg(
+        F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("same"), F.max("articles").alias("articles")
+    )
+    enough = F.col("pages") >= F.when(F.col("articles") > 0, ARTICLES).otherwise(PAGES)
+    low = nodes.where(enough & (1 - F.col("same") / F.col("pages") / F.log("pages") < IMPORTANCE))
     return low.groupBy("host").agg(F.collect_list("path").alias("paths"))
 
 
@@ -170,7 +202,7 @@ def main_text(pages: DataFrame) -> DataFrame:
             for page, paths in zip(batch["html"].to_pylist(), batch["paths"].to_pylist(), strict=True):
                 dropped = set(paths or ())
                 found = [(main, text) for path, main, other, text in blocks(page or "")
-                         if not other and (main or path not in dropped)]
+                         if not other and path not in dropped]
                 declared = any(main for main, _ in found)
                 texts.append("\n".join(text for main, text in found if main or not declared))
             lengths = pa.array([len(t) for t in texts], pa.int64())

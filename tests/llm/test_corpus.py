@@ -171,6 +171,28 @@ def test_main_text_below_texts_that_recur(spark):
     assert {r["page_id"]: r["text"] for r in found} == expected
 
 
+def test_main_text_without_parts_inside_articles(spark):
+    """The pages are made up; every third article of the second site is a near copy."""
+    parts = [
+        "comment-list", "comments-area", "comments-section", "related-posts", "share-buttons", "ad-container", "ad-slot", "sidebar-right",
+        "newsletter-signup", "widget-area", "nav-links",
+    ]
+    rows = [(k, None, f"<article><p>text</p><div class='{part}'><p>other</div></article>") for k, part in enumerate(parts)]
+    rows += [(20, None, "<article><p>text<article class='comment-body'>troll</article></article>")]
+    rows += [(21, None, "<article><p>I love it</p><3 you all, and this too"), (22, None, "<p>a < b<p>cut <a href='x")]
+    own, copied = texts(40, 60, seed=12), texts(1, 60, seed=13)[0].split()
+    rows += [(100 + k, "http://a.example/", f"<article><h1>{own[k].split()[0]} {k}</h1><p>{own[k]}</p><p class=more>Read on in our app</p></article>") for k in range(40)]
+    near = [" ".join([*copied[:k], "edited", *copied[k + 1 :]]) for k in range(40)]
+    rows += [(200 + k, "http://b.example/", f"<article><h1>One title</h1><p>{near[k]}</p></article>") for k in range(40)]
+    deep = "".join(f"<div class=level{chr(97 + k % 26)}>" for k in range(60))
+    rows += [(300 + k, "http://c.example/", f"{deep}<div><p>text {k}</div><section>Always here</section>") for k in range(6)]
+    found = main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    expected = dict.fromkeys([*range(len(parts)), 20], "text") | {21: "I love it\n<3 you all, and this too", 22: "a < b\ncut"}
+    expected |= {100 + k: f"{own[k].split()[0]} {k}\n{own[k]}" for k in range(40)} | {200 + k: f"One title\n{near[k]}" for k in range(40)}
+    expected |= {300 + k: f"text {k}" for k in range(6)}
+    assert {r["page_id"]: r["text"] for r in found} == expected
+
+
 def test_benchmark_passages_are_found(spark, no_documents):
     items = texts(30, 30, seed=5)
     clean = texts(60, 300, seed=6)
