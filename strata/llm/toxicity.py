@@ -33,6 +33,7 @@ ORDINARY_WORDS = 2000
 #: share of toxic texts has it.
 CONTRAST, EVIDENCE, SUPPORT = 20, 32, 0.012
 #: Share of ordinary texts from which on a word that only looks like a telling one is taken for ordinary.
+#: Of five limits, this one predicts best in cross-validation within the training rows.
 ALIKE = 0.001
 STEM = range(4, 9)
 CACHE_WORDS = 200_000
