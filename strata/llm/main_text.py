@@ -20,12 +20,13 @@ from collections.abc import Iterator
 from hashlib import blake2b
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.tables import read, settle
-from strata.llm.words import slices
+from strata.llm.words import hash_words, mix, slices
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -131,11 +132,18 @@ def blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
     yield from flush()
 
 
-def _article_mark(text: str) -> int:
-    """A number that near copies of an article mostly share, and different articles don't: the
-    smallest checksum of three words in a row."""
-    words = text.encode("utf-8", "replace").split()
-    return min((crc32(b" ".join(words[k : k + 3])) for k in range(max(1, len(words) - 2))), default=0)
+def _article_marks(articles: list[str]) -> np.ndarray:
+    """A number for each article that near copies mostly share, and different articles don't: the
+    smallest hash of three words in a row.  All articles of one or two words have the same."""
+    words = hash_words(pa.array(articles, pa.string()))
+    threes = np.full(len(words.hashes), (1 << 64) - 1, dtype=np.uint64)
+    if not len(threes):
+        return threes.view(np.int64)
+    first, second, third = words.hashes[:-2], words.hashes[1:-1], words.hashes[2:]
+    threes[: len(third)] = mix(first[: len(third)] + second[: len(third)] * np.uint64(3) + third * np.uint64(5))
+    ends = words.bounds[1:]
+    threes[ends - 1] = threes[np.maximum(ends - 2, words.bounds[:-1])] = (1 << 64) - 1
+    return np.minimum.reduceat(threes, words.bounds[:-1]).view(np.int64)
 
 
 def _host():
@@ -154,6 +162,7 @@ def low_nodes(pages: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
             rows = []
+            articles: list[str] = []
             for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
                 texts: dict[tuple[str, bool], int] = {}
                 article = []
@@ -166,12 +175,14 @@ def low_nodes(pages: DataFrame) -> DataFrame:
                         if main:
                             article.append(text)
                 copy = int.from_bytes(whole.digest(), "little", signed=True)
-                mark = _article_mark(" ".join(article)) if article else None
-                rows.extend((host, path, text, copy, mark if main else None) for (path, main), text in texts.items())
+                rows.extend((host, path, text, copy, len(articles) if main else None) for (path, main), text in texts.items())
+                if article:
+                    articles.append(" ".join(article))
             columns = zip(*rows, strict=True) if rows else [()] * 5
             kinds = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
-            names = ["host", "path", "text", "page", "article"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+            *others, number = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
+            marks = pa.array(_article_marks(articles)).take(number)
+            yield pa.RecordBatch.from_arrays([*others, marks], ["host", "path", "text", "page", "article"])
 
     texts = pages.select(_host().alias("host"), "html").mapInArrow(run, "host string, path string, text long, page long, article long").distinct()
     by_article = texts.groupBy("host", "path", "text", "article").agg(F.count("*").alias("n"))
