@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.session import new_work_dir
 from strata.streaming.landing_stream import LandingStreamSink, run_landing_stream
 
+#: Compressed size of the files that a batch takes together.  Every batch costs some
+#: seconds however little it holds.
+BATCH_BYTES = 128 << 20
+
 
 def _run(spark: SparkSession, folder: str) -> LandingStreamSink:
-    return run_landing_stream(spark, folder, new_work_dir(spark, "landing-stream"), pattern="landing_lines*.parquet")
+    state = new_work_dir(spark, "landing-stream")
+    return run_landing_stream(spark, folder, state, pattern="landing_lines*.parquet", bytes_per_batch=BATCH_BYTES)
 
 
 def stream_sales_ingest(spark: SparkSession, folder: str) -> DataFrame:

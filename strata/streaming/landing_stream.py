@@ -75,15 +75,15 @@ TABLES = {
 
 
 def landing_stream(
-    spark: SparkSession, folder: str, pattern: str = "landing_lines*", files_per_batch: int = 1
+    spark: SparkSession, folder: str, pattern: str = "landing_lines*", files_per_batch: int = 1, bytes_per_batch: int | None = None
 ) -> DataFrame:
     """Stream of landed lines from what matches ``pattern`` in ``folder``, oldest
-    files first: Parquet files, or tables stored as folders of part files."""
-    return (
-        spark.readStream.schema(LANDING_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{folder}/{pattern}")
-    )
+    files first: Parquet files, or tables stored as folders of part files.
+
+    A batch takes ``files_per_batch`` files or, if ``bytes_per_batch`` is given, as many
+    as reach that size, so that many small files don't make as many batches."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if bytes_per_batch is None else ("maxBytesPerTrigger", bytes_per_batch)
+    return spark.readStream.schema(LANDING_SCHEMA).option(*limit).parquet(f"{folder}/{pattern}")
 
 
 def line_ranges(lines: DataFrame) -> DataFrame:
@@ -219,13 +219,14 @@ class LandingStreamSink:
 
 
 def run_landing_stream(
-    spark: SparkSession, folder: str, state_dir: str, pattern: str = "landing_lines*", files_per_batch: int = 1
+    spark: SparkSession, folder: str, state_dir: str, pattern: str = "landing_lines*", files_per_batch: int = 1,
+    bytes_per_batch: int | None = None,
 ) -> LandingStreamSink:
     """Process every landed file available now, then stop; a rerun with the
     same ``state_dir`` resumes from the stream checkpoint."""
     sink = LandingStreamSink(spark, state_dir)
     query = (
-        landing_stream(spark, folder, pattern, files_per_batch)
+        landing_stream(spark, folder, pattern, files_per_batch, bytes_per_batch)
         .writeStream.foreachBatch(sink)
         .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint")
         .trigger(availableNow=True)

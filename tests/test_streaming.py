@@ -4,10 +4,11 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark
-from strata.jobs import common
+from strata.jobs import common, streams
 from strata.plans import deltas
 from strata.sources import landing as ld
 from strata.streaming.landing_stream import LANDING_SCHEMA, LandingStreamSink, run_landing_stream
@@ -99,3 +100,27 @@ def test_a_delivery_cut_by_a_batch_is_not_late_to_itself(spark, tmp_path):
     sink(lines.where("line_no = 3"), 1)
     sink(lines, 2)
     assert sorted(map(tuple, sink.daily_revenue().collect())) == [(dt.date(2024, 1, 1), 1, 7, 1), (dt.date(2024, 1, 30), 1, 5, 0)]
+
+
+# Made-up deliveries: two sales files, one customer file, and the first sales file once more.
+DELIVERIES = {
+    ("sales_details_20240201_0000001.csv", dt.datetime(2024, 2, 1, 10)): ["header", "SO1,a,1,20240130,0,0,5,1,5", "SO2,a,1,20240110,0,0,7,1,7"],
+    ("sales_details_20240202_0000002.csv", dt.datetime(2024, 2, 2, 10)): ["header", "SO3,b,2,20240101,0,0,9,1,9", "SO4,b"],
+    ("cust_info_20240202_0000003.csv", dt.datetime(2024, 2, 2, 10)): ["header", "7,CU7, Ann ,Lee,M,F,2024-02-01"],
+    ("sales_details_20240201_0000001.csv", dt.datetime(2024, 2, 3, 10)): ["header", "SO1,a,1,20240130,0,0,5,1,5", "SO2,a,1,20240110,0,0,7,1,7"],
+}
+RESULTS = {
+    "stream_arrival_monitor": [
+        (dt.datetime(2024, 2, 1, 10), 1, 2, 0, 0), (dt.datetime(2024, 2, 2, 10), 2, 3, 1, 0), (dt.datetime(2024, 2, 3, 10), 1, 2, 0, 1),
+    ],
+}
+
+
+@pytest.mark.parametrize("job", RESULTS)
+def test_small_files_share_a_batch(spark, tmp_path, monkeypatch, job):
+    for (name, arrived), lines in DELIVERIES.items():
+        rows = [(name, arrived, k + 1, line) for k, line in enumerate(lines)]
+        spark.createDataFrame(rows, LANDING_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "in" / "landing_lines.parquet"))
+    monkeypatch.setattr(streams, "new_work_dir", lambda *_: str(tmp_path / "state"))
+    assert sorted(map(tuple, getattr(streams, job)(spark, str(tmp_path / "in")).collect())) == RESULTS[job]
+    assert {f.name for f in (tmp_path / "state" / "lines").iterdir()} == {"batch=-1", "batch=0"}
