@@ -84,7 +84,8 @@ def _top(run: pa.Table) -> pa.Table:
 
 
 def _prove(run: pa.Table, above: pa.Table) -> pa.Table:
-    """The way of each node of a run to the root, and the root with its changed digest."""
+    """The way of each node of a run to the root, and the root folded from its ``changed``
+    digest.  Unchanged nodes are folded too: only that shows that their way leads to the root."""
     run = run.sort_by("position")
     levels = _parents(_bytes(run["digest"]), run["total"][0].as_py())
     outer = above.to_pylist()[0]
@@ -93,19 +94,19 @@ def _prove(run: pa.Table, above: pa.Table) -> pa.Table:
         children = [others[k : k + 64].encode() for k in range(0, len(others), 64)]
         upper.append((slot, Parent([*children[:slot], b"", *children[slot:]])))
     slots, siblings, folded = [], [], []
-    for place, (old, new) in enumerate(zip(_bytes(run["digest"]), _bytes(run["changed"]), strict=True)):
-        way, others, digest = [], [], new
+    for place, digest in enumerate(_bytes(run["changed"])):
+        way, others = [], []
         for level in levels:
             place, slot = divmod(place, FANOUT)
             parent = level[place]
             way.append(slot)
             others.append(b"".join([*parent.children[:slot], *parent.children[slot + 1 :]]).decode())
-            digest = parent.fold(slot, digest) if old != new else b""
+            digest = parent.fold(slot, digest)
         for slot, parent in upper:
-            digest = parent.fold(slot, digest) if old != new else b""
+            digest = parent.fold(slot, digest)
         slots.append(way + outer["slots"])
         siblings.append(others + outer["siblings"])
-        folded.append(digest.decode() if old != new else outer["root"])
+        folded.append(digest.decode())
     every = {name: pa.array([outer[name]] * len(run), pa.string()) for name in ("subroot", "root")}
     ways = {"folded": pa.array(folded, pa.string()), "slots": pa.array(slots, pa.list_(pa.int32())), "siblings": pa.array(siblings, pa.list_(pa.string()))}
     return pa.table({name: run[name] for name in ("tree", "position", "id", "name", "digest")} | every | ways)

@@ -2,6 +2,7 @@
 
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,3 +63,12 @@ def test_row_digest_tells_values_and_nulls_apart(spark):
     rows = spark.createDataFrame([(1, "é", None), (1, "-", ""), (None, None, None)], "a long, b string, c string")
     found = [r[0] for r in rows.select(manifest.row_digest([F.col(c) for c in "abc"])).collect()]
     assert found == [digest("1:12:é-"), digest("1:11:-0:"), digest("---")]
+
+
+def test_unchanged_leaves_are_folded_too():
+    """A root that the leaves don't lead to is found out even if no leaf has changed."""
+    leaves = [digest("x"), digest("y")]
+    run = [{"tree": "a", "position": k, "total": 2, "id": k, "name": None, "digest": leaf, "changed": leaf} for k, leaf in enumerate(leaves)]
+    above = {"subroot": digest(*leaves), "root": digest("another root"), "slots": [], "siblings": []}
+    found = manifest._prove(pa.Table.from_pylist(run), pa.Table.from_pylist([above]))
+    assert found["folded"].to_pylist() == [digest(*leaves)] * 2
