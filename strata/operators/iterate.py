@@ -13,3 +13,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     depend on executor-local blocks (a lost executor costs nothing)."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def cut_lineage_in_place(df: DataFrame) -> DataFrame:
+    """As ``cut_lineage``, and Spark still knows how ``df`` is partitioned and sorted, so
+    that later rounds need not shuffle it again.  It forgets that under adaptive execution,
+    which is therefore off while ``df`` is written."""
+    conf, name = df.sparkSession.conf, "spark.sql.adaptive.enabled"
+    before = conf.get(name)
+    conf.set(name, "false")
+    try:
+        return cut_lineage(df)
+    finally:
+        conf.set(name, before)

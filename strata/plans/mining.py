@@ -17,7 +17,10 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from strata.operators.iterate import cut_lineage
+from strata.operators.iterate import cut_lineage, cut_lineage_in_place
+
+#: Up to so many products, their scores (16 bytes each) are sent to every executor.
+BROADCAST_NODES = 2_000_000
 
 
 def basket_items(sales: DataFrame) -> DataFrame:
@@ -105,36 +108,42 @@ def copurchase_rank(
     Uses sum_q r(q) w(q,p)/W(q) = sum over baskets b holding p of
     (S_b - x(p)), with x(q) = r(q)/W(q) and S_b the sum of x over b, so each
     round is one sum per basket and one per product over the distinct
-    (basket, item) pairs; no product pair is ever emitted.  The pairs are
-    partitioned by basket once, so the per-basket sum needs no shuffle; a
-    basket holds at most one row per product.  Rounds stop when no score
-    moves by more than ``tol`` relative (the remaining error is then below
-    about 6 x ``tol``); each round is checkpointed to the shared folder, so a
-    lost executor never replays earlier rounds."""
+    (basket, item) pairs; no product pair is ever emitted.  Baskets with one
+    product add S_b - x(p) = 0 and take no part in the rounds.  The pairs are
+    partitioned and sorted by basket once, and a round sends them the scores of
+    all products (of up to ``BROADCAST_NODES``), so that they stay where they
+    are.  Rounds stop when no score moves by more than ``tol`` relative (the
+    remaining error is then below about 6 x ``tol``); each round is checkpointed
+    to the shared folder, so a lost executor never replays earlier rounds."""
     spark = sales.sparkSession
     size = Window.partitionBy("basket")
-    bi = cut_lineage(basket_items(sales).repartition("basket"))
+    bi = cut_lineage(basket_items(sales).repartition("basket").withColumn("k", F.count(F.lit(1)).over(size)))
     nodes = cut_lineage(
-        bi.withColumn("k", F.count(F.lit(1)).over(size))
-        .groupBy("item")
-        .agg(F.count(F.lit(1)).alias("deg"), F.sum(F.col("k") - 1).alias("w_total"))
+        bi.groupBy("item")
+        .agg(F.count_if(F.col("k") > 1).alias("deg"), F.sum(F.col("k") - 1).alias("w_total"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "product_key string, score double, product_rank int")
-    ranks = nodes.select("item", "deg", "w_total", F.lit(1.0 / n).alias("r"))
+
+    def with_each(pairs: DataFrame, of_nodes: DataFrame, key: str) -> DataFrame:
+        return pairs.join(F.broadcast(of_nodes) if n <= BROADCAST_NODES else of_nodes, key)
+
+    shared = with_each(bi.where("k > 1"), nodes.select("item", "node"), "item").select("basket", "node")
+    shared = cut_lineage_in_place(shared.repartition("basket").sortWithinPartitions("basket"))
+    ranks = nodes.select("node", "item", "deg", "w_total", F.lit(1.0 / n).alias("r"))
     dangling = nodes.where("w_total = 0").count() / n
+    x_own = F.when(F.col("w_total") > 0, F.col("r") / F.col("w_total")).otherwise(0.0)
     while True:
-        x = ranks.select("item", F.when(F.col("w_total") > 0, F.col("r") / F.col("w_total")).otherwise(0.0).alias("x"))
         inflow = (
-            bi.join(x, "item")
+            with_each(shared, ranks.select("node", x_own.alias("x")), "node")
             .withColumn("s", F.sum("x").over(size))
-            .groupBy("item")
+            .groupBy("node")
             .agg(F.sum("s").alias("s_sum"))
         )
-        x_own = F.when(F.col("w_total") > 0, F.col("r") / F.col("w_total")).otherwise(0.0)
-        new = ranks.join(inflow, "item", "left").select(
-            "item", "deg", "w_total", F.col("r").alias("r_old"),
+        new = ranks.join(inflow, "node", "left").select(
+            "node", "item", "deg", "w_total", F.col("r").alias("r_old"),
             (
                 F.lit((1 - damping) / n)
                 + F.lit(damping) * (F.coalesce(F.col("s_sum"), F.lit(0.0)) - F.col("deg") * x_own + dangling / n)

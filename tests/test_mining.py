@@ -6,9 +6,13 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from strata.operators.iterate import cut_lineage_in_place
+from strata.plans import mining
 from strata.plans.identity import connected_labels
 from strata.plans.mining import copurchase_rank, frequent_itemsets, market_basket_pairs
 
@@ -101,6 +105,21 @@ def test_pagerank_brute_force(spark):
     assert got[ordered[0]]["product_rank"] == 1
 
 
+def test_copurchase_rank_without_broadcast(spark, monkeypatch):
+    expected = {r["product_key"]: r["score"] for r in copurchase_rank(_sales(spark)).collect()}
+    monkeypatch.setattr(mining, "BROADCAST_NODES", 0)
+    assert {r["product_key"]: r["score"] for r in copurchase_rank(_sales(spark)).collect()} == pytest.approx(expected, rel=1e-9)
+
+
+def test_checkpointed_pairs_are_not_shuffled_again(spark, capsys):
+    pairs = spark.range(100).select((F.col("id") % 30).alias("basket"), "id")
+    kept = cut_lineage_in_place(pairs.repartition("basket").sortWithinPartitions("basket"))
+    kept.withColumn("n", F.count("id").over(Window.partitionBy("basket"))).explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "Exchange" not in plan and "Sort" not in plan
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_connected_labels_union_find(spark):
     # Made-up records and shared keys: 1-2 via k1, 2-3 via k2, 4 alone, 5-6 via k3.
     edges = [("1", "k1"), ("2", "k1"), ("2", "k2"), ("3", "k2"), ("5", "k3"), ("6", "k3"), ("4", "k4")]
