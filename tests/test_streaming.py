@@ -119,6 +119,7 @@ RESULTS = {
         ("sales_details_20240201_0000001.csv", 3, "SO2", "a", 1, dt.date(2024, 1, 10), None, None, 7, 1, 7),
         ("sales_details_20240202_0000002.csv", 2, "SO3", "b", 2, dt.date(2024, 1, 1), None, None, 9, 1, 9),
     ],
+    "stream_daily_revenue": [(dt.date(2024, 1, 1), 0, 0, 1), (dt.date(2024, 1, 10), 1, 7, 0), (dt.date(2024, 1, 30), 1, 5, 0)],
 }
 
 
