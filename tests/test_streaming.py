@@ -113,7 +113,7 @@ RESULTS = {
     "stream_arrival_monitor": [
         (dt.datetime(2024, 2, 1, 10), 1, 2, 0, 0), (dt.datetime(2024, 2, 2, 10), 2, 3, 1, 0), (dt.datetime(2024, 2, 3, 10), 1, 2, 0, 1),
     ],
-    "stream_customer_upsert": [("7", "CU7", "Ann", "Lee", "Married", "Female", dt.date(2024, 2, 1))],
+    "stream_customer_upsert": [("7", "CU7", "Ann", "Lee", "MARRIED", "FEMALE", dt.date(2024, 2, 1))],
     "stream_sales_ingest": [
         ("sales_details_20240201_0000001.csv", 2, "SO1", "a", 1, dt.date(2024, 1, 30), None, None, 5, 1, 5),
         ("sales_details_20240201_0000001.csv", 3, "SO2", "a", 1, dt.date(2024, 1, 10), None, None, 7, 1, 7),
