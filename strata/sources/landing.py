@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType
+from pyspark.sql.types import DataType, DateType, IntegerType, LongType, StringType
 
 from strata.schemas import BRONZE
 
@@ -70,11 +70,19 @@ def _field_ok(field: Column, dtype) -> Column:
     return F.lit(True)
 
 
+def _all_ok(fields: Column, dtype) -> Column:
+    return F.forall(fields, lambda field: _field_ok(F.nullif(field, F.lit("")), dtype))
+
+
 def _types_ok(fields: Column, kind: str) -> Column:
-    ok = F.lit(True)
+    """One test for all fields of a type: a test for each makes code too long for the JVM to compile."""
+    places: dict[DataType, list[Column]] = {}
     for i, f in enumerate(KIND_SCHEMAS[kind]):
         if not isinstance(f.dataType, StringType):
-            ok = ok & _field_ok(F.nullif(F.try_element_at(fields, F.lit(i + 1)), F.lit("")), f.dataType)
+            places.setdefault(f.dataType, []).append(F.try_element_at(fields, F.lit(i + 1)))
+    ok = F.lit(True)
+    for dtype, values in places.items():
+        ok = ok & _all_ok(F.array(*values), dtype)
     return ok
 
 
@@ -85,11 +93,14 @@ def classify(lines: DataFrame) -> DataFrame:
     (split on commas) and ``status``: 'good', 'field_count' or 'type'.
     Lines of files with an unknown name prefix are dropped."""
     text = without_trailing_cr(F.col("line"))
+    # As a generated row, text and fields are made once a line.  Plain columns would be
+    # made again for every check and every field that is read from them.
+    once = F.inline(F.array(F.struct(text.alias("text"), F.split(text, ",", -1).alias("fields"))))
     out = (
         lines.withColumn("kind", kind_of(F.col("file_name")))
-        .withColumn("text", text)
-        .where((F.col("line_no") != 1) & (F.trim(F.col("text")) != "") & F.col("kind").isNotNull())
-        .withColumn("fields", F.split(F.col("text"), ",", -1))
+        .where((F.col("line_no") != 1) & F.col("kind").isNotNull())
+        .select("*", once)
+        .where(F.trim("text") != "")
     )
     n_fields = F.when(F.col("kind") == SALES, F.lit(len(KIND_SCHEMAS[SALES]))).otherwise(
         F.lit(len(KIND_SCHEMAS[CUSTOMER]))
@@ -145,4 +156,4 @@ def typed_fields(parsed: DataFrame, kind: str, keep: list[str] | None = None) ->
             value = raw.try_cast(f.dataType)
         cols.append(value.alias(f.name))
     good = parsed.where((F.col("status") == "good") & (F.col("kind") == kind))
-    return good.select(*(keep or []), *cols)
+    return good.select(*(keep or []), F.inline(F.array(F.struct(*cols))))
