@@ -6,6 +6,8 @@ named by the batch id with overwrite, so a batch replayed after a failure
 rewrites the same output instead of adding to it: the sink is exactly-once.
 State read by a batch is only what earlier batches committed:
 
+* ``landed``      lines as they came, each once.  A batch stores them first and derives
+  all else from the stored lines, so it deals out and compares them only once.
 * ``deliveries``  every (file_name, arrived_at) seen, flagged kept when it was
   its file's earliest delivery; redeliveries add nothing.
 * ``sales``       good sales lines cleansed by the silver rules.
@@ -26,6 +28,8 @@ into batches, even if a batch ends within a delivery.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
@@ -63,6 +67,7 @@ NEWEST_PROFILE = ["cst_create_date", "arrived_at", "file_name", "line_no"]
 LINE_KEYS = ["file_name", "arrived_at", "line_no"]
 
 TABLES = {
+    "landed": "file_name string, arrived_at timestamp_ntz, line_no int, line string",
     "lines": "file_name string, arrived_at timestamp_ntz, first int, last int",
     "deliveries": DELIVERY_SCHEMA,
     "sales": SALES_SCHEMA,
@@ -100,9 +105,12 @@ class LandingStreamSink:
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.lateness_days = lateness_days
-        for name, schema in TABLES.items():
-            empty = spark.createDataFrame([], schema)
-            empty.write.mode("ignore").parquet(f"{self.state_dir}/{name}/batch=-1")
+        with ThreadPoolExecutor(len(TABLES)) as pool:
+            list(pool.map(self._create, TABLES))
+
+    def _create(self, name: str) -> None:
+        empty = self.spark.createDataFrame([], TABLES[name]).coalesce(1)
+        empty.write.mode("ignore").parquet(f"{self.state_dir}/{name}/batch=-1")
 
     # -- committed state -------------------------------------------------------
     def table(self, name: str, before: int | None = None) -> DataFrame:
@@ -119,18 +127,20 @@ class LandingStreamSink:
         last = batches.agg(F.max("batch")).first()[0]
         return batches.where(F.col("batch") == F.lit(last)).drop("batch")
 
-    def _write(self, name: str, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.state_dir}/{name}/batch={batch_id}")
+    def _write(self, name: str, df: DataFrame, batch_id: int) -> DataFrame:
+        """Write a batch's part of a table; return it as written."""
+        path = f"{self.state_dir}/{name}/batch={batch_id}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(TABLES[name]).parquet(path)
 
     # -- one micro-batch ---------------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
         # A delivery may be spread over several stream files, so what counts as
         # handled is the line, not its delivery.
         handled = self.table("lines", before=batch_id).alias("h")
         same = F.expr("h.file_name = l.file_name and h.arrived_at = l.arrived_at and l.line_no between h.first and h.last")
-        lines = batch.select(*ld.LINE_COLUMNS).dropDuplicates(LINE_KEYS).alias("l").join(handled, same, "left_anti")
-        self._write("lines", line_ranges(lines), batch_id)
+        fresh = batch.select(*ld.LINE_COLUMNS).dropDuplicates(LINE_KEYS).alias("l").join(handled, same, "left_anti")
+        lines = self._write("landed", fresh, batch_id)
         seen = self.table("deliveries", before=batch_id)
         new = lines.select("file_name", "arrived_at").distinct().join(
             seen.select("file_name", "arrived_at"), ["file_name", "arrived_at"], "left_anti"
@@ -147,22 +157,29 @@ class LandingStreamSink:
                 (F.col("seen_first").isNull() & (F.col("arrived_at") == F.col("batch_first"))).alias("kept"),
             )
         )
-        self._write("deliveries", deliveries, batch_id)
-        deliveries = spark.read.parquet(f"{self.state_dir}/deliveries/batch={batch_id}")
+        deliveries = self._write("deliveries", deliveries, batch_id)
 
         # Lines of kept deliveries, without copies already handled.
         kept = deliveries.union(seen.select(*deliveries.columns)).where("kept").select("file_name", "arrived_at")
-        parsed = ld.classify(lines.join(kept, ["file_name", "arrived_at"], "left_semi")).persist()
-
-        sales = landed_sales(parsed)
-        self._write("sales", sales.select(*ARRIVAL, *SALES_OUT), batch_id)
+        parsed = ld.classify(lines.join(kept, ["file_name", "arrived_at"], "left_semi"))
+
+        parts = [
+            lambda: self._write("lines", line_ranges(lines), batch_id),
+            lambda: self._sales(parsed, batch_id),
+            lambda: self._customers(parsed, batch_id),
+            lambda: self._write("quarantine", ld.malformed_lines(parsed), batch_id),
+            lambda: self._arrivals(lines, deliveries, parsed, batch_id),
+        ]
+        for write in parts:
+            write()
+
+    def _sales(self, parsed: DataFrame, batch_id: int) -> None:
+        self._daily(self._write("sales", landed_sales(parsed).select(*ARRIVAL, *SALES_OUT), batch_id), batch_id)
+
+    def _customers(self, parsed: DataFrame, batch_id: int) -> None:
         changes = landed_customers(parsed).select(*ARRIVAL, *CUSTOMER_OUT)
         live = self._latest("customers", before=batch_id).select(*changes.columns).unionByName(changes)
         self._write("customers", latest_per_key(live, ["cst_id"], [F.col(c).desc_nulls_last() for c in NEWEST_PROFILE]), batch_id)
-        self._write("quarantine", ld.malformed_lines(parsed), batch_id)
-        self._daily(sales, batch_id)
-        self._arrivals(lines, deliveries, parsed, batch_id)
-        parsed.unpersist()
 
     def _daily(self, sales: DataFrame, batch_id: int) -> None:
         dated = sales.where(F.col("sls_order_dt").isNotNull())
@@ -170,7 +187,7 @@ class LandingStreamSink:
         here = dated.groupBy(*delivery).agg(F.max("sls_order_dt").alias("newest"))
         known = self._latest("watermark", before=batch_id).unionByName(here).groupBy(*delivery).agg(F.max("newest").alias("newest"))
         before = F.max("newest").over(Window.orderBy(*delivery).rowsBetween(Window.unboundedPreceding, -1))
-        marks = known.withColumn("before", before).persist()
+        marks = known.withColumn("before", before)
         self._write("watermark", marks.where("before is null or newest > before").drop("before"), batch_id)
         j = dated.join(marks.select(*delivery, F.date_sub("before", self.lateness_days).alias("mark")), delivery)
         late = F.coalesce(F.col("sls_order_dt") < F.col("mark"), F.lit(False))
@@ -180,7 +197,6 @@ class LandingStreamSink:
             F.count_if(late).alias("dropped_late"),
         )
         self._write("daily", daily, batch_id)
-        marks.unpersist()
 
     def _arrivals(self, lines: DataFrame, deliveries: DataFrame, parsed: DataFrame, batch_id: int) -> None:
         hour = F.date_trunc("hour", F.col("arrived_at")).cast("timestamp_ntz")

@@ -131,3 +131,18 @@ def test_small_files_share_a_batch(spark, tmp_path, monkeypatch, job):
     monkeypatch.setattr(streams, "new_work_dir", lambda *_: str(tmp_path / "state"))
     assert sorted(map(tuple, getattr(streams, job)(spark, str(tmp_path / "in")).collect())) == RESULTS[job]
     assert {f.name for f in (tmp_path / "state" / "lines").iterdir()} == {"batch=-1", "batch=0"}
+
+
+def test_a_batch_reads_its_files_once(spark, tmp_path):
+    # Made-up delivery; the counter sees every line that Spark takes from the batch.
+    rows = [("sales_details_20240201_0000001.csv", dt.datetime(2024, 2, 1), k + 1, f"SO{k},a,1,20240130,0,0,5,1,5") for k in range(50)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    sink = LandingStreamSink(spark, str(tmp_path))
+    sink(spark.createDataFrame(rows, LANDING_SCHEMA).mapInArrow(count, LANDING_SCHEMA), 0)
+    assert (reads.value, sink.silver_sales().count()) == (50, 49)
