@@ -163,6 +163,7 @@ class LandingStreamSink:
         kept = deliveries.union(seen.select(*deliveries.columns)).where("kept").select("file_name", "arrived_at")
         parsed = ld.classify(lines.join(kept, ["file_name", "arrived_at"], "left_semi"))
 
+        # These tables depend on no other of this batch, so they are written side by side.
         parts = [
             lambda: self._write("lines", line_ranges(lines), batch_id),
             lambda: self._sales(parsed, batch_id),
@@ -170,8 +171,9 @@ class LandingStreamSink:
             lambda: self._write("quarantine", ld.malformed_lines(parsed), batch_id),
             lambda: self._arrivals(lines, deliveries, parsed, batch_id),
         ]
-        for write in parts:
-            write()
+        with ThreadPoolExecutor(len(parts)) as pool:
+            for part in [pool.submit(write) for write in parts]:
+                part.result()
 
     def _sales(self, parsed: DataFrame, batch_id: int) -> None:
         self._daily(self._write("sales", landed_sales(parsed).select(*ARRIVAL, *SALES_OUT), batch_id), batch_id)
