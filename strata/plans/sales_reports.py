@@ -14,9 +14,11 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.grouping import group_spread
+from strata.operators.iterate import cut_lineage
 from strata.plans.deltas import ARRIVAL, SALES_OUT, merge_sales
 from strata.plans.incremental import LandingLoader
 from strata.plans.silver import sales_cleansing_exprs
@@ -35,15 +37,19 @@ def summarize(sales: DataFrame) -> DataFrame:
         "product": F.col("sls_prd_key"),
         "customer": F.col("sls_cust_id").cast("string"),
     }
-    named = F.inline(F.array(*[F.struct(F.lit(k).alias("report"), v.alias("entry")) for k, v in entries.items()]))
-    # One row per entry and order first: it spreads a hot entry and makes orders distinct.
-    orders = sales.select("sls_ord_num", "sls_quantity", "sls_sales", named).groupBy("report", "entry", "sls_ord_num").agg(
-        F.count("*").alias("lines"), F.sum("sls_quantity").alias("units"), F.sum("sls_sales").alias("revenue")
-    )
-    return orders.groupBy("report", "entry").agg(
-        F.sum("lines").alias("lines"), F.count("sls_ord_num").alias("orders"),
-        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("units", "revenue")],
-    )
+
+    def report(name: str, entry: Column) -> DataFrame:
+        lines = sales.select(entry.alias("entry"), "sls_ord_num", "sls_quantity", "sls_sales")
+        # One row per entry and order first: it spreads a hot entry and makes orders distinct.
+        orders = group_spread(lines, "entry", "sls_ord_num").agg(
+            F.count("*").alias("lines"), F.sum("sls_quantity").alias("units"), F.sum("sls_sales").alias("revenue")
+        )
+        return orders.groupBy(F.lit(name).alias("report"), "entry").agg(
+            F.sum("lines").alias("lines"), F.count("sls_ord_num").alias("orders"),
+            *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("units", "revenue")],
+        )
+
+    return reduce(DataFrame.unionByName, [report(*item) for item in entries.items()])
 
 
 def difference(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -92,8 +98,9 @@ class SalesReports:
         delta = self.loader.bronze_delta(ld.SALES, keep_run=True).select("run", *ARRIVAL, *sales_cleansing_exprs())
         new, old = (delta.join(runs, "run", "left_semi").drop("run") for runs in (pending, done))
         orders = new.select("sls_ord_num").distinct()
-        base, earlier = (df.join(orders, "sls_ord_num", "left_semi") for df in (self.base, old))
-        before, after = merge_sales(base, earlier), merge_sales(base, earlier.unionByName(new))
+        # Only the lines of these orders are stored, so that the base is read once.
+        base, earlier = (cut_lineage(df.join(orders, "sls_ord_num", "left_semi")) for df in (self.base, old))
+        before, after = (cut_lineage(merge_sales(base, delta)) for delta in (earlier, earlier.unionByName(new)))
         self._commit(pending, difference(summarize(before), summarize(after)), stop_before_commit)
 
     def reports(self) -> DataFrame:
