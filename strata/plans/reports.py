@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.cleanse import trim_spaces
+from strata.operators.grouping import group_spread
 from strata.operators.history import latest_per_key, previous_value
 from strata.plans.gold import by_customer_id
 
@@ -159,10 +160,11 @@ def customer_lifetime_value(fact: DataFrame, dim_cust: DataFrame, as_of: dt.date
     orders a year since the first order (counted over at least one year) times
     the average order value."""
     known = by_customer_id(dim_cust, "customer_key").select(F.col("_cid").alias("customer_id"))
-    orders = (
-        fact.where(F.col("order_number").isNotNull() & (F.col("order_date") <= F.lit(as_of)))
-        .groupBy(F.col("customer_id").cast("string").alias("customer_id"), "order_number")
-        .agg(_sum0("sales_amount").alias("revenue"), F.min("order_date").alias("first_date"))
+    lines = fact.where(F.col("order_number").isNotNull() & (F.col("order_date") <= F.lit(as_of))).select(
+        F.col("customer_id").cast("string").alias("customer_id"), "order_number", "sales_amount", "order_date"
+    )
+    orders = group_spread(lines, "customer_id", "order_number").agg(
+        _sum0("sales_amount").alias("revenue"), F.min("order_date").alias("first_date")
     )
     per_customer = (
         orders.groupBy("customer_id")
@@ -171,7 +173,8 @@ def customer_lifetime_value(fact: DataFrame, dim_cust: DataFrame, as_of: dt.date
             F.sum("revenue").cast("bigint").alias("revenue"),
             F.greatest(F.datediff(F.lit(as_of), F.min("first_date")), F.lit(365)).alias("days"),
         )
-        .join(known, "customer_id", "left_semi")
+        # Not a semi join: Spark would move that below the sums, onto all lines.
+        .join(known, "customer_id")
     )
     value = F.col("revenue").cast("double") / F.col("orders")
     rate = 365.0 * F.col("orders") / F.col("days")
