@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.grouping import group_spread
 from strata.operators.history import latest_per_key
 from strata.plans.checks import SALES_COLUMNS
 from strata.plans.deltas import SALES_KEY, latest_arrival_first
@@ -22,7 +23,7 @@ def revenue_by_repair(bronze_sales: DataFrame) -> DataFrame:
     cleansed = dict(zip(SALES_COLUMNS, sales_cleansing_exprs()))
     zero = F.lit(0).cast("bigint")
     raw = F.col("sls_sales")
-    lines = bronze_sales.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).select(
+    lines = group_spread(bronze_sales, *SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).select(
         month_start(cleansed["sls_order_dt"]).alias("order_month"),
         F.when(raw.isNull(), "missing").when(raw <= 0, "nonpositive").otherwise("mismatch").alias("repair"),
         F.coalesce(raw.cast("bigint"), zero).alias("raw"),
