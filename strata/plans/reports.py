@@ -48,7 +48,7 @@ def per_order(fact: DataFrame, key: str) -> DataFrame:
     Distinct orders per key are then a plain count, so no distinct-aggregate
     expansion is needed, and a key with many lines is spread over tasks by
     order number in this first aggregation."""
-    return fact.groupBy(key, "order_number").agg(
+    return group_spread(fact, key, "order_number").agg(
         F.sum("quantity").alias("units"),
         F.sum("sales_amount").alias("revenue"),
         F.min("order_date").alias("first_order_date"),
@@ -254,9 +254,8 @@ def product_report(dim_prod: DataFrame, fact: DataFrame) -> DataFrame:
     lines = fact.where(F.col("product_id").isNotNull())
     volume = _order_rollup(per_order(lines, "product_id"), "product_id")
     buyers = (
-        lines.where(F.col("customer_id") != -1)
-        .select("product_id", "customer_id")
-        .distinct()
+        group_spread(lines.where(F.col("customer_id") != -1), "product_id", "customer_id")
+        .agg(F.count(F.lit(1)).alias("lines"))
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("customers"))
     )
