@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.grouping import group_spread
+
 
 def _balance(values: list[Column]) -> Column:
     """Not zero if the values after and before differ, repeats counted, in any order.
@@ -25,7 +27,7 @@ def snapshot_changes(table_name: str, before: DataFrame, after: DataFrame, keys:
     others = [c for c in columns if c not in keys]
     # A NULL must not hash like a missing argument, so each value comes with its NULL flag.
     flagged = {c: [F.col(c), F.col(c).isNull()] for c in others}
-    records = both.groupBy(*keys).agg(
+    records = group_spread(both, *keys).agg(
         F.count_if(F.col("side") < 0).alias("rows_before"),
         F.count_if(F.col("side") > 0).alias("rows_after"),
         _balance([v for c in others for v in flagged[c]]).alias("all"),
