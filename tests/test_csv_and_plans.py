@@ -112,3 +112,11 @@ def test_quality_summary_checks_pass_and_fail(spark):
     assert [r["cst_key"] for r in checks.customer_key_spaces(cust).collect()] == ["CU1 "]
     clean = cust.dropDuplicates(["cst_id"]).where("cst_key = trim(cst_key)")
     assert checks.customer_key_violations(clean).count() == 0
+
+
+def test_compressed_extract_reads_the_same(spark, tmp_path):
+    schema = BRONZE["erp_loc_a101"]
+    rows = [("CU-00000000001", " US"), ("CU-00000000002", None), ("CU-00000000001", " US")]
+    write_extract_csv(spark.createDataFrame(rows, schema), f"{tmp_path}/loc", "gzip")
+    assert list(tmp_path.glob("loc/*.csv.gz"))
+    assert sorted(map(tuple, read_extract_csv(spark, f"{tmp_path}/loc", schema).collect()), key=str) == sorted(rows, key=str)
