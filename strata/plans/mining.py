@@ -17,6 +17,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from strata.operators.grouping import group_spread
 from strata.operators.iterate import cut_lineage, cut_lineage_in_place
 
 #: Up to so many products, their scores (16 bytes each) are sent to every executor.
@@ -31,11 +32,9 @@ def basket_items(sales: DataFrame) -> DataFrame:
 def order_items(sales: DataFrame) -> DataFrame:
     """As ``basket_items``, with a NULL item for orders that have lines without
     a product code, so that every order appears."""
-    return (
-        sales.where(F.col("sls_ord_num").isNotNull())
-        .select(F.col("sls_ord_num").alias("basket"), F.col("sls_prd_key").alias("item"))
-        .distinct()
-    )
+    lines = sales.where(F.col("sls_ord_num").isNotNull())
+    pairs = lines.select(F.col("sls_ord_num").alias("basket"), F.col("sls_prd_key").alias("item"))
+    return group_spread(pairs, "basket", "item").agg(F.count(F.lit(1)).alias("lines")).drop("lines")
 
 
 def min_basket_count(n_baskets: int, min_share: float) -> int:

@@ -25,7 +25,7 @@ def plans(spark):
     }
 
 
-@pytest.mark.parametrize("name", ["reports", "repairs", "orders", "value", "changes"])
+@pytest.mark.parametrize("name", ["reports", "repairs", "orders", "value", "baskets", "changes"])
 def test_lines_are_dealt_before_they_are_grouped(spark, name):
     spark.conf.set("spark.sql.optimizer.excludedRules", "org.apache.spark.sql.catalyst.optimizer.PropagateEmptyRelation")
     try:
